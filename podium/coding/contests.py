@@ -139,9 +139,11 @@ def publish_competition_reports(
         *PARTICIPANT, member.alias("members"), F.lit(1).alias("participants")
     )
     joined = concatenate(members, ["competition_id"], ["user_id"], "members", ",", ["participants"])
-    head = F.rtrim(F.to_json(F.struct("competition_id", "participants")), F.lit("}"))
-    record = F.concat(head, F.lit(',"scores":{'), "members", F.lit("}}"))
+    opening = F.rtrim(F.to_json(F.struct("competition_id", "participants")), F.lit("}"))
+    record = F.concat(opening, F.lit(',"scores":{'), "members", F.lit("}}"))
     table = StoredTable(contests.sparkSession, output, "text")
     stored = table.replace(joined.select(record.alias("value")))
-    schema = "competition_id string, participants bigint, scores string"
-    return stored.select(F.inline(F.array(F.from_json("value", schema))))
+    # The scores are cut out as they stand; `from_json` would write them anew, with other escapes.
+    scores = F.regexp_extract("value", r'(?s),"scores":(.*).\z', 1).alias("scores")
+    head = F.from_json("value", "competition_id string, participants bigint")
+    return stored.select(F.inline(F.array(head)), scores)

@@ -20,19 +20,23 @@ FROM (
 )
 WHERE rank <= 5"""
 
+_FILES = ("athletes_2012", "athletes_2016", "athletes_2020", "coaches", "medals")
+
+# The five tables as they come back from CSV files, in which empty text is null.
+_VIA_CSV = ", ".join(
+    f"{name} AS (SELECT if(COLUMNS(*)::VARCHAR = '', NULL, COLUMNS(*)) FROM main.{name})"
+    for name in _FILES
+)
+
 MEDAL_RANKINGS_JOB = f"""
+WITH {_VIA_CSV}
 SELECT 'athletes' AS list_name, position, sport AS scope, name, total_score
 FROM ({BEST_ATHLETE_PER_SPORT})
 UNION ALL
 SELECT 'coaches', position, country, coach_name, total_score FROM ({TOP_COACHES_PER_COUNTRY})"""
 
-LOAD_ATHLETE_EDITIONS = f"""
-WITH {GAMES}
-SELECT * REPLACE (nullif(id, '') AS id, nullif(name, '') AS name, nullif(sport, '') AS sport,
-    nullif(country, '') AS country, nullif(event, '') AS event, nullif(coach_id, '') AS coach_id)
-FROM entries"""
+LOAD_ATHLETE_EDITIONS = f"WITH {_VIA_CSV}, {GAMES} FROM entries"
 
-_FILES = ("athletes_2012", "athletes_2016", "athletes_2020", "coaches", "medals")
 _CELLS = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, column_name, nullif(text, '') AS text, 1 AS one
     FROM (SELECT COLUMNS(*)::VARCHAR FROM {name})

@@ -1,5 +1,6 @@
 """Reading tables with DuckDB, and comparing results whatever their row order."""
 
+import json
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -22,6 +23,22 @@ def rows_of(table: DataFrame) -> list[tuple]:
     return [tuple(row) for row in table.collect()]
 
 
+def fetch(data_dir: str, statement: str) -> list[tuple]:
+    with connect(data_dir) as database:
+        return database.sql(statement).fetchall()
+
+
+def physical_plan(table: DataFrame) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+def stored_json(folder: str | Path) -> list[dict]:
+    """The records of a stored report's newest version, read without Spark."""
+    newest = max(Path(folder).glob("*/_SUCCESS")).parent
+    lines = b"".join(part.read_bytes() for part in sorted(newest.glob("part-*"))).splitlines()
+    return [json.loads(line) for line in lines]
+
+
 def _order(row: Sequence) -> list:
     def key(value):
         if isinstance(value, (int, float)):
