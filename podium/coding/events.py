@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from podium.concurrency import side_by_side
 from podium.functions import records
 from podium.sources.brokers import TOPICS, Topics
-from podium.sources.scratch import materialize
 from podium.sources.stored import StoredTable
 
 
@@ -28,6 +27,11 @@ def tokenize_log(log: DataFrame) -> DataFrame:
     return _with_tokens(log, records.tokenize("line"))
 
 
+def _tagged(log: DataFrame, tag: str) -> DataFrame:
+    """The records with this tag. Lines that do not even contain it are not split."""
+    return tokenize_log(log.where(F.col("line").contains(tag))).where(F.col("tag") == tag)
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Turn each `payload` into a record, with null tokens if it is unreadable."""
     return _with_tokens(messages, records.decode(F.col("payload")))
@@ -58,8 +62,7 @@ def delivery_state(topics: Topics = TOPICS) -> Column:
 
 def end_of_log(log: DataFrame) -> int | None:
     """The `seq` of the log's first end marker, if it has one."""
-    candidates = tokenize_log(log.where(F.col("line").contains(records.END_MARKER)))
-    return candidates.where(records.is_end_marker()).agg(F.min("seq")).first()[0]
+    return _tagged(log, records.END_MARKER).agg(F.min("seq")).first()[0]
 
 
 def after(end: int | None) -> Column:
@@ -78,11 +81,14 @@ def with_fields(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: records.field(name) for name in records.FIELDS})
 
 
-def events_of(rows: DataFrame, kind: str) -> DataFrame:
-    """The complete records of one kind as a typed table."""
+def events_of(log: DataFrame, kind: str) -> DataFrame:
+    """The log's complete records of one kind as a typed table."""
     layout = records.LAYOUTS[kind]
-    complete = rows.where((F.col("tag") == kind) & (F.array_size("tokens") > len(layout)))
-    return complete.select("seq", *(records.field(name).alias(name) for name in layout))
+    return (
+        _tagged(log, kind)
+        .where(F.array_size("tokens") > len(layout))
+        .select("seq", *(records.field(name).alias(name) for name in layout))
+    )
 
 
 def store_log_events(log: DataFrame, output: str) -> DataFrame:
@@ -91,27 +97,19 @@ def store_log_events(log: DataFrame, output: str) -> DataFrame:
     The tables are `<output>/problem`, `competition` and `solution`. Incomplete records go to
     `<output>/incomplete` with a reason.
     """
-    spark = log.sparkSession
-    parsed = with_fields(tokenize_log(until_end(log))).withColumn("reason", records.shape_defect())
-    # The text is parsed once; each table then reads only its own folder of the result.
-    by_kind = materialize(
-        parsed.selectExpr(
-            "seq",
-            *records.FIELDS,
-            "reason",
-            "if(reason IS NULL, NULL, line) AS line",
-            "if(reason IS NULL, tag, 'incomplete') AS kind",
-        ),
-        partition_by=["kind"],
+    spark, lines = log.sparkSession, until_end(log)
+    checked = tokenize_log(lines).select("seq", records.shape_defect().alias("reason"), "line")
+    tables = {kind: events_of(lines, kind) for kind in records.KINDS}
+    tables["incomplete"] = checked.where("reason IS NOT NULL")
+
+    def store(name: str) -> DataFrame:
+        return StoredTable(spark, f"{output}/{name}").replace(tables[name])
+
+    stored = zip(records.KINDS, side_by_side(spark, store, tables))
+    together = reduce(
+        lambda first, second: first.unionByName(second, allowMissingColumns=True),
+        (table.withColumn("kind", F.lit(kind)) for kind, table in stored),
     )
-    layouts = {**records.LAYOUTS, "incomplete": ["reason", "line"]}
-
-    def store(kind: str) -> DataFrame:
-        rows = by_kind.where(F.col("kind") == kind).select("seq", *layouts[kind])
-        return StoredTable(spark, f"{output}/{kind}").replace(rows).withColumn("kind", F.lit(kind))
-
-    *tables, _ = side_by_side(spark, store, layouts)
-    together = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
     return together.select("seq", "kind", *records.FIELDS)
 
 

@@ -1,50 +1,41 @@
 """Stored tables that are kept current load by load. A load that is replayed changes nothing."""
 
-from collections.abc import Iterable
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.coding.ratings import rated_submissions, rating_folds
-from podium.functions.times import instant
+from podium.functions.times import day_of
 from podium.rules import RATING_RULES, RatingRules
-from podium.sources.stored import KeyedTable, PartitionedTable, sums
+from podium.sources.scratch import materialize
+from podium.sources.stored import KeyedTable, PartitionedTable, last_by, sums
 
-_VERDICT = ("seq", "sent_at", "user_id", "problem_id", "status", "runtime")
+_VERDICT = ("user_id", "problem_id", "status", "runtime")
 
 
 def merge_monthly_ratings(
-    submissions: DataFrame,
-    output: str,
-    months: Iterable[str] | None = None,
-    rules: RatingRules = RATING_RULES,
+    submissions: DataFrame, output: str, rules: RatingRules = RATING_RULES
 ) -> DataFrame:
-    """Merge whole months (`yyyy-MM`; by default all that occur) into the stored ratings.
+    """Merge each calendar month of these submissions that the stored ratings do not have yet.
 
-    Each load scans only its own month. A month is merged once, so merge it when it is complete.
+    Earlier months' submissions are never needed. A month is merged once, so pass only whole ones.
     """
     folds = {**rating_folds(rules), "months": "int(sum(months))", "last_month": "max(last_month)"}
     table = KeyedTable(submissions.sparkSession, output, ["user_id"], folds)
-    rated = rated_submissions(submissions, rules)
-
-    def load_of(rows: DataFrame, month: str) -> DataFrame:
-        return rows.groupBy("user_id").agg(
-            F.count("*").alias("submissions"),
-            F.sum("delta").alias("delta"),
-            F.lit(1).alias("months"),
-            F.lit(month).alias("last_month"),
-        )
-
-    if months is None:
-        present = submissions.select(F.year("sent_at"), F.month("sent_at")).distinct().collect()
-        months = [f"{year:04d}-{month:02d}" for year, month in present]
-    for month in sorted(months):
-        start, sent_at = instant(f"{month}-01"), F.col("sent_at")
-        in_month = (sent_at >= start) & (sent_at < start + F.expr("INTERVAL 1 MONTH"))
-        table.upsert(month, load_of(rated.where(in_month), month))
-    if not table.loads():
-        table.upsert("empty", load_of(rated.limit(0), ""))
-    return table.read().drop("delta")
+    month, merged = F.trunc(day_of("sent_at"), "month"), table.loads()
+    new = submissions.where(~month.isin([date.fromisoformat(f"{load}-01") for load in merged]))
+    # One pass sums all new months, each into its own folder, which is all that its load reads.
+    loads = materialize(
+        rated_submissions(new, rules)
+        .groupBy("user_id", month.alias("month"))
+        .agg(F.count("*").alias("submissions"), F.sum("delta").alias("delta"))
+        .selectExpr("*", "1 AS months", "left(string(month), 7) AS last_month"),
+        partition_by=["month"],
+    )
+    for (start,) in sorted(loads.select("month").distinct().collect()):
+        table.upsert(start.isoformat()[:7], loads.where(F.col("month") == start))
+    return table.read_or_empty(loads).drop("delta")
 
 
 def upsert_verdicts(load: DataFrame, output: str) -> DataFrame:
@@ -56,14 +47,14 @@ def upsert_verdicts(load: DataFrame, output: str) -> DataFrame:
     """
     spark = load.sparkSession
     folds = {
-        **{name: f"max_by({name}, struct(sent_at, seq))" for name in _VERDICT},
+        **last_by(["sent_at", "seq"], *_VERDICT),
         **sums("deliveries"),
         # Two statuses differ exactly if the lowest and the highest do, so no set has to be kept.
         "lowest_status": "min(lowest_status)",
         "highest_status": "max(highest_status)",
         "rejudged": "NOT min(lowest_status) <=> max(highest_status)",
     }
-    table = KeyedTable(spark, f"{output}/verdicts", ["submission_id"], folds)
+    table = KeyedTable(spark, f"{output}/verdicts", ["submission_id"], folds, max_deltas=8)
     if merged := table.loads():
         load = load.where(F.col("seq") > int(merged[-1]))
     deliveries = load.where("submission_id IS NOT NULL").selectExpr(
@@ -75,5 +66,5 @@ def upsert_verdicts(load: DataFrame, output: str) -> DataFrame:
         unidentified = PartitionedTable(spark, f"{output}/unidentified", "load")
         unidentified.replace(len(merged), load.where("submission_id IS NULL"))
         table.upsert(str(last_seq), deliveries)
-    current = table.read() if table.loads() else table.fold(deliveries)
-    return current.drop("lowest_status", "highest_status")
+    current = table.read_or_empty(deliveries)
+    return current.select("submission_id", "seq", "sent_at", *_VERDICT, "deliveries", "rejudged")

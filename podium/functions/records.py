@@ -42,11 +42,15 @@ def encode(tokens: Column | str) -> Column:
     return F.to_json(tokens).cast("binary")
 
 
-def decode(payload: Column) -> Column:
-    """A message's tokens; null unless it is a UTF-8 JSON array of one or more strings."""
+def is_readable(payload: Column) -> Column:
+    """Whether a message is a UTF-8 JSON array of one or more strings; never null."""
     text = payload.cast("string")
-    readable = F.is_valid_utf8(text) & text.rlike(_ARRAY_OF_STRINGS)
-    return F.when(readable, F.from_json(text, "array<string>"))
+    return text.isNotNull() & F.is_valid_utf8(text) & text.rlike(_ARRAY_OF_STRINGS)
+
+
+def decode(payload: Column) -> Column:
+    """A message's tokens; null if it is not readable."""
+    return F.when(is_readable(payload), F.from_json(payload.cast("string"), "array<string>"))
 
 
 def field(name: str) -> Column:

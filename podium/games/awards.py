@@ -18,6 +18,7 @@ from podium.rules import MEDALS
 RESULT_KEY = ("id", "sport", "event", "year")
 COMPETITOR = ("id", "name", "sport")
 COACH_KEY = ("coach_id", "sport")
+RANKED_COACH = ("country", "coach_id", "coach_name")
 TOTALS = ("total_score", "gold", "silver", "bronze")
 
 
@@ -75,33 +76,48 @@ def athlete_totals(games: Games) -> DataFrame:
     return awarded_entries(games).groupBy(*COMPETITOR).agg(*summed())
 
 
-def coached_entries(games: Games, countries: Sequence[str] | None = None) -> DataFrame:
-    """Awarded entries under each name of their coach, counted once per matching coach row.
+def credit_coaches(awarded: DataFrame, coaches: DataFrame) -> DataFrame:
+    """Awarded entries summed per country, coach, sport and spelling of the coach's name.
 
-    A coach is only credited in their own sport. `country` remains the athlete's.
+    They count once per coach row of that sport. `country` is the athletes', never the coach's.
     """
-    names = games.coaches.groupBy(*COACH_KEY, "coach_name").agg(F.count("*").alias("copies"))
-    entries = awarded_entries(games, countries)
-    coached = skew_join(entries, names, COACH_KEY, like=entries_of(games, countries))
-    multiplied = [f"{column} * copies AS {column}" for column in ("awards", *TOTALS)]
-    return coached.selectExpr(*RESULT_KEY, "name", "country", "coach_id", "coach_name", *multiplied)
+    names = coaches.groupBy(*COACH_KEY, "coach_name").agg(F.count("*").alias("copies"))
+    squads = awarded.where("country IS NOT NULL").groupBy("country", *COACH_KEY).agg(*summed())
+    multiplied = [f"{column} * copies AS {column}" for column in TOTALS]
+    return skew_join(names, squads, COACH_KEY).selectExpr(*RANKED_COACH, "sport", *multiplied)
 
 
-def coach_totals(games: Games, countries: Sequence[str] | None = None) -> DataFrame:
-    """Each coach's totals and number of `athletes`, separately for every athletes' country."""
+def coach_totals(awarded: DataFrame, coaches: DataFrame) -> DataFrame:
+    """Each coach's totals over all their sports, separately for every athletes' country."""
+    return credit_coaches(awarded, coaches).groupBy(*RANKED_COACH).agg(*summed())
+
+
+def coached_athletes(awarded: DataFrame, coaches: DataFrame) -> DataFrame:
+    """The number of distinct `athletes` behind each row of the coach totals.
+
+    Athletes are counted by their set of sports first, so they never meet each spelling of a name.
+    """
+    sports = F.sort_array(F.collect_set("sport"))
+    names = coaches.groupBy("coach_id", "coach_name").agg(sports.alias("coached"))
+    squads = (
+        awarded.groupBy("country", "coach_id", "id")
+        .agg(sports.alias("won_in"))
+        .groupBy("country", "coach_id", "won_in")
+        .count()
+    )
     return (
-        coached_entries(games, countries)
-        .dropna(subset=["country"])
-        .groupBy("country", "coach_id", "coach_name")
-        .agg(*summed(), F.count_distinct("id").alias("athletes"))
+        skew_join(names, squads, ["coach_id"])
+        .where(F.arrays_overlap("coached", "won_in"))
+        .groupBy(*RANKED_COACH)
+        .agg(F.sum("count").alias("athletes"))
     )
 
 
 def awards(games: Games) -> DataFrame:
     """One row per award, with the entry's name, country and coach and the medal's score."""
     entries = games.entries.select(*RESULT_KEY, "name", "country", "coach_id")
-    # Both sides come straight from a shuffle, so adaptive execution splits a skewed key on either.
-    paired = entries.join(scored_medals(games), list(RESULT_KEY))
+    # The medals come straight from a shuffle, so adaptive execution splits a hot key among them.
+    paired = skew_join(entries, scored_medals(games), RESULT_KEY)
     return paired.select(
         *COMPETITOR, "event", "year", "country", "host", "medal", "score", *TOTALS[1:], "coach_id"
     )

@@ -22,12 +22,10 @@ def training_groups(games: Games) -> DataFrame:
     """Athletes and coaches linked by any chain of coaching, named after their lowest athlete id."""
     # The prefixes keep an athlete and a coach with the same id apart.
     links = _coached(games).selectExpr("'a' || id AS a", "'c' || coach_id AS b").distinct()
-    members = materialize(
-        connected_components(links).selectExpr(
-            "if(startswith(node, 'a'), 'athlete', 'coach') AS member_type",
-            "substring(node, 2) AS member_id",
-            "label",
-        )
+    members = connected_components(links).selectExpr(
+        "if(startswith(node, 'a'), 'athlete', 'coach') AS member_type",
+        "substring(node, 2) AS member_id",
+        "label",
     )
     is_athlete = F.col("member_type") == "athlete"
     groups = members.groupBy("label").agg(

@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 
 from podium.functions.scoring import medal_score
 from podium.games.awards import (
+    COACH_KEY,
     COMPETITOR,
+    RANKED_COACH,
     TOTALS,
     athlete_totals,
     awarded_entries,
     coach_totals,
+    coached_athletes,
     medal_order,
     summed,
 )
 from podium.games.data import Games
 from podium.operators.ranking import number_rows, top_k
 from podium.rules import REPORTED_COUNTRIES, MedalPoints
+from podium.sources.scratch import materialize
 
 OWN_WEIGHTS = "by_year"
 
@@ -46,7 +50,7 @@ def top_coaches_per_country(
 ) -> DataFrame:
     """The k best coaches of each country's athletes; `position` runs on from list to list."""
     countries = [country.upper() for country in countries]
-    leaders = leading_coaches(coach_totals(games, countries), k)
+    leaders = leading_coaches(coach_totals(awarded_entries(games, countries), games.coaches), k)
     listing = Window.orderBy(F.array_position(F.lit(countries), F.col("country")), "rank")
     position = F.row_number().over(listing).alias("position")
     return leaders.select("country", "rank", position, "coach_id", "coach_name", *TOTALS)
@@ -70,8 +74,10 @@ def athlete_rankings(games: Games) -> DataFrame:
 
 def coach_rankings(games: Games) -> DataFrame:
     """All coaches, ranked within each country whose athletes they led to awards."""
-    order = medal_order("coach_name", "coach_id")
-    ranked = number_rows(coach_totals(games), ["country"], order, "rank")
+    awarded = materialize(awarded_entries(games).select("country", *COACH_KEY, "id", *TOTALS))
+    athletes = coached_athletes(awarded, games.coaches)
+    totals = coach_totals(awarded, games.coaches).join(athletes, list(RANKED_COACH))
+    ranked = number_rows(totals, ["country"], medal_order("coach_name", "coach_id"), "rank")
     return ranked.select("country", "rank", "coach_id", "coach_name", *TOTALS, "athletes")
 
 

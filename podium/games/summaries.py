@@ -9,7 +9,7 @@ from podium.games.awards import (
     RESULT_KEY,
     TOTALS,
     awarded_entries,
-    awards_with_coach,
+    awards,
     counted_medals,
     medal_tallies,
     podium_results,
@@ -31,11 +31,11 @@ WITH fields AS (
 ), staff AS (
     SELECT sport, year, count(*) AS coaches
     FROM (SELECT DISTINCT sport, year, coach_id FROM athletes) AS hired
-    LEFT SEMI JOIN coaches ON coaches.id = hired.coach_id AND coaches.sport = hired.sport
+    JOIN (SELECT DISTINCT sport, id AS coach_id FROM coaches) AS known USING (sport, coach_id)
     GROUP BY sport, year
 ), results AS (
-    SELECT sport, year, count(*) AS awards, sum(score) AS total_score
-    FROM awards
+    SELECT sport, year, sum(awards) AS awards, sum(total_score) AS total_score
+    FROM awarded_entries
     GROUP BY sport, year
 )
 SELECT sport, year, entries, athletes, events, coalesce(coaches, 0) AS coaches,
@@ -47,12 +47,17 @@ LEFT JOIN results USING (sport, year)
 
 
 def register_views(games: Games) -> None:
-    """Offer `athletes`, `coaches`, `medals` and `awards` as views of the session."""
+    """Offer `athletes`, `coaches`, `medals` and `awards` as views of the session.
+
+    `awarded_entries` has the same totals as `awards` in one row per entry, and is the cheaper one
+    to sum where rows repeat.
+    """
     views = {
         "athletes": games.entries,
         "coaches": games.coaches.withColumnsRenamed({"coach_id": "id", "coach_name": "name"}),
         "medals": games.medals.withColumnRenamed("host", "country"),
-        "awards": awards_with_coach(games),
+        "awards": awards(games),
+        "awarded_entries": awarded_entries(games),
     }
     for name, table in views.items():
         table.createOrReplaceTempView(name)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from podium.operators.joins import skew_join
 from podium.sources.scratch import materialize, materialize_and_measure
 
+# A merged node keeps its low hash while the seed lasts, and so draws in its neighbours quickly.
+_STEPS_PER_SEED = 4
+
 
 def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
     """Label each node with whichever of itself and its neighbours has the lowest hash."""
@@ -36,13 +39,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     edges, steps, remaining = materialize(edges.select("a", "b")), [], True
     while remaining:
-        steps.append(materialize(_choose_labels(edges, seed=len(steps))))
+        steps.append(materialize(_choose_labels(edges, seed=len(steps) // _STEPS_PER_SEED)))
         edges, remaining = materialize_and_measure(_contract(edges, steps[-1]), F.count("*"))
 
     labels = steps.pop()
     for earlier in reversed(steps):
         labels = skew_join(earlier, labels.toDF("label", "final"), ["label"], "left")
-        labels = labels.select("node", F.coalesce("final", "label").alias("label"))
+        labels = materialize(labels.selectExpr("node", "coalesce(final, label) AS label"))
     return labels
 
 

@@ -70,14 +70,15 @@ def skew_join(
 ) -> DataFrame:
     """Join rows with hot keys to a table with few rows per key: inner, left, semi or anti.
 
-    A table within the broadcast threshold is left for Spark to broadcast. Otherwise one extra pass
-    finds the hot keys; `like` may name cheaper rows with the same key distribution for that pass.
+    If a side is within the broadcast threshold, a plain join is safe. Otherwise one extra pass
+    finds the hot keys; `like` may name cheaper rows with the same keys, or more, for that pass.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    if fits_broadcast(table):
+    like = rows if like is None else like
+    if fits_broadcast(table) or fits_broadcast(like):
         return rows.join(table, list(keys), how)
-    salting = _Salting(rows if like is None else like, keys)
+    salting = _Salting(like, keys)
     return salting.join(salting.split(rows), table, how)
 
 

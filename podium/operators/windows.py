@@ -11,12 +11,16 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from podium.sources.scratch import materialize
+from podium.session import shuffle_tasks
+from podium.sources.scratch import materialize_and_measure
 
 SLICE = "_slice"
 
 Order = Sequence[Column | str]
 
+# The low bits of `monotonically_increasing_id` number the rows of a partition.
+_ROW_NUMBER_BITS = 33
+_ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 _COMBINE = {
     F.sum: lambda first, second: F.coalesce(first + second, first, second),
     F.min: F.least,
@@ -48,11 +52,13 @@ def sliced(rows: DataFrame, order: Order) -> DataFrame:
 
     The boundaries come from a sample, so materialize the result before using it twice.
     """
-    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    numbered = rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    # Spark shuffles before it groups by slice. By hash, some tasks would get several slices.
+    return numbered.repartitionById(shuffle_tasks(rows.sparkSession), SLICE)
 
 
 def _within_slice(group: Sequence[str], order: Order) -> WindowSpec:
-    window = Window.partitionBy(SLICE, *group).orderBy(*order)
+    window = Window.partitionBy(SLICE, *group).orderBy(*order[len(group) :])
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -60,20 +66,51 @@ def _earlier_slices(group: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _with_corrections(
-    rows: DataFrame, subtotals: DataFrame, group: Sequence[str], corrections: Mapping[str, Column]
-) -> DataFrame:
-    """Give `corrections`, computed over the subtotals, to the groups that span several slices."""
-    keys = [SLICE, *group]
-    spanning = subtotals.select(
-        *(F.col(key).alias(f"_of_{key}") for key in keys),
-        *(correction.alias(name) for name, correction in corrections.items()),
-        F.count("*").over(Window.partitionBy(*group)).alias("_slices"),
-    ).where("_slices > 1")
-    same_piece = F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in keys))
-    # Only the first and the last group of a slice can span, which bounds the broadcast.
-    joined = rows.join(F.broadcast(spanning), same_piece, "left")
-    return joined.select(*rows.columns, *corrections)
+def _group_hash(group: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *group])})"
+
+
+class _Slices:
+    """Rows cut into slices and stored, together with what `within` computes inside each slice.
+
+    A group that spans slices holds the first row of one of them. Noting the groups of those rows
+    while writing leaves at most one group per slice to be corrected.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        order: Order,
+        groups: Sequence[tuple[str, ...]],
+        within: Callable[[DataFrame], DataFrame],
+    ):
+        is_first = F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS == 0
+        in_order = sliced(rows, order).sortWithinPartitions(SLICE, *order)
+        hashes = f"array({', '.join(map(_group_hash, groups))})"
+        self.rows, openers = materialize_and_measure(
+            within(in_order.withColumn("_first", is_first)),
+            F.expr(f"collect_list(if(_first AND {SLICE} > 0, {hashes}, NULL))"),
+        )
+        self._spanning = dict(zip(groups, zip(*openers)))
+
+    def with_corrections(
+        self,
+        rows: DataFrame,
+        group: tuple[str, ...],
+        subtotals: Sequence[Column],
+        *corrections: Mapping[str, Column],
+    ) -> DataFrame:
+        """Add columns that are computed, in turn, over the per-slice subtotals of spanning groups."""
+        keys = [SLICE, *group]
+        listed = ", ".join(map(str, set(self._spanning.get(group, ["NULL"]))))
+        pieces = self.rows.where(f"{_group_hash(group)} IN ({listed})").groupBy(keys).agg(*subtotals)
+        for columns in corrections:
+            pieces = pieces.withColumns(columns)
+        added = [name for columns in corrections for name in columns]
+        pieces = pieces.selectExpr(*(f"{key} AS _of_{key}" for key in keys), *added)
+        same_piece = F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in keys))
+        # A slice has a piece of at most two spanning groups, which bounds the broadcast.
+        return rows.join(F.broadcast(pieces), same_piece, "left").select(*rows.columns, *added)
 
 
 def sliced_window(rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
@@ -85,21 +122,22 @@ def sliced_window(rows: DataFrame, order: Order, **measures: Measure) -> DataFra
     groups = sorted({measure.group for measure in measures.values()}, key=len)
     by_group = {g: {n: m for n, m in measures.items() if m.group == g} for g in groups}
 
-    result = sliced(rows, order)
-    for group, own in by_group.items():
-        frames = {True: _within_slice(group, order), False: Window.partitionBy(SLICE, *group)}
-        result = result.withColumns(
-            {name: m.fold(m.value).over(frames[m.running]) for name, m in own.items()}
-        )
-    result = stored = materialize(result)
-
+    def within(part: DataFrame) -> DataFrame:
+        for group, own in by_group.items():
+            so_far = _within_slice(group, order)
+            frames = {True: so_far, False: so_far.rowsBetween(*_ALL_ROWS)}
+            part = part.withColumns(
+                {name: m.fold(m.value).over(frames[m.running]) for name, m in own.items()}
+            )
+        return part
+
+    slices = _Slices(rows, order, groups, within)
+    result = slices.rows
     for group, own in by_group.items():
         frames = {True: _earlier_slices(group), False: Window.partitionBy(*group)}
-        subtotals = stored.groupBy(SLICE, *group).agg(
-            *(m.fold(m.value).alias(name) for name, m in own.items())
-        )
-        corrections = {f"_{name}": m.fold(name).over(frames[m.running]) for name, m in own.items()}
-        result = _with_corrections(result, subtotals, group, corrections)
+        subtotals = [m.fold(m.value).alias(name) for name, m in own.items()]
+        outside = {f"_{name}": m.fold(name).over(frames[m.running]) for name, m in own.items()}
+        result = slices.with_corrections(result, group, subtotals, outside)
 
     def corrected(name: str, measure: Measure) -> Column:
         combine = _COMBINE[measure.fold] if measure.running else F.coalesce
@@ -112,25 +150,23 @@ def running_balance(
     rows: DataFrame, group: Sequence[str], order: Order, amount: str, opening: float
 ) -> DataFrame:
     """Add each row's `step` in its group, the `balance` after it and the `peak` balance so far."""
-    window = _within_slice(group, order)
-    stored = materialize(
-        sliced(rows, [*group, *order])
-        .withColumns({"step": F.count("*").over(window), "balance": F.sum(amount).over(window)})
-        .withColumn("peak", F.max("balance").over(window))
-    )
-    earlier = _earlier_slices(group)
-    subtotals = (
-        stored.groupBy(SLICE, *group)
-        .agg(F.count("*").alias("step"), F.sum(amount).alias(amount), F.max("peak").alias("peak"))
-        .withColumn("_carried", F.coalesce(F.sum(amount).over(earlier), F.lit(0)))
-    )
-    corrections = {
-        "_step": F.sum("step").over(earlier),
-        "_balance": F.col("_carried"),
-        "_peak": F.max(opening + F.col("_carried") + F.col("peak")).over(earlier),
-    }
+    group, order = tuple(group), [*group, *order]
+    so_far, earlier = _within_slice(group, order), _earlier_slices(group)
     start = opening + F.expr("coalesce(_balance, 0)")
-    return _with_corrections(stored, subtotals, group, corrections).select(
+
+    def within(part: DataFrame) -> DataFrame:
+        sums = {"step": F.count("*").over(so_far), "balance": F.sum(amount).over(so_far)}
+        return part.withColumns(sums).withColumn("peak", F.max("balance").over(so_far))
+
+    slices = _Slices(rows, order, [group], within)
+    corrected = slices.with_corrections(
+        slices.rows,
+        group,
+        [F.sum(amount).alias(amount), F.max("step").alias("step"), F.max("peak").alias("peak")],
+        {"_step": F.sum("step").over(earlier), "_balance": F.sum(amount).over(earlier)},
+        {"_peak": F.max(start + F.col("peak")).over(earlier)},
+    )
+    return corrected.select(
         *rows.columns,
         F.expr("coalesce(_step, 0) + step").alias("step"),
         (start + F.col("balance")).alias("balance"),

@@ -7,19 +7,19 @@ from podium.games import audits, jobs, networks, rankings, summaries
 from podium.games.data import Games
 from podium.sources.csv_files import infer_types, read_csv_text
 from podium.sources.schemas import ATHLETE_TABLES
-from podium.sources.scratch import new_folder
+from podium.sources.scratch import new_folder, scratch_folder
 
 
 def medal_rankings_job(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Export the five tables as CSV files and write the ranking report from those."""
-    files = jobs.export_csv(spark, data_dir, new_folder(spark, "csv"))
+    files = jobs.export_csv(spark, data_dir, scratch_folder(spark))
     output = output or new_folder(spark, "medal-report")
     return jobs.run_medal_rankings(spark, **files, output=output, multiline=True)
 
 
 def load_athlete_editions(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Export the yearly athlete tables as CSV files and load those into one table."""
-    files = jobs.export_csv(spark, data_dir, new_folder(spark, "csv"), ATHLETE_TABLES.values())
+    files = jobs.export_csv(spark, data_dir, scratch_folder(spark), ATHLETE_TABLES.values())
     by_year = {year: files[name] for year, name in ATHLETE_TABLES.items()}
     output = output or new_folder(spark, "editions")
     return jobs.load_editions(spark, by_year, output, multiline=True)
@@ -27,7 +27,7 @@ def load_athlete_editions(spark: SparkSession, data_dir: str, output: str = "")
 
 def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the five tables as CSV files and work the column types out from their text."""
-    files = jobs.export_csv(spark, data_dir, new_folder(spark, "csv"), spellings={})
+    files = jobs.export_csv(spark, data_dir, scratch_folder(spark), spellings={})
     texts = side_by_side(spark, lambda path: read_csv_text(spark, path, True), files.values())
     return infer_types(dict(zip(files, texts)))
 

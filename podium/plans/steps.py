@@ -12,7 +12,7 @@ from podium.operators import nesting
 from podium.operators.ranking import tied_at
 from podium.rules import REPORTED_COUNTRIES
 from podium.sources import text_logs
-from podium.sources.scratch import materialize, new_folder
+from podium.sources.scratch import materialize, new_folder, scratch_folder
 from podium.sources.tables import read_table
 
 
@@ -22,7 +22,7 @@ def _log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The medals as the CSV reader sees them after an export."""
-    files = jobs.export_csv(spark, data_dir, new_folder(spark, "csv"), ["medals"])
+    files = jobs.export_csv(spark, data_dir, scratch_folder(spark), ["medals"])
     return jobs.games_from_csv(spark, files, multiline=True).open_table("medals")
 
 
@@ -57,8 +57,9 @@ def athlete_awards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coach_awards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each awarded entry under the name of its coach, with what it credits to them."""
-    return awards.coached_entries(Games.load(spark, data_dir))
+    """What each coach is credited with, per sport and athletes' country."""
+    games = Games.load(spark, data_dir)
+    return awards.credit_coaches(awards.awarded_entries(games), games.coaches)
 
 
 def athlete_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +69,8 @@ def athlete_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coach_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score and medals of each coach, per athletes' country."""
-    return awards.coach_totals(Games.load(spark, data_dir))
+    games = Games.load(spark, data_dir)
+    return awards.coach_totals(awards.awarded_entries(games), games.coaches)
 
 
 def rank_in_group(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +108,7 @@ def ranking_report(spark: SparkSession, data_dir: str, output: str = "") -> Data
 
 def log_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log as the text reader sees and numbers it after an export."""
-    path = new_folder(spark, "text-log")
+    path = scratch_folder(spark)
     text_logs.write_text_log(_log(spark, data_dir), path)
     return text_logs.number_lines(text_logs.text_lines(spark.read, path))
 
@@ -134,17 +136,17 @@ def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def problem_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All practice submissions in the log, typed."""
-    return events.events_of(events.tokenize_log(_log(spark, data_dir)), records.PROBLEM)
+    return events.events_of(_log(spark, data_dir), records.PROBLEM)
 
 
 def competition_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All contest submissions in the log, typed."""
-    return events.events_of(events.tokenize_log(_log(spark, data_dir)), records.COMPETITION)
+    return events.events_of(_log(spark, data_dir), records.COMPETITION)
 
 
 def solution_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All shared solutions in the log, typed."""
-    return events.events_of(events.tokenize_log(_log(spark, data_dir)), records.SOLUTION)
+    return events.events_of(_log(spark, data_dir), records.SOLUTION)
 
 
 def _report_lines(log: DataFrame, report: reports.Report) -> DataFrame:

@@ -35,14 +35,12 @@ ATHLETE_AWARDS = f"WITH {GAMES} FROM awards"
 
 COACH_AWARDS = f"""
 WITH {GAMES}
-SELECT id, sport, event, year, name, country, coach_id, coach_name, count(*) AS awards, {MEDAL_SUMS}
-FROM (SELECT *, row_number() OVER () AS entry FROM entries)
-JOIN scored_prizes USING (id, sport, event, year) JOIN staff USING (coach_id, sport)
-GROUP BY entry, id, sport, event, year, name, country, coach_id, coach_name"""
+SELECT country, coach_id, coach_name, sport, {MEDAL_SUMS}
+FROM awards JOIN staff USING (coach_id, sport) WHERE country IS NOT NULL GROUP BY ALL"""
 
 ATHLETE_TOTALS = f"WITH {GAMES} FROM athlete_totals"
 
-COACH_TOTALS = f"WITH {GAMES} FROM coach_totals"
+COACH_TOTALS = f"WITH {GAMES} SELECT * EXCLUDE (athletes) FROM coach_totals"
 
 RANK_IN_GROUP = f"""
 WITH {GAMES}

@@ -57,11 +57,14 @@ def read_csv(
 
 def _narrowest_type(text: Column) -> Column:
     integer = to_integer(text)
+    number = (
+        F.when(integer.try_cast("int").isNotNull(), "int")
+        .when(integer.isNotNull(), "bigint")
+        .otherwise("double")
+    )
     return (
         F.when(text.isNull() | (text == ""), None)
-        .when(integer.between(-(2**31), 2**31 - 1), "int")
-        .when(integer.isNotNull(), "bigint")
-        .when(text.rlike(_DOUBLE), "double")
+        .when(text.rlike(_DOUBLE), number)
         .when(text.rlike(_DATE) & text.try_cast("date").isNotNull(), "date")
         .otherwise("string")
     )

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from podium.sources import filesystem
 
+_scratch_roots: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may do without the setting."""
@@ -23,19 +25,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder, for output that was given no place of its own."""
     return f"{shared_folder(spark)}/podium/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """An unused path in the shared folder whose contents last as long as the application."""
+    owner = (spark.sparkContext.applicationId, shared_folder(spark))
+    if owner not in _scratch_roots:
+        root = new_folder(spark, "scratch")
+        filesystem.make_folder(spark, root)
+        filesystem.remove_on_exit(spark, root)
+        _scratch_roots[owner] = root
+    return f"{_scratch_roots[owner]}/{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute rows once and continue from a written copy, which lasts as long as the application.
 
     The copy outlives any executor, cuts the lineage and tells the planner the true size.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
+    path = scratch_folder(spark)
     rows.write.partitionBy(*partition_by).parquet(path)
-    filesystem.remove_on_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -46,6 +46,12 @@ def sums(*columns: str) -> dict[str, str]:
     return {column: f"sum({column})" for column in columns}
 
 
+def last_by(order: Sequence[str], *columns: str) -> dict[str, str]:
+    """Folds for a `KeyedTable` that keep the row that comes last in this order."""
+    row = [*order, *columns]
+    return {column: f"max(struct({', '.join(row)})).{column}" for column in row}
+
+
 class StoredTable:
     """A table that is replaced as a whole. Its `read` also opens a `KeyedTable`.
 
@@ -151,7 +157,7 @@ class KeyedTable(StoredTable):
         if load in self.loads():
             return False
         if 0 < len(self._current()) <= self._max_deltas:
-            kind, rows = "delta", self.fold(rows)
+            kind, rows = "delta", self._folded(rows)
         else:
             kind, rows = "full", self.preview(rows)
         if self._sorted_by:
@@ -159,17 +165,20 @@ class KeyedTable(StoredTable):
         self._write(rows, kind, load)
         return True
 
-    def fold(self, rows: DataFrame) -> DataFrame:
-        """What the table would hold if these rows were all that it ever got."""
-        return _fold(rows, self._keys, self._folds)
+    def read_or_empty(self, like: DataFrame) -> DataFrame:
+        """The current contents; before the first load, no rows of the kind that `like` gives."""
+        return self.read() if self.loads() else self._folded(like.limit(0))
 
     def preview(self, rows: DataFrame, narrow: Narrow | None = None) -> DataFrame:
         """What the table, or the part that `narrow` picks, would hold with these rows merged in."""
-        incoming = self.fold(rows)
+        incoming = self._folded(rows)
         versions = self._current()
         if not versions:
             return incoming
-        return self.fold(self._scan(versions, narrow).unionByName(incoming))
+        return self._folded(self._scan(versions, narrow).unionByName(incoming))
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        return _fold(rows, self._keys, self._folds)
 
 
 class PartitionedTable:

@@ -14,9 +14,11 @@ from podium.games.data import Games
 from podium.games.rankings import leading_athletes
 from podium.operators.joins import skew_join
 from podium.rules import CONTEST_RULES, ContestRules
-from podium.sources.stored import StoredTable, sums
+from podium.sources.stored import StoredTable, last_by, sums
 from podium.streaming.runner import cached, keep_current, live_table, newest, run_batches
 
+_LISTED_COMPETITIONS = 100
+
 
 def live_leaderboard(
     contests: DataFrame,
@@ -31,6 +33,17 @@ def live_leaderboard(
     return keep_current(totals, PARTICIPANT, output, "leaderboard", interval, beside)
 
 
+def _of_participants(verdicts: DataFrame, batch: DataFrame) -> DataFrame:
+    """The stored verdicts of the participants in a batch.
+
+    Few competitions run at a time; if so, naming them lets the scan skip all finished ones.
+    """
+    running = batch.select("competition_id").distinct().take(_LISTED_COMPETITIONS + 1)
+    if len(running) <= _LISTED_COMPETITIONS:
+        verdicts = verdicts.where(F.col("competition_id").isin([row[0] for row in running]))
+    return skew_join(verdicts, batch.select(*PARTICIPANT).distinct(), PARTICIPANT, "left_semi")
+
+
 def rejudged_leaderboard(
     contests: DataFrame,
     output: str,
@@ -44,22 +57,20 @@ def rejudged_leaderboard(
     """
     spark = contests.sparkSession
     submission = [*PARTICIPANT, "submission_id"]
-    verdict = ["sent_at", "seq", "earned"]
-    latest = {name: f"max_by({name}, struct(sent_at, seq))" for name in verdict}
-    verdicts = live_table(spark, f"{output}/verdicts", submission, latest)
+    latest = last_by(["sent_at", "seq"], "earned")
+    verdicts = live_table(spark, f"{output}/verdicts", submission, latest, "competition_id")
     scores = newest("submissions", "total", "points")
     leaderboard = live_table(spark, f"{output}/leaderboard", PARTICIPANT, scores)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             verdicts.upsert(str(batch_id), batch)
-            touched = batch.select(*PARTICIPANT).distinct()
-            current = verdicts.read(lambda rows: skew_join(rows, touched, PARTICIPANT, "left_semi"))
+            current = verdicts.read(lambda rows: _of_participants(rows, batch))
             totals = participant_totals(current, F.lit(batch_id).alias("batch_id"))
             leaderboard.upsert(str(batch_id), totals)
 
     scored = scored_submissions(contests.where("submission_id IS NOT NULL"), rules)
-    run_batches(scored.select(*submission, *verdict), update, output, interval)
+    run_batches(scored.select(*submission, *latest), update, output, interval)
     return leaderboard.read().drop("batch_id")
 
 

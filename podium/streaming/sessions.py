@@ -5,11 +5,11 @@ task. Here no row is too late, and rows are summed per time slot first, so what
 user is bounded by the calendar, not by how much that user submits.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.scoring import is_passed
-from podium.functions.times import instant, time_slot
+from podium.functions.times import day_of, time_slot
 from podium.streaming.runner import cached, live_table, run_batches
 
 _KEY = ["user_id", "started_at"]
@@ -30,10 +30,11 @@ def _slot_pieces(practice: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
-def _changes(stored: DataFrame, new: DataFrame, gap: Column) -> DataFrame:
+def _changes(stored: DataFrame, new: DataFrame, gap_minutes: int) -> DataFrame:
     """The sessions that new pieces start or extend, and the stored ones `absorbed` by them."""
     pieces = stored.selectExpr(*_SESSION, "false AS is_new").union(new.selectExpr("*", "true"))
     in_order = Window.partitionBy("user_id").orderBy("started_at", "is_new")
+    gap = F.expr(f"INTERVAL {gap_minutes:d} MINUTES")
     reach = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) + gap
     session = Window.partitionBy("user_id", "session")
     return (
@@ -62,16 +63,18 @@ def practice_sessions(
     """
     # A session that starts at a given time can only grow or be absorbed, so the maximum is current.
     folds = {name: f"max({name})" for name in ("ended_at", "submissions", "passed", "absorbed")}
-    table = live_table(practice.sparkSession, f"{output}/sessions", _KEY, folds, "ended_at")
-    gap = F.expr(f"INTERVAL {gap_minutes:d} MINUTES")
+    # Parquet files can be skipped by a date, but not by a zoneless timestamp.
+    folds["open_until"] = f"date(max(ended_at) + INTERVAL {gap_minutes:d} MINUTES)"
+    table = live_table(practice.sparkSession, f"{output}/sessions", _KEY, folds, "open_until")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(_slot_pieces(batch, gap_minutes)) as new:
             stored = new.limit(0)
-            if table.loads() and (start := new.selectExpr("string(min(started_at))").first()[0]):
-                within_reach = F.col("ended_at") >= instant(start) - gap
-                stored = table.read(lambda rows: rows.where(within_reach)).where("NOT absorbed")
-            table.upsert(str(batch_id), _changes(stored, new, gap))
+            if table.loads():
+                first_day = new.agg(F.min(day_of("started_at"))).first()[0]
+                in_reach = table.read(lambda rows: rows.where(F.col("open_until") >= first_day))
+                stored = in_reach.where("NOT absorbed")
+            table.upsert(str(batch_id), _changes(stored, new, gap_minutes))
 
     rows = practice.where("user_id IS NOT NULL").select("user_id", "sent_at", "status")
     run_batches(rows, update, output, interval)
