@@ -1,4 +1,4 @@
-"""The command line: `python -m podium <command>`, or `spark-submit podium/__main__.py <command>`."""
+"""The command line, for `python -m podium` and `spark-submit podium/__main__.py`."""
 
 import argparse
 import inspect

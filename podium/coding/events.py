@@ -65,6 +65,12 @@ def end_of_log(log: DataFrame) -> int | None:
     return _tagged(log, records.END_MARKER).agg(F.min("seq")).first()[0]
 
 
+def end_of_topic(messages: DataFrame) -> int | None:
+    """The `seq` of the first end marker among messages that the router has encoded."""
+    candidates = messages.where(F.col("payload").cast("string").contains(records.END_MARKER))
+    return decode_messages(candidates).where(records.is_end_marker()).agg(F.min("seq")).first()[0]
+
+
 def after(end: int | None) -> Column:
     """Whether a row came after the end marker with this `seq`; false if there is none."""
     return F.lit(False) if end is None else F.col("seq") > end
@@ -121,7 +127,7 @@ def defective_lines(log: DataFrame) -> DataFrame:
         .otherwise(F.coalesce(records.shape_defect(), records.number_defect()))
     )
     return (
-        tokenize_log(log)
+        with_fields(tokenize_log(log))
         .select("seq", reason.alias("reason"), F.array_size("tokens").alias("n_tokens"), "line")
         .where("reason IS NOT NULL")
     )

@@ -82,11 +82,11 @@ def shape_defect() -> Column:
 
 
 def number_defect(numbers: Sequence[str] = NUMBERS) -> Column:
-    """The first of these fields that a record has but that cannot be scored; else null."""
+    """The first of these `field` columns that a record has but that cannot be scored, or null."""
     defects = []
     for name in numbers:
         kinds = [kind for kind, layout in LAYOUTS.items() if name in layout]
-        value = field(name)
+        value = F.col(name)
         defects.append(F.when(F.col("tag").isin(kinds) & value.isNull(), f"bad_{name}"))
         if name == "runtime":
             defects.append(F.when(value == 0, "zero_runtime"))

@@ -100,7 +100,8 @@ def coached_athletes(awarded: DataFrame, coaches: DataFrame) -> DataFrame:
     sports = F.sort_array(F.collect_set("sport"))
     names = coaches.groupBy("coach_id", "coach_name").agg(sports.alias("coached"))
     squads = (
-        awarded.groupBy("country", "coach_id", "id")
+        awarded.where("country IS NOT NULL")
+        .groupBy("country", "coach_id", "id")
         .agg(sports.alias("won_in"))
         .groupBy("country", "coach_id", "won_in")
         .count()

@@ -49,7 +49,8 @@ class Games:
 
     def with_medals(self, medals: DataFrame) -> "Games":
         """The same entries and coaches with another raw table of medals."""
-        return Games(lambda name: medals if name == "medals" else self.open_table(name), self.points)
+        others = self.open_table
+        return Games(lambda name: medals if name == "medals" else others(name), self.points)
 
     @property
     def years(self) -> list[int]:

@@ -15,6 +15,7 @@ from podium.games.awards import (
     awarded_entries,
     coach_totals,
     coached_athletes,
+    credit_coaches,
     medal_order,
     summed,
 )
@@ -75,8 +76,13 @@ def athlete_rankings(games: Games) -> DataFrame:
 def coach_rankings(games: Games) -> DataFrame:
     """All coaches, ranked within each country whose athletes they led to awards."""
     awarded = materialize(awarded_entries(games).select("country", *COACH_KEY, "id", *TOTALS))
-    athletes = coached_athletes(awarded, games.coaches)
-    totals = coach_totals(awarded, games.coaches).join(athletes, list(RANKED_COACH))
+    # Combined by grouping, since a join would lose the coaches whose name is null.
+    totals = (
+        credit_coaches(awarded, games.coaches)
+        .unionByName(coached_athletes(awarded, games.coaches), allowMissingColumns=True)
+        .groupBy(*RANKED_COACH)
+        .agg(*summed([*TOTALS, "athletes"]))
+    )
     ranked = number_rows(totals, ["country"], medal_order("coach_name", "coach_id"), "rank")
     return ranked.select("country", "rank", "coach_id", "coach_name", *TOTALS, "athletes")
 

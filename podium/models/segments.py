@@ -1,10 +1,11 @@
 """Users grouped by the categories they practise."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from podium.concurrency import side_by_side
 from podium.operators.joins import skew_join
 from podium.sources.scratch import materialize, materialize_and_measure
 from podium.sources.stored import StoredTable
@@ -24,10 +25,16 @@ def _profiles(counts: DataFrame, categories: DataFrame, width: int) -> DataFrame
     )
 
 
-def _clustered(profiles: DataFrame, k: int, seed: int) -> DataFrame:
+def _clustered(profiles: DataFrame, k: int, starts: int) -> DataFrame:
+    """The best of several runs of k-means, since a single one often stops at a poor optimum."""
     points = profiles.withColumn("features", array_to_vector("profile"))
-    k_means = KMeans(k=k, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
+
+    models = side_by_side(profiles.sparkSession, fit, range(starts))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).drop("features")
 
 
 def _fill_empty_segments(users: DataFrame, k: int) -> DataFrame:
@@ -59,7 +66,7 @@ def _segment_means(users: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
-def user_segments(practice: DataFrame, output: str, k: int = 6, seed: int = 0) -> DataFrame:
+def user_segments(practice: DataFrame, output: str, k: int = 6, starts: int = 4) -> DataFrame:
     """Each user's `segment` and their `distance` from its mean profile.
 
     The size and mean profile of every segment are stored in `<output>/segments`.
@@ -72,7 +79,7 @@ def user_segments(practice: DataFrame, output: str, k: int = 6, seed: int = 0) -
     )
     profiles = materialize(_profiles(counts, categories, width))
     if width:
-        users = _fill_empty_segments(_clustered(profiles, k, seed), k)
+        users = _fill_empty_segments(_clustered(profiles, k, starts), k)
     else:
         users = profiles.withColumn("segment", F.lit(0))
 

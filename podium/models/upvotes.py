@@ -15,7 +15,7 @@ UPVOTE_MODEL = Predictor(
     target="log_upvotes",
     binary=False,
     effects={"following": ["user_id"], "interest": ["problem_id"]},
-    numbers=["had_passed"],
+    numbers=["had_passed", "skill", "audience"],
     labels=["difficulty"],
 )
 
@@ -39,12 +39,22 @@ def _examples(practice: DataFrame, posts: DataFrame) -> DataFrame:
     )
 
 
+def _with_standing(examples: DataFrame, past: DataFrame, posts: DataFrame) -> DataFrame:
+    """Add how well the author and how often the problem were practised in the past."""
+    skill = (F.count_if(is_passed()) - F.count("*") / 2) / (F.count("*") + 5)
+    authors = past.groupBy("user_id").agg(skill.alias("skill"))
+    problems = past.groupBy("problem_id").agg(F.log(F.count("*")).alias("audience"))
+    examples = skew_join(examples, authors, ["user_id"], "left", like=posts)
+    return skew_join(examples, problems, ["problem_id"], "left", like=posts)
+
+
 def predict_upvotes(
     practice: DataFrame, posts: DataFrame, output: str, cut: str = HOLD_OUT_FROM
 ) -> DataFrame:
     """Learn ln(1 + upvotes) from the posts sent before the cut and predict it for later ones."""
-    examples = materialize(_examples(practice, posts))
     is_past = F.col("sent_at") < instant(cut)
+    examples = _with_standing(_examples(practice, posts), practice.where(is_past), posts)
+    examples = materialize(examples)
     UPVOTE_MODEL.train(examples.where(is_past), ["user_id", "problem_id"], output)
 
     scored = UPVOTE_MODEL.score(examples.where(~is_past), output)

@@ -10,19 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.session import shuffle_tasks
+from podium.session import fits_broadcast, shuffle_tasks
 
 _SALT = "_salt"
 _BUCKETS_PER_TASK = 16
 _SALTS_PER_TASK = 4
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate of the table is within the session's broadcast threshold."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
-
-
 class _Salting:
     """Splits the hot keys of some rows, and copies their partners to every piece.
 

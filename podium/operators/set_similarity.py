@@ -1,18 +1,21 @@
 """An exact self-join on the Jaccard similarity of sets.
 
-Equal sets are collapsed first. The rest meet only through their rarest items, after the prefix,
-length and position filters of Xiao, Wang, Lin and Yu (2008), so popular items pair nobody up.
+Equal sets are collapsed first. The rest meet only if they have two of their rarest items in common,
+so no item pairs up everyone who holds it. This combines the prefix, length and position filters of
+Xiao, Wang, Lin and Yu (2008) with the partitioned signatures of Wang et al. (2016).
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from podium.operators.joins import skew_join
 from podium.operators.ranking import number_rows
 from podium.sources.scratch import materialize
 
+_SHARED_PER_PART = 10
+
 
 def _fingerprints(members: DataFrame, min_size: int) -> DataFrame:
     """Each `owner` with the `size` of their set and a 128-bit `set_id` of its contents."""
@@ -32,44 +35,64 @@ def _rarest_first(members: DataFrame, owners: DataFrame) -> DataFrame:
     return number_rows(items.drop("owner"), ["set_id"], ["count", "item"], "place").drop("count")
 
 
+def _depth(size: str, part_size: float) -> str:
+    """A set of this size is hashed into 2^depth parts, to get at most about `part_size` in each."""
+    return f"int(greatest(ceil(log2(({size}) / {part_size}D)), 0))"
+
+
+def _parts(items: DataFrame, threshold: Fraction, part_size: float) -> GroupedData:
+    """Each set's items by part.
+
+    The larger set of a pair decides the depth, so a set is cut for every depth of its partners.
+    """
+    largest_partner = f"size * {threshold.denominator} div {threshold.numerator}"
+    depths = f"sequence({_depth('size', part_size)}, {_depth(largest_partner, part_size)})"
+    part = F.expr("pmod(hash(item), shiftleft(1, depth))").alias("part")
+    cut = items.withColumn("depth", F.explode(F.expr(depths)))
+    return cut.groupBy("set_id", "size", "depth", part)
+
+
 def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of sets, the smaller as `a`, that share an item early enough to be similar."""
-    part, whole = threshold.as_integer_ratio()
-    items = items.selectExpr("item", "set_id", "size", "size - place + 1 AS rest")
-    # Similar sets share part / (part + whole) of their summed sizes, from their first common item.
-    smaller = items.where(f"rest * {part + whole} >= 2 * size * {part}")
-    larger = items.where(f"rest * {whole} >= size * {part}")
+    """Pairs of sets, the smaller as `a`, that share two rare items early enough to be similar.
+
+    Of the first p + 1 items that two sets share, two fall into the same of p parts. Those two are
+    the signature, and its `reach` is the most that the sets can then share in all.
+    """
+    above, below = threshold.as_integer_ratio()
+    # A set so small that one shared item is enough also pairs each item with itself.
+    couples = f"""flatten(transform(early, (later, place) -> transform(
+        slice(early, 1, place + int(size * {above} <= {below})),
+        earlier -> struct(xxhash64(depth, earlier.item, later.item), later.reach))))"""
+    reach = "size - place + 1 + shiftleft(1, depth)"
+    early = f"""sort_array(collect_list(struct(place, item, {reach} AS reach))
+        FILTER (WHERE ({reach}) * {below} >= size * {above}))"""
+    signatures = (
+        _parts(items, threshold, _SHARED_PER_PART / float(threshold))
+        .agg(F.expr(early).alias("early"))
+        .selectExpr("set_id", "size", f"inline({couples}) AS (signature, reach)")
+    )
+    # Similar sets share at least above / (above + below) of their summed sizes.
+    smaller = signatures.where(f"reach * {above + below} >= 2 * size * {above}")
     return (
-        smaller.toDF("item", "set_a", "size_a", "rest_a")
-        .join(larger.toDF("item", "set_b", "size_b", "rest_b"), "item")
+        signatures.toDF("set_b", "size_b", "signature", "reach_b")
+        .join(smaller.toDF("set_a", "size_a", "signature", "reach_a"), "signature")
         .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
-        .where(f"least(rest_a, rest_b) * {part + whole} >= (size_a + size_b) * {part}")
+        .where(f"least(size_a, reach_a, reach_b) * {above + below} >= (size_a + size_b) * {above}")
         .select("set_a", "size_a", "set_b", "size_b")
         .distinct()
     )
 
 
 def _count_shared(
-    pairs: DataFrame, items: DataFrame, threshold: Fraction, chunk_size: int
+    pairs: DataFrame, items: DataFrame, threshold: Fraction, part_size: int
 ) -> DataFrame:
-    """Add `shared`. Sets are compared in hashed chunks, so no array holds a whole large set."""
-    part, whole = threshold.as_integer_ratio()
-
-    def depth(size: str) -> str:
-        return f"int(greatest(ceil(log2(({size}) / {chunk_size})), 0))"
-
-    # A pair is cut into 2^depth chunks by its larger set, so a set is cut for each likely partner.
-    depths = f"sequence({depth('size')}, {depth(f'size * {whole} div {part}')})"
-    chunks = (
-        items.selectExpr("set_id", "item", f"explode({depths}) AS depth")
-        .groupBy("set_id", "depth", F.expr("pmod(hash(item), shiftleft(1, depth))").alias("chunk"))
-        .agg(F.collect_list("item"))
-    )
+    """Add `shared`. Sets are compared part by part, so no array holds a whole large set."""
+    parts = _parts(items, threshold, part_size).agg(F.collect_list("item")).drop("size")
     return (
-        pairs.withColumn("depth", F.expr(depth("size_b")))
-        .withColumn("chunk", F.expr("explode(sequence(0, shiftleft(1, depth) - 1))"))
-        .join(chunks.toDF("set_a", "depth", "chunk", "items_a"), ["set_a", "depth", "chunk"])
-        .join(chunks.toDF("set_b", "depth", "chunk", "items_b"), ["set_b", "depth", "chunk"])
+        pairs.withColumn("depth", F.expr(_depth("size_b", part_size)))
+        .withColumn("part", F.expr("explode(sequence(0, shiftleft(1, depth) - 1))"))
+        .join(parts.toDF("set_a", "depth", "part", "items_a"), ["set_a", "depth", "part"])
+        .join(parts.toDF("set_b", "depth", "part", "items_b"), ["set_b", "depth", "part"])
         .groupBy(*pairs.columns)
         .agg(F.sum(F.size(F.array_intersect("items_a", "items_b"))).alias("shared"))
     )
@@ -81,7 +104,7 @@ def similar_sets(
     item: str,
     threshold: float,
     min_size: int = 1,
-    chunk_size: int = 4096,
+    part_size: int = 4096,
 ) -> DataFrame:
     """All pairs of owners whose sets of items have at least this Jaccard similarity.
 
@@ -95,7 +118,7 @@ def similar_sets(
     items = _rarest_first(members, owners)
 
     different = (
-        _count_shared(_candidates(items, exact), items, exact, chunk_size)
+        _count_shared(_candidates(items, exact), items, exact, part_size)
         .selectExpr("set_a", "set_b", "shared", "shared / (size_a + size_b - shared) AS similarity")
         .where(F.col("similarity") >= threshold)
     )

@@ -18,8 +18,6 @@ SLICE = "_slice"
 
 Order = Sequence[Column | str]
 
-# The low bits of `monotonically_increasing_id` number the rows of a partition.
-_ROW_NUMBER_BITS = 33
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 _COMBINE = {
     F.sum: lambda first, second: F.coalesce(first + second, first, second),
@@ -84,11 +82,10 @@ class _Slices:
         groups: Sequence[tuple[str, ...]],
         within: Callable[[DataFrame], DataFrame],
     ):
-        is_first = F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS == 0
-        in_order = sliced(rows, order).sortWithinPartitions(SLICE, *order)
+        is_first = F.row_number().over(_within_slice((), order)) == 1
         hashes = f"array({', '.join(map(_group_hash, groups))})"
         self.rows, openers = materialize_and_measure(
-            within(in_order.withColumn("_first", is_first)),
+            within(sliced(rows, order).withColumn("_first", is_first)),
             F.expr(f"collect_list(if(_first AND {SLICE} > 0, {hashes}, NULL))"),
         )
         self._spanning = dict(zip(groups, zip(*openers)))
@@ -100,10 +97,11 @@ class _Slices:
         subtotals: Sequence[Column],
         *corrections: Mapping[str, Column],
     ) -> DataFrame:
-        """Add columns that are computed, in turn, over the per-slice subtotals of spanning groups."""
+        """Add columns computed, in turn, over the per-slice subtotals of the spanning groups."""
         keys = [SLICE, *group]
         listed = ", ".join(map(str, set(self._spanning.get(group, ["NULL"]))))
-        pieces = self.rows.where(f"{_group_hash(group)} IN ({listed})").groupBy(keys).agg(*subtotals)
+        spanning = self.rows.where(f"{_group_hash(group)} IN ({listed})")
+        pieces = spanning.groupBy(*keys).agg(*subtotals)
         for columns in corrections:
             pieces = pieces.withColumns(columns)
         added = [name for columns in corrections for name in columns]

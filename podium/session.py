@@ -1,8 +1,9 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""A Spark session that suits these jobs, though any other works too, and what jobs ask of it."""
 
+import re
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -17,9 +18,28 @@ SETTINGS = {
 def build_session(name: str = "podium", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and parallelism come from spark-submit."""
     builder = SparkSession.builder.appName(name)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole application runs in one process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
-    """The number of tasks over which this session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of partitions with which a shuffle starts, before small ones are merged."""
+    return spark._jsparkSession.sessionState().conf().numShufflePartitions()
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The planner's estimate of a table's size: good for files, far too high after a join."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table's estimated size is within the session's broadcast threshold."""
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()

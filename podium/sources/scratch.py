@@ -1,12 +1,12 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
-import re
 import tempfile
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from podium.session import is_local
 from podium.sources import filesystem
 
 _scratch_roots: dict[tuple[str, str], str] = {}
@@ -18,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="podium-"))
     return context.getCheckpointDir()

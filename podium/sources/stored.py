@@ -60,7 +60,11 @@ class StoredTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, file_format: str = "parquet", keep_history=True
+        self,
+        spark: SparkSession,
+        path: str,
+        file_format: str = "parquet",
+        keep_history: bool = True,
     ):
         self.spark = spark
         self.path = path

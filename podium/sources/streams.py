@@ -7,15 +7,18 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from podium.session import shuffle_tasks
+from podium.session import estimated_bytes, shuffle_tasks
 from podium.sources import filesystem
 from podium.sources.schemas import schema_of
 from podium.sources.tables import table_path
 
 REPLAY_BATCHES = 3
 
+_SMALLEST_PIECE, _LARGEST_PIECE = 128 * 2**10, 128 * 2**20
+
 
 class Replay(NamedTuple):
     """A folder of files, and how many of them make one batch."""
@@ -29,12 +32,25 @@ def default_files_per_batch(spark: SparkSession) -> int:
     return 4 * shuffle_tasks(spark)
 
 
+def file_stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file; Spark's default skips those that are a week behind."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def stream_folder(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files of a folder as a stream, oldest first, later arrivals included."""
     limit = files_per_batch or default_files_per_batch(spark)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", limit).parquet(path)
+    reader = file_stream_reader(spark).option("maxFilesPerTrigger", limit)
+    return reader.schema(schema).parquet(path)
+
+
+def _pieces_per_batch(table: DataFrame, batches: int) -> int:
+    """One file per task, unless that would make the files tiny or huge."""
+    size = estimated_bytes(table) / batches
+    pieces = min(shuffle_tasks(table.sparkSession), int(size / _SMALLEST_PIECE))
+    return max(pieces, math.ceil(size / _LARGEST_PIECE), 1)
 
 
 def _lay_out_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
@@ -59,10 +75,12 @@ def stream_parquet(
     files = filesystem.count(spark, f"{path}/[^._]*")
     if files < batches or filesystem.exists(spark, pieces):
         table = spark.read.schema(schema).parquet(path)
-        files = batches * max(math.ceil(table.rdd.getNumPartitions() / batches), 1)
+        files = batches * _pieces_per_batch(table, batches)
         path = _lay_out_once(spark, pieces, table.repartition(files).write.parquet)
-    limit = default_files_per_batch(spark)
-    return stream_folder(spark, path, schema, min(files // batches, limit) if batches > 1 else limit)
+    files_per_batch = default_files_per_batch(spark)
+    if batches > 1:
+        files_per_batch = min(files // batches, files_per_batch)
+    return stream_folder(spark, path, schema, files_per_batch)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, output: str) -> DataFrame:
@@ -84,7 +102,7 @@ def split_by_arrival(rows: DataFrame, loads: int) -> Iterator[DataFrame]:
 
 def replay_in_order(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> Replay:
     """Lay rows out in a folder, once, so that a stream meets them in batches of rising `seq`."""
-    files_per_batch = max(math.ceil(rows.rdd.getNumPartitions() / batches), 1)
+    files_per_batch = _pieces_per_batch(rows, batches)
 
     def write(path: str) -> None:
         for load in split_by_arrival(rows, batches):

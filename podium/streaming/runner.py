@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from podium.session import is_local
 from podium.sources.stored import KeyedTable
 from podium.sources.tables import empty_table
 
@@ -33,10 +34,14 @@ _POLL_SECONDS = 0.5
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Fill in what the session leaves unset while queries start; each keeps its own copy."""
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # State partitions are never merged, and one machine would commit 200 stores per batch.
+        defaults["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
     with _STARTING:
-        unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
+        unset = [key for key in defaults if spark.conf.get(key, None) is None]
         for key in unset:
-            spark.conf.set(key, _STATE_DEFAULTS[key])
+            spark.conf.set(key, defaults[key])
         try:
             yield
         finally:

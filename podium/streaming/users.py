@@ -95,6 +95,7 @@ def verified_upvotes(
 
     Each verified post is appended once to `<output>/verified`. Either side may come first, however
     late: both wait in `<output>/passes` and `<output>/posts`, where a batch reads only its days.
+    A stream-stream join would instead pair every copy of a post with every copy of its pass.
     """
     spark = practice.sparkSession
     bounds = {"first_at": "min(first_at)", "last_at": "max(last_at)"}

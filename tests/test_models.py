@@ -7,6 +7,7 @@ from datetime import datetime
 import numpy as np
 import pytest
 
+from podium.concurrency import side_by_side
 from podium.models.evaluation import HOLD_OUT_FROM
 from podium.plans import models
 from podium.sources.stored import StoredTable
@@ -66,13 +67,16 @@ def with_other_outcomes(rows: dict[str, list[dict]], query) -> dict[str, list[di
     return {**rows, table: changed}
 
 
-@pytest.mark.parametrize("query", [models.predict_pass, models.predict_upvotes, models.predict_medal])
+@pytest.mark.parametrize(
+    "query", [models.predict_pass, models.predict_upvotes, models.predict_medal]
+)
 def test_odd_rows_get_predictions_that_ignore_their_outcome(spark, tables, as_if_large, query):
+    def predictions(data_dir: str) -> dict:
+        return {row[:-2]: row[-1] for row in rows_of(query(spark, data_dir))}
+
     rows = made_up.awkward_tables()
-    usual, other = (
-        {row[:-2]: row[-1] for row in rows_of(query(spark, tables(**variant)))}
-        for variant in (rows, with_other_outcomes(rows, query))
-    )
+    variants = [tables(**rows), tables(**with_other_outcomes(rows, query))]
+    usual, other = side_by_side(spark, predictions, variants)
     assert usual and all(map(math.isfinite, usual.values()))
     assert query is models.predict_upvotes or all(0 < chance < 1 for chance in usual.values())
     assert usual == pytest.approx({key: other[key] for key in usual}, abs=1e-6)

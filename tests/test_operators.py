@@ -75,10 +75,18 @@ def test_running_balance_carries_its_peak_across_slices(skewed):
     assert_same_rows(running_balance(rows, ["key"], ["id"], "value", 100), expected)
 
 
-@pytest.mark.parametrize("group", [["key"], []])
-def test_ties_share_a_rank_across_slices(skewed, group):
+@pytest.mark.parametrize("group, slices", [(["key"], 40), ([], 3)])
+def test_ties_share_a_rank_across_slices(spark, skewed, group, slices):
     rank = F.rank().over(Window.partitionBy(*group).orderBy(F.desc("value")))
-    assert_same_rows(rank_rows(skewed, group, "value", ["id"]), skewed.withColumn("rank", rank))
+    adaptive = {
+        "spark.sql.adaptive.coalescePartitions.enabled": True,
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": slices,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1b",
+    }
+    with settings(spark, adaptive):
+        ranked = rank_rows(skewed, group, "value", ["id"])
+    assert_same_rows(ranked, skewed.withColumn("rank", rank))
 
 
 @pytest.mark.parametrize("k", [3, 1200])
@@ -140,7 +148,8 @@ def edit_distance(first: str, second: str) -> int:
     for place, letter in enumerate(first, 1):
         above, costs = costs, [place]
         for column, other in enumerate(second):
-            costs.append(min(above[column] + (letter != other), above[column + 1] + 1, costs[-1] + 1))
+            replaced = above[column] + (letter != other)
+            costs.append(min(replaced, above[column + 1] + 1, costs[-1] + 1))
     return costs[-1]
 
 
@@ -165,8 +174,8 @@ def test_close_texts_finds_every_pair(spark, segments):
     )
 
 
-@pytest.mark.parametrize("threshold, chunk_size", [(0.6, 4096), (0.35, 3), (1.0, 8)])
-def test_similar_sets_finds_every_pair(spark, threshold, chunk_size):
+@pytest.mark.parametrize("threshold, part_size", [(0.6, 4096), (0.35, 3), (1.0, 8)])
+def test_similar_sets_finds_every_pair(spark, threshold, part_size):
     dice = random.Random(1)
     sets = [{1}, {1, 2}, set(range(6)), set(range(10)), set(range(10)), set(range(20, 150))]
     for _ in range(200):
@@ -179,5 +188,5 @@ def test_similar_sets_finds_every_pair(spark, threshold, chunk_size):
     ]
     rows = [(owner, item) for owner, items in enumerate(sets) for item in items]
     table = spark.createDataFrame([*rows, *rows[:50], (0, None), (None, 1)], "who int, what int")
-    found = similar_sets(table, "who", "what", threshold, chunk_size=chunk_size)
+    found = similar_sets(table, "who", "what", threshold, part_size=part_size)
     assert_same_rows(found, expected)

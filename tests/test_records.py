@@ -1,6 +1,7 @@
 """Tokens, integers and messages. The broken lines and payloads are made up for these tests."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -32,7 +33,8 @@ def test_only_signed_ascii_digits_within_64_bits_are_integers(spark):
 
 
 def test_messages_round_trip_whatever_the_tokens(spark):
-    tokens = [[""], ["7", 'a"b\\', "\x00\x1f\t\n", f"ñ{ASTRAL}"], ['\\"' * 200_000], ["x"] * 100_000]
+    tokens = [[""], ["7", 'a"b\\', "\x00\x1f\t\n", f"ñ{ASTRAL}"]]
+    tokens += [['\\"' * 200_000], ["x"] * 100_000]
     payloads = apply(spark, records.encode, tokens, "array<string>")
     assert [json.loads(payload) for payload in payloads] == tokens
     foreign = [json.dumps(record, indent=1).encode() for record in tokens]
@@ -43,3 +45,20 @@ def test_anything_but_a_json_array_of_strings_is_unreadable(spark):
     payloads = [None, b"", b"[]", b"{}", b'"a"', b'["a"', b'["a",]', b'["a", 1]', b'["a", null]']
     payloads += [b'[["a"]]', b"['a']", b'["a"] b', b'["\xff"]', b'["\\x"]', b'["a\tb"]']
     assert apply(spark, records.decode, payloads, "binary") == [None] * len(payloads)
+
+
+def test_decoding_agrees_with_a_json_parser_on_near_misses(spark):
+    dice = random.Random(0)
+    parts = ['"', '","', '", "', '", "', ",", ", ", " ", "]", "["]
+    parts += ["a", "ñ", "\\", "\\n", "\n", "\x7f"]
+    texts = ['["' + "".join(dice.choices(parts, k=dice.randrange(7))) + '"]' for _ in range(5000)]
+
+    def parse(text: str) -> list[str] | None:
+        try:
+            tokens = json.loads(text)
+        except ValueError:
+            return None
+        return tokens if all(isinstance(token, str) for token in tokens) else None
+
+    texts.append('["]')
+    assert apply(spark, records.decode, texts) == [parse(text) for text in texts]

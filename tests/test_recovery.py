@@ -92,7 +92,8 @@ def test_job_killed_between_writes(spark, awkward_dir, tmp_path, run_until_kille
 def test_a_month_is_merged_without_the_earlier_ones_rows(spark, awkward_dir, tmp_path):
     submissions = Archive.load(spark, awkward_dir).submissions
     for month in (2, 3, 2, 4):
-        merged = merge_monthly_ratings(submissions.where(f"month(sent_at) = {month}"), str(tmp_path))
+        load = submissions.where(f"month(sent_at) = {month}")
+        merged = merge_monthly_ratings(load, str(tmp_path))
     assert_matches_sql(merged, STATEMENTS["merge_monthly_ratings"], awkward_dir)
     assert StoredTable(spark, str(tmp_path)).loads() == ["2024-02", "2024-03", "2024-04"]
 

@@ -46,8 +46,9 @@ def assert_reports(output, expected=REPORTS) -> None:
 
 def test_text_files_arriving_over_two_runs(spark, tmp_path):
     (tmp_path / "logs").mkdir()
-    for name, lines in (("2.log", LOG[:5]), ("1.log", LOG[5:])):
+    for name, lines, modified in (("2.log", LOG[:5], 10**9), ("1.log", LOG[5:], 10**8)):
         (tmp_path / "logs" / name).write_bytes("\n".join(lines).encode())
+        os.utime(tmp_path / "logs" / name, (modified, modified))
         main(["reports", str(tmp_path / "logs"), str(tmp_path / "out"), "--topics", "a", "b", "c"])
     assert_reports(tmp_path / "out")
     set_aside = PartitionedTable(spark, f"{tmp_path}/out/competitions/set_aside", "batch").read()

@@ -126,7 +126,8 @@ def test_rules_are_parameters(spark, tables):
     archive = Archive.load(spark, tables(contest_submissions=[submission("u", "OK", "Easy", 10)]))
     status = Weights({"OK": 2}, otherwise=0)
     points = competition_totals(archive.contests, ContestRules(status, runtime_reward=20))
-    rating = user_ratings(archive.submissions, RatingRules(status, runtime_reward=0, k=5, initial=0))
+    from_zero = RatingRules(status, runtime_reward=0, k=5, initial=0)
+    rating = user_ratings(archive.submissions, from_zero)
     assert (points.first().points, rating.first().rating) == (6, 3)
 
 
