@@ -16,7 +16,7 @@ from podium.plans import catalog
 from podium.session import build_session
 from podium.sources.brokers import TOPICS, Broker, FolderBroker, KafkaBroker, Topics
 from podium.sources.schemas import GAMES_TABLES
-from podium.sources.stored import StoredTable
+from podium.sources.stored import StoredTable, read_output
 from podium.streaming.consumers import log_to_reports, report_on_topic
 from podium.streaming.router import route_log, stream_log
 
@@ -83,7 +83,7 @@ def _reports(spark: SparkSession, args: Namespace) -> None:
 
 def _show(spark: SparkSession, args: Namespace) -> None:
     """Print the first rows of a stored table or report."""
-    StoredTable(spark, args.path, args.format).read().show(args.rows, truncate=False)
+    read_output(spark, args.path).show(args.rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -125,7 +125,6 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (route, consume):
         sub.add_argument("--interval", help='keep running, with a batch every "30 seconds", say')
     reports.add_argument("--broker", help=broker_help)
-    show.add_argument("--format", choices=("parquet", "text"), default="parquet")
     show.add_argument("--rows", type=int, default=_SHOWN_ROWS)
     return parser
 

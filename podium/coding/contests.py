@@ -21,6 +21,7 @@ _REQUIREMENTS = {
     "zero_runtime": "runtime != 0",
     "no_time_taken": "time_taken IS NOT NULL",
 }
+_SCORES = ',"scores":'
 
 
 def scored_submissions(contests: DataFrame, rules: ContestRules = CONTEST_RULES) -> DataFrame:
@@ -130,20 +131,23 @@ def first_solvers(contests: DataFrame) -> DataFrame:
     return winners.select(*solutions.columns, "solvers", "margin")
 
 
+def _competition_records(totals: DataFrame) -> DataFrame:
+    """One JSON text per competition, put together from pieces that many tasks have encoded."""
+    member = F.btrim(F.to_json(F.create_map("user_id", "points")), F.lit("{}"))
+    members = totals.select(*PARTICIPANT, member.alias("members"), F.lit(1).alias("participants"))
+    joined = concatenate(members, ["competition_id"], ["user_id"], "members", ",", ["participants"])
+    head = F.rtrim(F.to_json(F.struct("competition_id", "participants")), F.lit("}"))
+    return joined.select(F.concat(head, F.lit(_SCORES + "{"), "members", F.lit("}}"))).toDF("value")
+
+
 def publish_competition_reports(
     contests: DataFrame, output: str, rules: ContestRules = CONTEST_RULES
 ) -> DataFrame:
     """Store one JSON record per competition, mapping its users to points; return them as stored."""
-    member = F.expr("regexp_extract(to_json(map(user_id, points)), '(?s)^.(.*).$')")
-    members = competition_totals(contests, rules).select(
-        *PARTICIPANT, member.alias("members"), F.lit(1).alias("participants")
-    )
-    joined = concatenate(members, ["competition_id"], ["user_id"], "members", ",", ["participants"])
-    opening = F.rtrim(F.to_json(F.struct("competition_id", "participants")), F.lit("}"))
-    record = F.concat(opening, F.lit(',"scores":{'), "members", F.lit("}}"))
     table = StoredTable(contests.sparkSession, output, "text")
-    stored = table.replace(joined.select(record.alias("value")))
+    stored = table.replace(_competition_records(competition_totals(contests, rules)))
     # The scores are cut out as they stand; `from_json` would write them anew, with other escapes.
-    scores = F.regexp_extract("value", r'(?s),"scores":(.*).\z', 1).alias("scores")
-    head = F.from_json("value", "competition_id string, participants bigint")
-    return stored.select(F.inline(F.array(head)), scores)
+    return stored.select(F.split("value", _SCORES, 2).alias("parts")).selectExpr(
+        "inline(array(from_json(parts[0] || '}', 'competition_id string, participants bigint')))",
+        "left(parts[1], length(parts[1]) - 1) AS scores",
+    )

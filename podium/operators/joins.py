@@ -86,7 +86,7 @@ def flag_matches(rows: DataFrame, table: DataFrame, **keys_by_flag: Sequence[str
 
 
 class RepeatedJoin:
-    """Rows that an iteration joins to a new table at every step: salted and shuffled only once.
+    """Rows that an iteration joins to a new table at every step: salted and sorted only once.
 
     Use it in a `with` block, over materialized rows, from which lost partitions are rebuilt.
     """
@@ -99,7 +99,8 @@ class RepeatedJoin:
     def __enter__(self) -> "RepeatedJoin":
         if not fits_broadcast(self._rows):
             self._salting = _Salting(self._rows, self._keys)
-            self._rows = self._salting.split(self._rows).repartition(*self._salting.keys).persist()
+            split, keys = self._salting.split(self._rows), self._salting.keys
+            self._rows = split.repartition(*keys).sortWithinPartitions(*keys).persist()
         return self
 
     def __exit__(self, *error) -> None:

@@ -1,5 +1,6 @@
 """Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -9,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from podium.session import is_local
 from podium.sources import filesystem
 
+_log = logging.getLogger(__name__)
 _scratch_roots: dict[tuple[str, str], str] = {}
 
 
@@ -26,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for output that was given no place of its own."""
-    return f"{shared_folder(spark)}/podium/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/podium/{purpose}-{uuid.uuid4().hex}"
+    _log.info("writing %s to %s", purpose, folder)
+    return folder
 
 
 def scratch_folder(spark: SparkSession) -> str:

@@ -19,6 +19,9 @@ from podium.sources import filesystem
 
 Narrow = Callable[[DataFrame], DataFrame]
 
+# A boolean column of this name in a `KeyedTable` takes its key out of the table.
+DELETED = "_deleted"
+
 _VERSIONS = "[0-9]" * 8 + ".{full,delta}.*"
 
 
@@ -41,6 +44,10 @@ def _fold(rows: DataFrame, keys: Sequence[str], folds: Mapping[str, str]) -> Dat
     return rows.groupBy(*keys).agg(*columns)
 
 
+def _without_deleted(rows: DataFrame) -> DataFrame:
+    return rows.where(~F.col(DELETED)) if DELETED in rows.columns else rows
+
+
 def sums(*columns: str) -> dict[str, str]:
     """Folds for a `KeyedTable` that add these columns up."""
     return {column: f"sum({column})" for column in columns}
@@ -89,10 +96,10 @@ class StoredTable:
         if not versions:
             raise FileNotFoundError(f"nothing is stored at {self.path}")
         rows = self._scan(versions, narrow)
-        if len(versions) == 1:
-            return rows
-        folds = {c.name: c.metadata["fold"] for c in rows.schema if "fold" in c.metadata}
-        return _fold(rows, [name for name in rows.columns if name not in folds], folds)
+        if len(versions) > 1:
+            folds = {c.name: c.metadata["fold"] for c in rows.schema if "fold" in c.metadata}
+            rows = _fold(rows, [name for name in rows.columns if name not in folds], folds)
+        return _without_deleted(rows).drop(DELETED)
 
     def _finished(self) -> list[_Version]:
         markers = filesystem.glob(self.spark, f"{self.path}/{_VERSIONS}/_SUCCESS")
@@ -175,11 +182,10 @@ class KeyedTable(StoredTable):
 
     def preview(self, rows: DataFrame, narrow: Narrow | None = None) -> DataFrame:
         """What the table, or the part that `narrow` picks, would hold with these rows merged in."""
-        incoming = self._folded(rows)
-        versions = self._current()
-        if not versions:
-            return incoming
-        return self._folded(self._scan(versions, narrow).unionByName(incoming))
+        rows = self._folded(rows)
+        if versions := self._current():
+            rows = self._folded(self._scan(versions, narrow).unionByName(rows))
+        return _without_deleted(rows)
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         return _fold(rows, self._keys, self._folds)
@@ -213,3 +219,14 @@ class PartitionedTable:
         pattern = f"{self.path}/{self._column}=*/{_VERSIONS}/_SUCCESS"
         paths = [_Version.at(marker).path for marker in filesystem.glob(self.spark, pattern)]
         return list({path.rpartition("/")[0]: path for path in paths}.values())
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame:
+    """The current contents of any table that a job has stored; of a report, its JSON lines."""
+    if filesystem.count(spark, f"{path}/{_VERSIONS}"):
+        is_report = filesystem.count(spark, f"{path}/{_VERSIONS}/*.{{json,txt}}")
+        return StoredTable(spark, path, "text" if is_report else "parquet").read()
+    if partitions := filesystem.glob(spark, f"{path}/*=*/{_VERSIONS}"):
+        column = partitions[0].split("/")[-2].partition("=")[0]
+        return PartitionedTable(spark, path, column).read()
+    return spark.read.parquet(path)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from podium.functions.scoring import is_passed
 from podium.functions.times import day_of, time_slot
+from podium.sources.stored import DELETED
 from podium.streaming.runner import cached, live_table, run_batches
 
 _KEY = ["user_id", "started_at"]
@@ -31,7 +32,7 @@ def _slot_pieces(practice: DataFrame, gap_minutes: int) -> DataFrame:
 
 
 def _changes(stored: DataFrame, new: DataFrame, gap_minutes: int) -> DataFrame:
-    """The sessions that new pieces start or extend, and the stored ones `absorbed` by them."""
+    """The sessions that new pieces start or extend, and deletions of those that they absorb."""
     pieces = stored.selectExpr(*_SESSION, "false AS is_new").union(new.selectExpr("*", "true"))
     in_order = Window.partitionBy("user_id").orderBy("started_at", "is_new")
     gap = F.expr(f"INTERVAL {gap_minutes:d} MINUTES")
@@ -50,7 +51,7 @@ def _changes(stored: DataFrame, new: DataFrame, gap_minutes: int) -> DataFrame:
             "is_new",
         )
         .where("changed AND (opens OR NOT is_new)")
-        .selectExpr(*_SESSION, "NOT opens AS absorbed")
+        .selectExpr(*_SESSION, f"NOT opens AS {DELETED}")
     )
 
 
@@ -59,10 +60,10 @@ def practice_sessions(
 ) -> DataFrame:
     """Keep `<output>/sessions`; a pause of more than the gap starts a new session.
 
-    A late row can join two sessions. The later one then stays in the table only as `absorbed`.
+    A late row can join two sessions, which are then replaced by one.
     """
     # A session that starts at a given time can only grow or be absorbed, so the maximum is current.
-    folds = {name: f"max({name})" for name in ("ended_at", "submissions", "passed", "absorbed")}
+    folds = {name: f"max({name})" for name in ("ended_at", "submissions", "passed", DELETED)}
     # Parquet files can be skipped by a date, but not by a zoneless timestamp.
     folds["open_until"] = f"date(max(ended_at) + INTERVAL {gap_minutes:d} MINUTES)"
     table = live_table(practice.sparkSession, f"{output}/sessions", _KEY, folds, "open_until")
@@ -72,10 +73,9 @@ def practice_sessions(
             stored = new.limit(0)
             if table.loads():
                 first_day = new.agg(F.min(day_of("started_at"))).first()[0]
-                in_reach = table.read(lambda rows: rows.where(F.col("open_until") >= first_day))
-                stored = in_reach.where("NOT absorbed")
+                stored = table.read(lambda rows: rows.where(F.col("open_until") >= first_day))
             table.upsert(str(batch_id), _changes(stored, new, gap_minutes))
 
     rows = practice.where("user_id IS NOT NULL").select("user_id", "sent_at", "status")
     run_batches(rows, update, output, interval)
-    return table.read().where("NOT absorbed").select(*_SESSION)
+    return table.read().select(*_SESSION)

@@ -9,7 +9,7 @@ from podium.functions.scoring import is_passed
 from podium.functions.times import day_of
 from podium.operators.joins import skew_join
 from podium.rules import RATING_RULES, RatingRules
-from podium.sources.stored import PartitionedTable
+from podium.sources.stored import DELETED, PartitionedTable
 from podium.streaming.runner import cached, finish_replay, keep_current, live_table, run_batches
 
 _SUBMISSION_DAY = ["user_id", "submission_id", "day"]
@@ -94,18 +94,18 @@ def verified_upvotes(
     """Credit upvotes only for posts of the author's own submission, passed within the last day.
 
     Each verified post is appended once to `<output>/verified`. Either side may come first, however
-    late: both wait in `<output>/passes` and `<output>/posts`, where a batch reads only its days.
+    late: both wait in `<output>/passes` and `<output>/waiting`, where a batch reads only its days.
     A stream-stream join would instead pair every copy of a post with every copy of its pass.
     """
     spark = practice.sparkSession
     bounds = {"first_at": "min(first_at)", "last_at": "max(last_at)"}
     seen_passes = live_table(spark, f"{output}/passes", _SUBMISSION_DAY, bounds, "day")
-    seen_posts = live_table(spark, f"{output}/posts", _POST, {"done": "max(done)"}, "day")
+    waiting = live_table(spark, f"{output}/waiting", _POST, {DELETED: f"max({DELETED})"}, "day")
     verified = PartitionedTable(spark, f"{output}/verified", "batch")
 
     def update(batch: DataFrame, batch_id: int) -> None:
         load = str(batch_id)
-        if load in seen_posts.loads():
+        if load in waiting.loads():
             return
         with cached(batch):
             first, last = batch.selectExpr("min(day) - 1", "max(day) + 1").first()
@@ -114,10 +114,10 @@ def verified_upvotes(
                 return rows.where(F.col("day").between(F.lit(first), F.lit(last)))
 
             seen_passes.upsert(load, batch.where("seq IS NULL"))
-            new_posts = batch.where("seq IS NOT NULL").selectExpr(*_POST, "false AS done")
-            waiting = seen_posts.preview(new_posts, nearby).where("NOT done")
-            found = verified.replace(batch_id, _verified(waiting, seen_passes.read(nearby)))
-            seen_posts.upsert(load, new_posts.unionByName(found.withColumn("done", F.lit(True))))
+            new_posts = batch.where("seq IS NOT NULL").selectExpr(*_POST, f"false AS {DELETED}")
+            matches = _verified(waiting.preview(new_posts, nearby), seen_passes.read(nearby))
+            done = verified.replace(batch_id, matches).withColumn(DELETED, F.lit(True))
+            waiting.upsert(load, new_posts.unionByName(done))
 
     passes = (
         practice.where(is_passed())

@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -86,6 +87,25 @@ def settings(spark: SparkSession, values: dict) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def checked_together(request, check: Callable[[str], None]) -> Iterator[dict[str, Future]]:
+    """Start a check for the `name` of every selected test that uses the requesting fixture.
+
+    Several run at a time, because one job on a tiny table leaves most cores idle.
+    """
+    fixture, variant = request.fixturename, getattr(request, "param", None)
+    names = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if fixture in item.fixturenames and item.callspec.params.get(fixture) == variant
+    ]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {name: pool.submit(check, name) for name in names}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 # Small inputs then take the paths of large ones: nothing is broadcast, hot keys are salted and
 # groups are cut into several slices. The time zone has a clock change within the data's span.
 AS_IF_LARGE = {

@@ -173,3 +173,10 @@ def test_six_distinct_profiles_fill_six_segments_however_alike(spark, tables, tm
     for size in (2000, 2001, 2002):
         rows += [{"user_id": f"mostly a {size}", "category": c} for c in "a" * size + "b"]
     checked_segments(spark, tables(practice_submissions=rows), tmp_path)
+
+
+@pytest.mark.parametrize("users", [1, 3])
+def test_a_single_profile_makes_a_single_segment(spark, tables, users):
+    rows = [{"user_id": str(user), "category": "a"} for user in range(users)]
+    result = models.user_segments(spark, tables(practice_submissions=rows))
+    assert sorted(rows_of(result)) == [(str(user), 1, 0, 0.0) for user in range(users)]

@@ -1,26 +1,17 @@
 """Every query against its DuckDB SQL: on the sample tables, on awkward ones and on empty ones."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from podium.plans import catalog, equivalent_sql
-from tests.helpers import AS_IF_LARGE, assert_matches_sql, physical_plan, settings
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, checked_together, physical_plan, settings
 
 QUERIES, STATEMENTS = catalog(), equivalent_sql()
 NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
 @pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
-def checks(request, spark) -> Iterator[dict[str, Future]]:
-    """The selected queries, checked several at a time, since one alone leaves most cores idle."""
+def comparisons(request, spark):
     data_dir = request.getfixturevalue(request.param)
-    selected = [
-        item.callspec.params["name"]
-        for item in request.session.items
-        if item.module is request.module and item.callspec.params["checks"] == request.param
-    ]
 
     def check(name: str) -> None:
         result = QUERIES[name](spark, data_dir)
@@ -29,11 +20,10 @@ def checks(request, spark) -> Iterator[dict[str, Future]]:
         assert_matches_sql(result, STATEMENTS[name], data_dir)
 
     with settings(spark, AS_IF_LARGE if request.param == "awkward_dir" else {}):
-        pool = ThreadPoolExecutor(6)
-        yield {name: pool.submit(check, name) for name in selected}
-        pool.shutdown(cancel_futures=True)
+        with checked_together(request, check) as checks:
+            yield checks
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_query_matches_its_sql(checks, name):
-    checks[name].result()
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()

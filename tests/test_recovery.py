@@ -1,6 +1,8 @@
 """Jobs that are stopped, killed between two writes or run again end with the same tables."""
 
 from itertools import count
+from pathlib import Path
+from threading import Event, Thread
 
 import pytest
 
@@ -9,84 +11,89 @@ from podium.coding.merges import merge_monthly_ratings, upsert_verdicts
 from podium.plans import catalog, equivalent_sql
 from podium.sources.stored import PartitionedTable, StoredTable
 from tests import made_up
-from tests.helpers import assert_matches_sql, assert_same_rows, fetch
+from tests.helpers import assert_matches_sql, assert_same_rows, checked_together, fetch
 
 QUERIES, STATEMENTS = catalog(), equivalent_sql()
-LIVE_JOBS = [name for name in QUERIES if name.startswith("stream_")]
 STREAMED_TABLES = ("medals", "platform_log", "topic_messages", *made_up.ARCHIVE_TABLES.values())
 
-
-@pytest.fixture
-def run_until_killed(spark, monkeypatch):
-    """Run a query that dies right after its nth write, before it can note that it made it."""
-    write = StoredTable._write
+# For each job, the runs that die, as the number of the write after which they do. The two
+# appending jobs write only through Spark's own file sink, so they are stopped but not killed.
+STREAMS = {
+    **{name: [3] for name in QUERIES if name.startswith("stream_")},
+    "stream_verified_upvotes": [2, 2, 3],
+    "route_log_job": [],
+    "decode_topic_messages": [],
+}
+OTHER_JOBS = {
+    "merge_new_games": [1, 1],
+    "merge_monthly_ratings": [1, 2],
+    "upsert_latest_verdicts": [1, 3],
+    "competition_report_job": [4, 2],
+    "log_to_reports_job": [4],
+}
+
+
+def deliver(data: Path, half: int) -> str:
+    """Put one half of the awkward rows, in no order of time or `seq`, into a data folder."""
+    for table, rows in made_up.awkward_tables().items():
+        if table not in STREAMED_TABLES:
+            made_up.write_rows(data / f"{table}.parquet", table, rows)
+            continue
+        for part in range(3 * half, 3 * half + 3):
+            made_up.write_rows(data / f"{table}.parquet/{part}.parquet", table, rows[part::6])
+    return str(data)
+
+
+@pytest.fixture(scope="module")
+def run_until_killed(spark):
+    """Run a job that dies right after its nth write, before it can note that it made it."""
+    write, countdowns = StoredTable._write, {}
+
+    def write_then_die(table: StoredTable, *arguments):
+        version = write(table, *arguments)
+        for output, countdown in list(countdowns.items()):
+            if table.path.startswith(output) and next(countdown) == 1:
+                raise RuntimeError("died on purpose")
+        return version
 
     def run(name: str, data_dir: str, output: str, nth: int) -> None:
-        writes = count(1)
+        countdowns[output] = count(nth, -1)
+        with pytest.raises(Exception, match="died on purpose"):
+            QUERIES[name](spark, data_dir, output)
 
-        def write_then_die(*arguments):
-            version = write(*arguments)
-            if next(writes) == nth:
-                raise RuntimeError("killed")
-            return version
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "_write", write_then_die)
+        yield run
 
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="killed"):
-            patch.setattr(StoredTable, "_write", write_then_die)
-            QUERIES[name](spark, data_dir, output)
 
-    return run
+@pytest.fixture(scope="module")
+def recoveries(request, spark, awkward_dir, tmp_path_factory, run_until_killed):
+    root = tmp_path_factory.mktemp("recovery")
 
+    def check(name: str) -> None:
+        data, output = root / name / "data", str(root / name / "output")
+        data_dir = deliver(data, half=0) if name in STREAMS else awkward_dir
 
-@pytest.fixture
-def deliver(tmp_path):
-    """Put one half of the awkward rows, in no order of time or `seq`, into a data folder."""
-    data = tmp_path / "data"
-
-    def deliver_half(half: int) -> str:
-        for table, rows in made_up.awkward_tables().items():
-            if table not in STREAMED_TABLES:
-                made_up.write_rows(data / f"{table}.parquet", table, rows)
-                continue
-            for part in range(3 * half, 3 * half + 3):
-                made_up.write_rows(data / f"{table}.parquet/{part}.parquet", table, rows[part::6])
-        return str(data)
-
-    return deliver_half
-
-
-@pytest.mark.parametrize("name", LIVE_JOBS)
-def test_live_job_resumes_after_a_kill(spark, tmp_path, deliver, run_until_killed, name):
-    output = str(tmp_path / "out")
-    run_until_killed(name, deliver(0), output, nth=3)
-    data_dir = deliver(1)
-    assert_matches_sql(QUERIES[name](spark, data_dir, output), STATEMENTS[name], data_dir)
-    assert_matches_sql(QUERIES[name](spark, data_dir, output), STATEMENTS[name], data_dir)
-
-
-@pytest.mark.parametrize("name", ["route_log_job", "decode_topic_messages"])
-def test_appending_job_resumes_without_loss_or_repeat(spark, tmp_path, deliver, name):
-    for half in (0, 1, 1):
-        data_dir = deliver(half)
-        result = QUERIES[name](spark, data_dir, str(tmp_path / "out"))
-        assert_matches_sql(result, STATEMENTS[name], data_dir)
-
-
-@pytest.mark.parametrize(
-    "name, kills",
-    [
-        ("merge_new_games", [1, 1]),
-        ("merge_monthly_ratings", [1, 2]),
-        ("upsert_latest_verdicts", [1, 3]),
-        ("competition_report_job", [4, 2]),
-        ("log_to_reports_job", [4]),
-        ("stream_verified_upvotes", [2, 4]),
-    ],
-)
-def test_job_killed_between_writes(spark, awkward_dir, tmp_path, run_until_killed, name, kills):
-    for nth in kills:
-        run_until_killed(name, awkward_dir, str(tmp_path), nth)
-    result = QUERIES[name](spark, awkward_dir, str(tmp_path))
-    assert_matches_sql(result, STATEMENTS[name], awkward_dir)
+        def run_to_the_end() -> None:
+            assert_matches_sql(QUERIES[name](spark, data_dir, output), STATEMENTS[name], data_dir)
+
+        kills = (STREAMS | OTHER_JOBS)[name]
+        for nth in kills:
+            run_until_killed(name, data_dir, output, nth)
+        if not kills:
+            run_to_the_end()
+        if name in STREAMS:
+            deliver(data, half=1)
+        run_to_the_end()
+        run_to_the_end()
+
+    with checked_together(request, check) as checks:
+        yield checks
+
+
+@pytest.mark.parametrize("name", STREAMS | OTHER_JOBS)
+def test_job_resumes_and_a_further_run_changes_nothing(recoveries, name):
+    recoveries[name].result()
 
 
 def test_a_month_is_merged_without_the_earlier_ones_rows(spark, awkward_dir, tmp_path):
@@ -107,3 +114,20 @@ def test_overlapping_verdict_loads_count_each_row_once(spark, awkward_dir, tmp_p
         PartitionedTable(spark, f"{tmp_path}/unidentified", "load").read().select("seq"),
         fetch(awkward_dir, "SELECT seq FROM practice_submissions WHERE submission_id IS NULL"),
     )
+
+
+@pytest.mark.parametrize("name", ["rating_history", "athlete_rankings"])
+def test_slices_and_salts_survive_the_loss_of_shuffle_output(spark, small_dir, as_if_large, name):
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
+
+    def lose_output_now_and_then() -> None:
+        for losses in count(1):
+            if finished.wait(0.1 * losses):
+                return
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    Thread(target=lose_output_now_and_then).start()
+    try:
+        assert_matches_sql(QUERIES[name](spark, small_dir), STATEMENTS[name], small_dir)
+    finally:
+        finished.set()

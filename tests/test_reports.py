@@ -74,6 +74,13 @@ def test_a_backfill_writes_the_same_reports(spark, tables, tmp_path):
     assert_reports(tmp_path)
 
 
+def test_upvotes_beyond_64_bits_do_not_stop_a_report(spark, tables, tmp_path):
+    payload = json.dumps(["solution", "u", "p", "s", str(2**63 - 1)]).encode()
+    data_dir = tables(topic_messages=[{"topic": "users", "payload": payload}] * 4)
+    feeds.user_report_job(spark, data_dir, str(tmp_path / "users"))
+    assert_reports(tmp_path, {"users": [{"best_contributor": ["u"], "user_elo_rating": {}}]})
+
+
 def test_reports_on_nothing_keep_their_shape(spark, tmp_path):
     (tmp_path / "logs").mkdir()
     main(["reports", str(tmp_path / "logs"), str(tmp_path)])
@@ -106,8 +113,9 @@ def test_large_reports_are_cut_into_pages(spark, tmp_path):
         ([[1], [2, 3, 4], [5, 6]], None),
         ([[6, 4], [5, 2], [3], [1]], None),
         ([[1], [2, 3, 4, 5, 6]], "100 milliseconds"),
+        ([[3], [6], [5], [4], [1, 2]], "2 seconds"),
     ],
-    ids=["in order", "end marker overtaken", "continuous"],
+    ids=["in order", "end marker overtaken", "continuous", "continuous, end marker first"],
 )
 def test_only_messages_before_the_first_end_marker_count(spark, tmp_path, batches, interval):
     def message(seq: int) -> dict:

@@ -6,7 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 
 from podium.sources.scratch import materialize, shared_folder
-from podium.sources.stored import KeyedTable, PartitionedTable, StoredTable, sums
+from podium.sources.stored import (
+    DELETED,
+    KeyedTable,
+    PartitionedTable,
+    StoredTable,
+    read_output,
+    sums,
+)
 from tests.helpers import assert_same_rows, physical_plan
 
 
@@ -45,6 +52,22 @@ def test_each_load_counts_once_and_the_path_is_enough_to_read(spark, tmp_path, m
     assert_same_rows(StoredTable(spark, str(tmp_path)).read(), expected)
 
 
+def test_deleted_keys_are_hidden_at_once_and_dropped_by_the_next_rewrite(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"], {DELETED: f"max({DELETED})"}, max_deltas=1)
+    for load, (keys, deleted) in enumerate([(3, False), (1, True), (2, True)]):
+        table.upsert(str(load), spark.range(keys).selectExpr("id", f"{deleted} AS {DELETED}"))
+        assert_same_rows(read_output(spark, str(tmp_path)), [(key,) for key in range(load, 3)])
+    assert spark.read.parquet(f"{tmp_path}/*.full.2").count() == 1
+
+
+def test_every_kind_of_output_opens_by_its_path(spark, tmp_path):
+    StoredTable(spark, f"{tmp_path}/report", "json").replace(spark.range(1))
+    PartitionedTable(spark, f"{tmp_path}/divided", "year").replace(2012, spark.range(1))
+    spark.range(1).write.parquet(f"{tmp_path}/plain")
+    for name, row in {"report": ('{"id":0}',), "divided": (0, 2012), "plain": (0,)}.items():
+        assert_same_rows(read_output(spark, f"{tmp_path}/{name}"), [row])
+
+
 def test_without_history_only_a_runs_own_outdated_versions_go(spark, tmp_path):
     StoredTable(spark, str(tmp_path), keep_history=False).replace(spark.range(1), "earlier-run")
     table = StoredTable(spark, str(tmp_path), keep_history=False)
