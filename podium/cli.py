@@ -83,6 +83,7 @@ def _reports(spark: SparkSession, args: Namespace) -> None:
 
 def _show(spark: SparkSession, args: Namespace) -> None:
     """Print the first rows of a stored table or report."""
+    spark.conf.set("spark.sql.binaryOutputStyle", "UTF-8")
     read_output(spark, args.path).show(args.rows, truncate=False)
 
 

@@ -17,6 +17,7 @@ from podium.sources.scratch import materialize
 def solution_link_audit(practice: DataFrame, posts: DataFrame) -> DataFrame:
     """Each post with a `finding`: how far it agrees with the practice submission that it names."""
     link = ["submission_id", "user_id", "problem_id"]
+    practice = practice.select("seq", *link, "status")
     named = skew_join(practice, posts.select(link[0]).distinct(), link[:1], "left_semi")
     verdicts = materialize(named.groupBy(*link).agg(F.max(is_passed()).alias("passed")))
     flagged = flag_matches(posts, verdicts, known=link[:1], own=link[:2])

@@ -1,15 +1,13 @@
 """The coaching network: who trains with whom, and whom athletes move to."""
 
-from contextlib import ExitStack
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.games.data import Games
 from podium.operators.graphs import connected_components, pagerank
-from podium.operators.joins import RepeatedJoin, skew_join
+from podium.operators.joins import skew_join
 from podium.rules import YEARS_BETWEEN_GAMES
-from podium.sources.scratch import materialize, materialize_and_measure
+from podium.sources.scratch import materialize
 
 _TRANSITION = ["id", "year"]
 
@@ -44,7 +42,7 @@ def _transition_sides(coached: DataFrame) -> DataFrame:
     sides = materialize(
         coached.selectExpr(
             "id",
-            "coach_id AS node",
+            "'c' || coach_id AS node",
             f"stack(2, year, 1, 0, year - {YEARS_BETWEEN_GAMES}, 0, 1) AS (year, before, after)",
         )
         .groupBy(*_TRANSITION, "node")
@@ -68,15 +66,16 @@ def _direct_moves(sides: DataFrame) -> DataFrame:
     )
 
 
-def _pooled_inflow(leaving: RepeatedJoin, joining: RepeatedJoin, ranks: DataFrame) -> DataFrame:
-    """Pass rank through wide transitions without pairing their coaches up.
+def _pooled_moves(sides: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges and relays for wide transitions, whose coaches are not paired up.
 
     Every later coach gets the sum over all earlier ones, less their own part if they stayed.
     """
-    parts = leaving.join(ranks).withColumn("part", F.expr("rank * share"))
-    pools = parts.groupBy(*_TRANSITION).agg(F.sum("part").alias("inflow"))
-    own_parts = parts.where("after = 1").selectExpr("node", "-part AS inflow")
-    return joining.join(pools).select("node", "inflow").unionByName(own_parts)
+    sides = sides.withColumn("pool", F.expr("'t' || year || id"))
+    relays = sides.where("before = 1").selectExpr("node", "pool AS target", "share")
+    edges = sides.where("after = 1").selectExpr("pool AS node", "node AS target", "1D AS share")
+    own_parts = sides.where("before = 1 AND after = 1").selectExpr("node", "node", "-share")
+    return edges.union(own_parts), relays
 
 
 def coach_transfer_rank(
@@ -96,25 +95,12 @@ def coach_transfer_rank(
         )
     )
     shares = coaches.selectExpr("node", "coalesce(try_divide(1, moves_out), 0) AS share")
+    sides = materialize(skew_join(sides.where("n_before > 0 AND n_after > 0"), shares, ["node"]))
+
     is_wide = F.greatest("n_before", "n_after") > narrow_limit
-    sides, wide_rows = materialize_and_measure(
-        skew_join(sides.where("n_before > 0 AND n_after > 0"), shares, ["node"]),
-        F.count_if(is_wide),
+    pooled, relays = _pooled_moves(sides.where(is_wide))
+    edges = _direct_moves(sides.where(~is_wide)).unionByName(pooled)
+    nodes = coaches.selectExpr("node", "moves_out = 0 AS dead_end")
+    return coaches.join(pagerank(nodes, edges, relays, iterations, damping), "node").selectExpr(
+        "substring(node, 2) AS coach_id", "moves_in", "moves_out", "rank AS pull"
     )
-
-    with ExitStack() as stack:
-        edges = materialize(_direct_moves(sides.where(~is_wide)))
-        direct = stack.enter_context(RepeatedJoin(edges, ["node"]))
-        if wide_rows:
-            wide = sides.where(is_wide)
-            leaving = stack.enter_context(RepeatedJoin(wide.where("before = 1"), ["node"]))
-            joining = stack.enter_context(RepeatedJoin(wide.where("after = 1"), _TRANSITION))
-
-        def pass_on(ranks: DataFrame) -> DataFrame:
-            inflow = direct.join(ranks).selectExpr("target AS node", "rank * share AS inflow")
-            if wide_rows:
-                inflow = inflow.unionByName(_pooled_inflow(leaving, joining, ranks))
-            return inflow
-
-        ranks = pagerank(coaches.select("node"), pass_on, iterations, damping)
-    return coaches.join(ranks, "node").toDF("coach_id", "moves_in", "moves_out", "pull")

@@ -1,12 +1,10 @@
 """Connected components and PageRank as joins and aggregations over edge tables."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.operators.joins import skew_join
-from podium.sources.scratch import materialize, materialize_and_measure
+from podium.operators.joins import RepeatedJoin, skew_join
+from podium.sources.scratch import iterate, materialize, materialize_and_measure
 
 # A merged node keeps its low hash while the seed lasts, and so draws in its neighbours quickly.
 _STEPS_PER_SEED = 4
@@ -42,28 +40,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
         steps.append(materialize(_choose_labels(edges, seed=len(steps) // _STEPS_PER_SEED)))
         edges, remaining = materialize_and_measure(_contract(edges, steps[-1]), F.count("*"))
 
-    labels = steps.pop()
-    for earlier in reversed(steps):
-        labels = skew_join(earlier, labels.toDF("label", "final"), ["label"], "left")
-        labels = materialize(labels.selectExpr("node", "coalesce(final, label) AS label"))
-    return labels
+    def expand(labels: DataFrame) -> DataFrame:
+        relabelled = skew_join(steps.pop(), labels.toDF("label", "final"), ["label"], "left")
+        return relabelled.selectExpr("node", "coalesce(final, label) AS label")
+
+    last = steps.pop()
+    return iterate(last, expand, len(steps))
 
 
 def pagerank(
-    nodes: DataFrame, pass_on: Callable[[DataFrame], DataFrame], iterations: int, damping: float
+    nodes: DataFrame, edges: DataFrame, relays: DataFrame, iterations: int, damping: float
 ) -> DataFrame:
-    """The `rank` of each `node` after a fixed number of iterations from an even start.
+    """The `rank` of each `node`, a non-empty text, after some iterations from an even start.
 
-    `pass_on` maps a table of `node` and `rank` to rows of `node` and `inflow`. Whatever it does
-    not pass on, such as the rank of nodes without outgoing links, is shared among all nodes.
+    `edges` and `relays` have rows of `node`, `target` and the `share` of rank that is passed on.
+    The target of a relay row is no node: it collects rank and passes it on along its own edges in
+    the same iteration, which links many nodes to many others without an edge for each pair. Nodes
+    marked as a `dead_end` pass their rank to everyone.
     """
-    count = max(nodes.count(), 1)
-    nothing = nodes.select("node", F.lit(0.0).alias("inflow"))
-    ranks = nodes.select("node", F.lit(1 / count).alias("rank"))
-    inflow = F.sum("inflow")
-    for _ in range(iterations):
-        received = pass_on(ranks).unionByName(nothing).groupBy("node").agg(inflow.alias("inflow"))
-        received, passed_on = materialize_and_measure(received, inflow)
-        shared = (1 - damping * (passed_on or 0.0)) / count
-        ranks = received.select("node", (shared + damping * F.col("inflow")).alias("rank"))
-    return ranks
+    even_share = 1 / max(nodes.count(), 1)
+    # The relay with the empty name takes whatever is spread evenly.
+    to_everyone = F.when(F.col("dead_end"), 1.0).otherwise(1 - damping)
+    gathering = (
+        relays.select("node", "target", "share")
+        .union(nodes.select("node", F.lit(""), to_everyone))
+        .union(nodes.select("node", "node", F.lit(1.0)))
+    )
+    spreading = edges.select("node", "target", (damping * F.col("share")).alias("share")).union(
+        nodes.select(F.lit(""), "node", F.lit(even_share))
+    )
+    target, received = F.col("target").alias("node"), F.expr("sum(rank * share)").alias("rank")
+    with (
+        RepeatedJoin(materialize(gathering), ["node"]) as gather,
+        RepeatedJoin(materialize(spreading), ["node"]) as spread,
+    ):
+
+        def step(ranks: DataFrame) -> DataFrame:
+            for links in (gather, spread):
+                ranks = links.join(ranks).groupBy(target).agg(received)
+            return ranks
+
+        return iterate(nodes.select("node", F.lit(even_share).alias("rank")), step, iterations)

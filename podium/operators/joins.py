@@ -66,6 +66,7 @@ def skew_join(
 
     If a side is within the broadcast threshold, a plain join is safe. Otherwise one extra pass
     finds the hot keys; `like` may name cheaper rows with the same keys, or more, for that pass.
+    The salt is a hash of the whole row, so select the needed columns first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")

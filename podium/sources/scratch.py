@@ -3,7 +3,7 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -26,9 +26,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return f"{shared_folder(spark)}/podium/{purpose}-{uuid.uuid4().hex}"
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, for output that was given no place of its own."""
-    folder = f"{shared_folder(spark)}/podium/{purpose}-{uuid.uuid4().hex}"
+    folder = _unused_path(spark, purpose)
     _log.info("writing %s to %s", purpose, folder)
     return folder
 
@@ -37,7 +41,7 @@ def scratch_folder(spark: SparkSession) -> str:
     """An unused path in the shared folder whose contents last as long as the application."""
     owner = (spark.sparkContext.applicationId, shared_folder(spark))
     if owner not in _scratch_roots:
-        root = new_folder(spark, "scratch")
+        root = _unused_path(spark, "scratch")
         filesystem.make_folder(spark, root)
         filesystem.remove_on_exit(spark, root)
         _scratch_roots[owner] = root
@@ -60,3 +64,14 @@ def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"]
+
+
+def iterate(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, per_plan: int = 4
+) -> DataFrame:
+    """Apply a step, which must use its input only once, materializing after every few and last."""
+    for done in range(1, times + 1):
+        rows = step(rows)
+        if done % per_plan == 0 or done == times:
+            rows = materialize(rows)
+    return rows

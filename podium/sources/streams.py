@@ -101,7 +101,9 @@ def split_by_arrival(rows: DataFrame, loads: int) -> Iterator[DataFrame]:
 
 
 def replay_in_order(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> Replay:
-    """Lay rows out in a folder, once, so that a stream meets them in batches of rising `seq`."""
+    """Lay a table out in a folder, once, so that a stream meets it in batches of rising `seq`."""
+    largest_batch = default_files_per_batch(rows.sparkSession) * _LARGEST_PIECE
+    batches = max(batches, math.ceil(estimated_bytes(rows) / largest_batch))
     files_per_batch = _pieces_per_batch(rows, batches)
 
     def write(path: str) -> None:

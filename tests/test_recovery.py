@@ -131,3 +131,14 @@ def test_slices_and_salts_survive_the_loss_of_shuffle_output(spark, small_dir, a
         assert_matches_sql(QUERIES[name](spark, small_dir), STATEMENTS[name], small_dir)
     finally:
         finished.set()
+
+
+def test_state_defaults_apply_to_the_stream_and_not_to_the_session(spark, small_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    before = session.conf.getAll
+    QUERIES["stream_practice_stats"](session, small_dir, str(tmp_path))
+
+    assert session.conf.getAll == before
+    stores = {log.parent for log in tmp_path.glob("checkpoints/main/state/0/*/*.changelog")}
+    assert len(stores) == spark.sparkContext.defaultParallelism
