@@ -10,6 +10,7 @@ from podium.coding.data import Archive
 from podium.coding.merges import merge_monthly_ratings, upsert_verdicts
 from podium.plans import catalog, equivalent_sql
 from podium.sources.stored import PartitionedTable, StoredTable
+from podium.streaming import runner
 from tests import made_up
 from tests.helpers import assert_matches_sql, assert_same_rows, checked_together, fetch
 
@@ -87,8 +88,11 @@ def recoveries(request, spark, awkward_dir, tmp_path_factory, run_until_killed):
         run_to_the_end()
         run_to_the_end()
 
-    with checked_together(request, check) as checks:
-        yield checks
+    with pytest.MonkeyPatch.context() as patch:
+        # A few batches then also rewrite the live tables and remove their outdated versions.
+        patch.setattr(runner, "_BATCHES_BETWEEN_REWRITES", 1)
+        with checked_together(request, check) as checks:
+            yield checks
 
 
 @pytest.mark.parametrize("name", STREAMS | OTHER_JOBS)

@@ -66,6 +66,19 @@ def test_padded_country_or_other_sport_credits_nobody(spark, tables, country, co
     assert games.top_coaches_per_country(spark, data_dir).isEmpty()
 
 
+def test_each_spelling_of_a_coach_counts_an_athlete_of_two_sports_once(spark, tables):
+    careers = [(sport, "1", "Abe", 2012, "gold", 1) for sport in ("judo", "polo")]
+    spellings = [(None, "judo"), (None, "polo"), ("Kim", "polo")]
+    data_dir = tables(
+        **results(*careers, country="Quelle", coach_id="c"),
+        coaches=[{"id": "c", "name": name, "sport": sport} for name, sport in spellings],
+    )
+    assert_same_rows(
+        games.coach_rankings(spark, data_dir),
+        [("QUELLE", 1, "C", None, 40, 2, 0, 0, 1), ("QUELLE", 2, "C", "KIM", 20, 1, 0, 0, 1)],
+    )
+
+
 def test_countries_are_listed_in_the_order_given(spark, awkward_dir):
     listed = rankings.top_coaches_per_country(Games.load(spark, awkward_dir), ["usa", "China"], k=2)
     assert sorted(rows_of(listed.select("position", "country", "rank"))) == [
