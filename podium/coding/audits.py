@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from podium.coding.events import decode_messages
 from podium.functions import records
-from podium.functions.scoring import is_passed
+from podium.functions.scoring import is_passed, summed_upvotes
 from podium.functions.times import time_slot
 from podium.operators.joins import flag_matches, skew_join
 from podium.sources.brokers import TOPICS, Topics
@@ -108,13 +108,14 @@ def suspicious_accounts(
     ratio of a habit to its tolerance; an account is listed if that is above 1.
     """
     practice = submissions.where(F.col("kind") == records.PROBLEM)
+    if_unearned = F.expr("if(finding != 'ok', upvotes, 0)")
     upvotes = (
         solution_link_audit(practice, posts.where("user_id IS NOT NULL AND upvotes > 0"))
         .groupBy("user_id")
         .agg(
-            F.sum("upvotes").alias("upvotes"),
+            summed_upvotes().cast("double").alias("upvotes"),
             F.expr("count_if(finding != 'ok')").alias("unearned_posts"),
-            F.expr("sum(if(finding != 'ok', upvotes, 0))").alias("unearned_upvotes"),
+            summed_upvotes(if_unearned).cast("double").alias("unearned_upvotes"),
         )
     )
 

@@ -7,6 +7,7 @@ from podium.functions.scoring import contest_points, is_passed, speed_bonus, wei
 from podium.operators.joins import skew_join
 from podium.operators.nesting import concatenate
 from podium.operators.ranking import number_rows, rank_rows, top_k
+from podium.operators.slices import Descending
 from podium.rules import CONTEST_RULES, ContestRules
 from podium.sources.scratch import materialize
 from podium.sources.stored import StoredTable
@@ -81,7 +82,7 @@ def competition_standings(
     score = ["competition_id", "points"]
     downwards = Window.partitionBy("competition_id").orderBy(F.desc("points"))
     top_scores = (
-        top_k(totals.groupBy(*score).count(), ["competition_id"], [F.desc("points")], k)
+        top_k(totals.groupBy(*score).count(), ["competition_id"], [Descending("points")], k)
         .withColumn("rank", F.sum("count").over(downwards) - F.col("count") + 1)
         .withColumn("behind", F.max("points").over(downwards) - F.col("points"))
         .where(F.col("rank") <= k)

@@ -2,30 +2,42 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from podium.coding.ratings import user_ratings
 from podium.functions.scoring import difficulty_level, is_passed
 from podium.functions.times import week_start
 from podium.rules import RATING_RULES, RatingRules
-from podium.session import shuffle_tasks
+from podium.session import estimated_bytes, shuffle_tasks
 from podium.sources.stored import StoredTable
 
+_BYTES_PER_TASK = 2**30
+_TASKS_PER_MERGE = 256
+
 
 def _in_long_tasks(rows: DataFrame) -> DataFrame:
-    """Every task makes its own sketch of a group; this ties their number to the cluster's size."""
-    return rows.coalesce(shuffle_tasks(rows.sparkSession))
+    """Every task makes its own sketch of a group, so let each read as much as is cheap to redo."""
+    tasks = min(estimated_bytes(rows) // _BYTES_PER_TASK, 2**31 - 1)
+    return rows.coalesce(max(tasks, shuffle_tasks(rows.sparkSession)))
+
+
+def _in_two_levels(rows: DataFrame, *keys: Column | str) -> GroupedData:
+    """Groups that merge the sketches of a few hundred tasks each, to be merged again by the keys."""
+    batch = F.expr(f"spark_partition_id() div {_TASKS_PER_MERGE}")
+    return _in_long_tasks(rows).withColumn("_tasks", batch).groupBy(*keys, "_tasks")
 
 
 def weekly_user_sketches(submissions: DataFrame, log2_registers: int = 14) -> DataFrame:
     """A HyperLogLog sketch of the users of each category and week: 8 KB at most, 0.8% error."""
     # Hashing first lets the empty id count too, which the sketch would skip as text.
     sketch = F.hll_sketch_agg(F.xxhash64("user_id"), log2_registers)
+    known = submissions.where("user_id IS NOT NULL AND category IS NOT NULL")
     return (
-        _in_long_tasks(submissions.where("user_id IS NOT NULL AND category IS NOT NULL"))
-        .groupBy("category", week_start("sent_at").alias("week_start"))
+        _in_two_levels(known, "category", week_start("sent_at").alias("week_start"))
         .agg(F.count("*").alias("submissions"), sketch.alias("sketch"))
+        .groupBy("category", "week_start")
+        .agg(F.sum("submissions").alias("submissions"), F.hll_union_agg("sketch").alias("sketch"))
     )
 
 
@@ -66,13 +78,12 @@ def heavy_submitters(submissions: DataFrame, share: float = 0.002) -> DataFrame:
         "stack(3, 'user', user_id, 'problem', problem_id, 'competition', competition_id)"
         " AS (dimension, id)"
     )
+    heaviest = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})"
     return (
-        _in_long_tasks(ids.where("id IS NOT NULL"))
+        _in_two_levels(ids.where("id IS NOT NULL"), "dimension")
+        .agg(F.expr(f"approx_top_k_accumulate(id, {tracked}) AS sketch"), F.count("*").alias("n"))
         .groupBy("dimension")
-        .agg(
-            F.expr(f"approx_top_k(id, {listed}, {tracked})").alias("heaviest"),
-            F.count("*").alias("total_rows"),
-        )
+        .agg(F.expr(heaviest).alias("heaviest"), F.sum("n").alias("total_rows"))
         .selectExpr("dimension", "inline(heaviest) AS (item_id, submissions)", "total_rows")
         .where(F.col("submissions") >= 0.75 * share * F.col("total_rows"))
     )

@@ -1,49 +1,102 @@
-"""Stored tables that are kept current load by load. A load that is replayed changes nothing."""
+"""Stored tables that are kept current load by load.
 
-from datetime import date
+Each table knows exactly which rows it has merged. Loads may therefore be replayed, overlap or come
+in any order, and every row still counts once.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.coding.ratings import rated_submissions, rating_folds
+from podium.functions.records import PROBLEM
 from podium.functions.times import day_of
 from podium.rules import RATING_RULES, RatingRules
-from podium.sources.scratch import materialize
+from podium.sources.scratch import materialize, materialize_and_measure
 from podium.sources.stored import KeyedTable, PartitionedTable, last_by, sums
 
 _VERDICT = ("user_id", "problem_id", "status", "runtime")
+_WORD = ["kind", "word"]
+_BIT = "shiftleft(1L, int(seq & 63))"
+
+
+def _with_word(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("word", F.shiftright("seq", 6))
+
+
+def _bitmaps(rows: DataFrame, *by: str) -> DataFrame:
+    """Which rows these are, as one bit for each `seq` of each `kind`."""
+    return _with_word(rows).groupBy(*by, *_WORD).agg(F.expr(f"bit_or({_BIT})").alias("bits"))
+
+
+class _Ledger:
+    """The rows that a table has merged. A load's entry counts once the load itself is stored."""
+
+    def __init__(self, table: KeyedTable):
+        self._table = table
+        self._entries = PartitionedTable(table.spark, f"{table.path}/merged_rows", "load")
+
+    def unmerged(self, rows: DataFrame) -> DataFrame:
+        """The rows that no load has brought yet. They are picked out by bitmaps alone."""
+        if not (loads := self._table.loads()):
+            return rows
+        extent = F.struct(F.min("word").alias("first"), F.max("word").alias("last"))
+        offered, (first, last) = materialize_and_measure(_bitmaps(rows), extent)
+        merged = (
+            self._entries.read()
+            .where((F.col("load") < len(loads)) & F.col("word").between(F.lit(first), F.lit(last)))
+            .groupBy(*_WORD)
+            .agg(F.bit_or("bits").alias("merged"))
+        )
+        fresh = offered.join(merged, _WORD, "left")
+        fresh = fresh.selectExpr(*_WORD, "bits & ~coalesce(merged, 0) AS bits").where("bits != 0")
+        picked = _with_word(rows).join(materialize(fresh), _WORD).where(f"bits & {_BIT} != 0")
+        return picked.select(*rows.columns)
+
+    def merge(self, name: str, rows: DataFrame, bitmaps: DataFrame) -> None:
+        """Upsert a load; a name that has been used before gets a number added."""
+        loads = self._table.loads()
+        self._entries.replace(len(loads), bitmaps.select(*_WORD, "bits"))
+        self._table.upsert(f"{name}+{len(loads)}" if name in loads else name, rows)
 
 
 def merge_monthly_ratings(
     submissions: DataFrame, output: str, rules: RatingRules = RATING_RULES
 ) -> DataFrame:
-    """Merge each calendar month of these submissions that the stored ratings do not have yet.
+    """Merge the submissions that the stored ratings do not have yet, one calendar month at a time.
 
-    Earlier months' submissions are never needed. A month is merged once, so pass only whole ones.
+    Earlier submissions are never needed. A month may come in parts, and its late rows at any time.
     """
-    folds = {**rating_folds(rules), "months": "int(sum(months))", "last_month": "max(last_month)"}
+    months = "array_distinct(flatten(collect_list(active_months)))"
+    folds = {
+        **rating_folds(rules),
+        "active_months": months,
+        "months": f"size({months})",
+        "last_month": f"array_max({months})",
+    }
     table = KeyedTable(submissions.sparkSession, output, ["user_id"], folds)
-    month, merged = F.trunc(day_of("sent_at"), "month"), table.loads()
-    new = submissions.where(~month.isin([date.fromisoformat(f"{load}-01") for load in merged]))
-    # One pass sums all new months, each into its own folder, which is all that its load reads.
+    ledger = _Ledger(table)
+    month = F.trunc(day_of("sent_at"), "month").alias("month")
+    rated = rated_submissions(submissions, rules).select("kind", "seq", "user_id", "delta", month)
+    new = ledger.unmerged(rated)
+    # All new months are summed at once, each into its own folder, which is all that its load reads.
+    bitmaps = materialize(_bitmaps(new, "month"), partition_by=["month"])
     loads = materialize(
-        rated_submissions(new, rules)
-        .groupBy("user_id", month.alias("month"))
+        new.groupBy("user_id", "month")
         .agg(F.count("*").alias("submissions"), F.sum("delta").alias("delta"))
-        .selectExpr("*", "1 AS months", "left(string(month), 7) AS last_month"),
+        .selectExpr("*", "array(left(string(month), 7)) AS active_months"),
         partition_by=["month"],
     )
     for (start,) in sorted(loads.select("month").distinct().collect()):
-        table.upsert(start.isoformat()[:7], loads.where(F.col("month") == start))
-    return table.read_or_empty(loads).drop("delta")
+        own = F.col("month") == start
+        ledger.merge(start.isoformat()[:7], loads.where(own), bitmaps.where(own))
+    return table.read_or_empty(loads).drop("delta", "active_months")
 
 
 def upsert_verdicts(load: DataFrame, output: str) -> DataFrame:
-    """Upsert the next load of practice rows into one current row per submission.
+    """Upsert a load of practice rows into one current row per submission.
 
-    The row sent last wins, whenever it arrives. Loads come in `seq` order, and rows up to the
-    highest `seq` already merged are passed over, so loads may overlap. The table is
-    `<output>/verdicts`; rows without a submission id go to `<output>/unidentified`.
+    The row sent last wins, whenever it arrives. The table is `<output>/verdicts`; rows without a
+    submission id go to `<output>/unidentified`.
     """
     spark = load.sparkSession
     folds = {
@@ -55,8 +108,8 @@ def upsert_verdicts(load: DataFrame, output: str) -> DataFrame:
         "rejudged": "NOT min(lowest_status) <=> max(highest_status)",
     }
     table = KeyedTable(spark, f"{output}/verdicts", ["submission_id"], folds, max_deltas=8)
-    if merged := table.loads():
-        load = load.where(F.col("seq") > int(merged[-1]))
+    ledger = _Ledger(table)
+    load = ledger.unmerged(load.withColumn("kind", F.lit(PROBLEM)))
     deliveries = load.where("submission_id IS NOT NULL").selectExpr(
         "*", "1 AS deliveries", "status AS lowest_status", "status AS highest_status"
     )
@@ -64,7 +117,7 @@ def upsert_verdicts(load: DataFrame, output: str) -> DataFrame:
     last_seq = load.agg(F.max("seq")).first()[0]
     if last_seq is not None:
         unidentified = PartitionedTable(spark, f"{output}/unidentified", "load")
-        unidentified.replace(len(merged), load.where("submission_id IS NULL"))
-        table.upsert(str(last_seq), deliveries)
+        unidentified.replace(len(table.loads()), load.where("submission_id IS NULL").drop("kind"))
+        ledger.merge(str(last_seq), deliveries, _bitmaps(load))
     current = table.read_or_empty(deliveries)
     return current.select("submission_id", "seq", "sent_at", *_VERDICT, "deliveries", "rejudged")

@@ -12,10 +12,13 @@ from podium.functions.scoring import is_passed, rating_delta
 from podium.functions.times import week_start
 from podium.operators.joins import skew_join
 from podium.operators.ranking import top_k
+from podium.operators.slices import Descending
 from podium.operators.windows import running, running_balance, sliced_window, whole
 from podium.rules import RATING_RULES, RatingRules
-from podium.sources.scratch import materialize
-from podium.sources.stored import sums
+from podium.sources.scratch import materialize, release, scratch_folder
+from podium.sources.stored import KeyedTable, last_by, sums
+
+_WEEKS_BETWEEN_REWRITES = 16
 
 
 def rated_submissions(submissions: DataFrame, rules: RatingRules = RATING_RULES) -> DataFrame:
@@ -58,7 +61,7 @@ def global_rating_ranks(submissions: DataFrame, rules: RatingRules = RATING_RULE
     one = F.lit(1)
     counted = sliced_window(
         user_ratings(submissions, rules).select("user_id", "rating"),
-        [F.desc("rating"), "user_id"],
+        [Descending("rating"), "user_id"],
         position=running(F.sum, one),
         users=whole(F.sum, one),
         in_tie=running(F.sum, one, ["rating"]),
@@ -108,7 +111,7 @@ def category_experts(
 ) -> DataFrame:
     """The k highest-rated users of each category, rating every category on its own."""
     ratings = _ratings(submissions.where("category IS NOT NULL"), ["category", "user_id"], rules)
-    experts = top_k(ratings, ["category"], [F.desc("rating"), "user_id"], k)
+    experts = top_k(ratings, ["category"], [Descending("rating"), "user_id"], k)
     return experts.select("category", "rank", "user_id", "submissions", "rating")
 
 
@@ -143,26 +146,38 @@ def head_to_head_elo(contests: DataFrame, rules: RatingRules = RATING_RULES) ->
     """Weekly Elo updates from how each participant did against the field of each competition.
 
     Weeks depend on each other and run in turn; all competitions of one week are rated together.
+    A week shuffles and writes only the ratings of those who played in it.
     """
     outcomes = materialize(_contest_outcomes(contests), partition_by=["week"])
     weeks = sorted(row.week for row in outcomes.select("week").distinct().collect())
     expected = "1 / (1 + pow(10, ((field_total - elo) / others - elo) / 400))"
-    updated = [
-        F.expr("coalesce(max(competitions), 0) + count(surprise)").alias("competitions"),
-        F.expr("coalesce(max(weeks), 0) + int(count(surprise) > 0)").alias("weeks"),
-        (F.max("elo") + rules.k * F.expr("coalesce(avg(surprise), 0)")).alias("elo"),
-    ]
-
-    ratings = outcomes.selectExpr("user_id", "0L AS competitions", "0 AS weeks", "0D AS elo")
-    ratings = ratings.limit(0)
-    for week in weeks:
-        played = outcomes.where(F.col("week") == week)
-        field = skew_join(played, ratings.select("user_id", "elo"), ["user_id"], "left")
+    folds = {**sums("competitions"), "weeks": "int(sum(weeks))", **last_by(["week"], "elo")}
+    spark = contests.sparkSession
+    ratings = KeyedTable(
+        spark, scratch_folder(spark), ["user_id"], folds, (), _WEEKS_BETWEEN_REWRITES, False
+    )
+    nobody = outcomes.selectExpr("user_id", "week", "0L AS competitions", "0 AS weeks", "0D AS elo")
+    ratings.upsert("start", nobody.limit(0))
+
+    def play(played: DataFrame, load: str) -> None:
+        players = played.select("user_id").distinct()
+        before = ratings.read(lambda stored: stored.join(players, "user_id", "left_semi"))
+        field = skew_join(played, before.select("user_id", "elo"), ["user_id"], "left")
         field = materialize(field.fillna({"elo": rules.initial}))
         strength = field.groupBy("competition_id").agg(F.sum("elo").alias("field_total"))
-        surprises = skew_join(field, strength, ["competition_id"]).selectExpr(
-            "user_id", "elo", f"actual - {expected} AS surprise"
+        updates = (
+            skew_join(field, strength, ["competition_id"])
+            .groupBy("user_id", "week")
+            .agg(
+                F.count("*").alias("competitions"),
+                F.lit(1).alias("weeks"),
+                (F.max("elo") + rules.k * F.expr(f"avg(actual - {expected})")).alias("elo"),
+            )
         )
-        combined = ratings.unionByName(surprises, allowMissingColumns=True)
-        ratings = materialize(combined.groupBy("user_id").agg(*updated))
-    return ratings
+        ratings.upsert(load, updates)
+        release(field)
+
+    for week in weeks:
+        play(outcomes.where(F.col("week") == week), str(week))
+    release(outcomes)
+    return ratings.read().drop("week")

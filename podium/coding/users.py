@@ -1,10 +1,11 @@
 """Users as a community: who contributes, what each one has done, and who looks like whom."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from podium.functions.records import COMPETITION, PROBLEM, SOLUTION
-from podium.functions.scoring import is_passed, rating_delta
+from podium.functions.scoring import is_passed, rating_delta, reported, summed_upvotes
+from podium.functions.times import week_start
 from podium.operators.ranking import most_frequent, number_rows, rank_rows, tied_at
 from podium.operators.set_similarity import similar_sets
 from podium.rules import RATING_RULES, RatingRules
@@ -16,15 +17,23 @@ def counted_posts(posts: DataFrame) -> DataFrame:
     return posts.where("user_id IS NOT NULL AND upvotes IS NOT NULL")
 
 
+def _exact_totals(posts: DataFrame) -> DataFrame:
+    return counted_posts(posts).groupBy("user_id").agg(summed_upvotes().alias("upvotes"))
+
+
+def _as_reported(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("upvotes", reported(F.col("upvotes")))
+
+
 def upvote_totals(posts: DataFrame) -> DataFrame:
-    """Each contributor's summed `upvotes`."""
-    return counted_posts(posts).groupBy("user_id").agg(F.sum("upvotes").alias("upvotes"))
+    """Each contributor's summed `upvotes`; null, here and below, if a sum is beyond 64 bits."""
+    return _as_reported(_exact_totals(posts))
 
 
 def best_contributor(posts: DataFrame) -> DataFrame:
     """Every user tied for the most upvotes, numbered by user id."""
-    best = number_rows(tied_at(upvote_totals(posts), F.max, "upvotes"), [], ["user_id"])
-    return best.withColumn("position", F.col("position").cast("int"))
+    best = number_rows(tied_at(_exact_totals(posts), F.max, "upvotes"), [], ["user_id"])
+    return _as_reported(best).withColumn("position", F.col("position").cast("int"))
 
 
 def contributor_rankings(posts: DataFrame) -> DataFrame:
@@ -34,12 +43,12 @@ def contributor_rankings(posts: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(
             F.count("*").alias("posts"),
-            F.sum("upvotes").alias("upvotes"),
+            summed_upvotes().alias("upvotes"),
             F.max("upvotes").alias("best_upvotes"),
             F.expr("max_by(problem_id, struct(upvotes, ~seq))").alias("best_problem_id"),
         )
     )
-    ranked = rank_rows(contributors, [], "upvotes", ["user_id"])
+    ranked = _as_reported(rank_rows(contributors, [], "upvotes", ["user_id"]))
     return ranked.select("user_id", "posts", "upvotes", "rank", "best_upvotes", "best_problem_id")
 
 
@@ -59,7 +68,7 @@ def user_profiles(
             "user_id", "kind", F.coalesce(solved, "competition_id").alias("subject"), "language"
         ).agg(
             F.count("*").alias("n"),
-            F.sum("upvotes").alias("upvotes"),
+            summed_upvotes().alias("upvotes"),
             F.sum(rating_delta(rules)).alias("delta"),
         )
     )
@@ -80,7 +89,7 @@ def user_profiles(
             rows_of(SOLUTION).alias("post_count"),
             subjects_of(PROBLEM).alias("solved"),
             subjects_of(COMPETITION).alias("competitions"),
-            F.sum("upvotes").alias("upvotes"),
+            reported(summed_upvotes()).alias("upvotes"),
             F.floor(rules.initial + F.sum("delta")).alias("rating"),
         )
     )
@@ -90,6 +99,24 @@ def user_profiles(
     )
 
 
+def retention_cohorts(submissions: DataFrame, posts: DataFrame) -> DataFrame:
+    """For the users who were first active in each week, how many were active in each later one.
+
+    A user's set of weeks is bounded by the calendar, so even the busiest merges before the shuffle.
+    """
+    activity = submissions.select("user_id", "sent_at").union(posts.select("user_id", "sent_at"))
+    return (
+        activity.where("user_id IS NOT NULL")
+        .groupBy("user_id")
+        .agg(F.collect_set(week_start("sent_at")).alias("weeks"))
+        .selectExpr("array_min(weeks) AS cohort_week", "explode(weeks) AS week")
+        .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) div 7) AS weeks_since"))
+        .count()
+        .withColumn("cohort_users", F.max("count").over(Window.partitionBy("cohort_week")))
+        .selectExpr("* EXCEPT (count)", "count AS active_users", "count / cohort_users AS retention")
+    )
+
+
 def similar_solvers(practice: DataFrame, threshold: float = 0.6, min_solved: int = 10) -> DataFrame:
     """All pairs of users whose sets of solved problems have at least this Jaccard similarity."""
     solved = practice.where(is_passed())

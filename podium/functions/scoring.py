@@ -80,3 +80,13 @@ def rating_delta(rules: RatingRules = RATING_RULES) -> Column:
     """The change that one submission makes to its user's rating; null without a usable runtime."""
     weight = weight_of("status", rules.status) * weight_of("difficulty", rules.difficulty)
     return rules.k * weight + F.try_divide(F.lit(rules.runtime_reward), F.col("runtime"))
+
+
+def summed_upvotes(upvotes: Column | str = "upvotes") -> Column:
+    """Aggregate to the exact sum, as a decimal. In 64 bits, one absurd value could overflow."""
+    return F.sum((F.col(upvotes) if isinstance(upvotes, str) else upvotes).cast("decimal(38, 0)"))
+
+
+def reported(upvotes: Column) -> Column:
+    """A sum of upvotes as a bigint; null if it does not fit."""
+    return upvotes.try_cast("bigint")

@@ -1,5 +1,7 @@
 """Text clean-up and strict number parsing."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -14,10 +16,19 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def _each_string(table: DataFrame, change: Callable[[str], Column]) -> DataFrame:
+    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
+    return table.withColumns({name: change(quoted(name)) for name in texts})
+
+
 def upper_strings(table: DataFrame) -> DataFrame:
     """Upper-case every text column, ids included. Outer spaces stay."""
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    return table.withColumns({name: F.upper(quoted(name)) for name in texts})
+    return _each_string(table, F.upper)
+
+
+def trim_strings(table: DataFrame) -> DataFrame:
+    """Remove the outer spaces of every text column."""
+    return _each_string(table, F.trim)
 
 
 def strip(text: Column | str) -> Column:

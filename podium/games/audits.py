@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from podium.games.awards import COACH_KEY, RESULT_KEY, medal_tallies
 from podium.games.data import Games
 from podium.operators.edit_distance import close_texts
-from podium.operators.joins import flag_matches, skew_join
+from podium.operators.joins import flag_matches, pair_join, skew_join
 from podium.sources.scratch import materialize
 
 
@@ -94,11 +94,11 @@ def athlete_duplicate_candidates(games: Games) -> DataFrame:
     people = materialize(
         games.entries.select(*block, F.trim("name").alias("name"), "id").dropna().distinct()
     )
+    pairs = close_texts(people, block, "name")
+    for text, athlete in (("text_a", "first"), ("text_b", "second")):
+        pairs = pair_join(materialize(pairs), people.toDF(*block, text, athlete), [*block, text])
     return (
-        close_texts(people, block, "name")
-        .join(people.toDF(*block, "text_a", "first"), [*block, "text_a"])
-        .join(people.toDF(*block, "text_b", "second"), [*block, "text_b"])
-        .where("first != second")
+        pairs.where("first < second OR (first > second AND distance > 0)")
         .groupBy(
             F.least("first", "second").alias("id_a"), F.greatest("first", "second").alias("id_b")
         )

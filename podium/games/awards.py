@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from podium.functions.scoring import medal_flags, medal_score
 from podium.games.data import Games
-from podium.operators.joins import skew_join
+from podium.operators.joins import ORIGIN, PairJoin, skew_join
+from podium.operators.slices import Descending, Order
 from podium.rules import MEDALS
 
 RESULT_KEY = ("id", "sport", "event", "year")
@@ -27,9 +28,9 @@ def summed(columns: Sequence[str] = TOTALS) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 
-def medal_order(*tie_breaks: str) -> list[Column | str]:
+def medal_order(*tie_breaks: str) -> Order:
     """Best first: by score, then golds, silvers and bronzes, then these columns, nulls first."""
-    return [*map(F.desc, TOTALS), *tie_breaks]
+    return [*map(Descending, TOTALS), *tie_breaks]
 
 
 def counted_medals(games: Games) -> DataFrame:
@@ -65,15 +66,24 @@ def entries_of(games: Games, countries: Sequence[str] | None = None) -> DataFram
     return entries if countries is None else entries.where(F.col("country").isin(*countries))
 
 
+def _entrants(games: Games, countries: Sequence[str] | None = None) -> DataFrame:
+    entries = entries_of(games.traced, countries)
+    return entries.select(*RESULT_KEY, "name", "country", "coach_id", ORIGIN)
+
+
 def awarded_entries(games: Games, countries: Sequence[str] | None = None) -> DataFrame:
     """Each entry that has awards, once, with their number and totals."""
-    entries = entries_of(games, countries).select(*RESULT_KEY, "name", "country", "coach_id")
-    return skew_join(entries, medal_tallies(games), RESULT_KEY)
+    return skew_join(_entrants(games, countries), medal_tallies(games), RESULT_KEY).drop(ORIGIN)
+
+
+def competitor_totals(awarded: DataFrame) -> DataFrame:
+    """Awarded entries summed per competitor. Two spellings of a name are two competitors."""
+    return awarded.groupBy(*COMPETITOR).agg(*summed())
 
 
 def athlete_totals(games: Games) -> DataFrame:
-    """The totals of each competitor. Two spellings of one athlete's name are two competitors."""
-    return awarded_entries(games).groupBy(*COMPETITOR).agg(*summed())
+    """The totals of each competitor."""
+    return competitor_totals(awarded_entries(games))
 
 
 def credit_coaches(awarded: DataFrame, coaches: DataFrame) -> DataFrame:
@@ -114,14 +124,20 @@ def coached_athletes(awarded: DataFrame, coaches: DataFrame) -> DataFrame:
     )
 
 
-def awards(games: Games) -> DataFrame:
-    """One row per award, with the entry's name, country and coach and the medal's score."""
-    entries = games.entries.select(*RESULT_KEY, "name", "country", "coach_id")
-    # The medals come straight from a shuffle, so adaptive execution splits a hot key among them.
-    paired = skew_join(entries, scored_medals(games), RESULT_KEY)
-    return paired.select(
+def award_tables(games: Games) -> dict[str, DataFrame]:
+    """The `awards` and the `awarded_entries`, at the price of one search for hot results."""
+    entries, medals = _entrants(games), scored_medals(games.traced)
+    pairing = PairJoin(entries, medals, RESULT_KEY)
+    paired = pairing.join(entries, medals).select(
         *COMPETITOR, "event", "year", "country", "host", "medal", "score", *TOTALS[1:], "coach_id"
     )
+    tallies = medal_tallies(games).withColumn(ORIGIN, F.lit(0))
+    return {"awards": paired, "awarded_entries": pairing.join(entries, tallies)}
+
+
+def awards(games: Games) -> DataFrame:
+    """One row per award, with the entry's name, country and coach and the medal's score."""
+    return award_tables(games)["awards"]
 
 
 def awards_with_coach(games: Games) -> DataFrame:

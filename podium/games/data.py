@@ -9,7 +9,8 @@ from functools import cached_property, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from podium.functions.text import upper_strings
+from podium.functions.text import trim_strings, upper_strings
+from podium.operators.joins import with_origin
 from podium.rules import MEDAL_POINTS, MedalPoints
 from podium.sources.tables import read_table
 
@@ -22,7 +23,7 @@ def tag_edition(athletes: DataFrame, year: int) -> DataFrame:
 def union_editions(editions: Mapping[int, DataFrame]) -> DataFrame:
     """The athlete tables of several years as one, matched by column name. Repeats stay."""
     tagged = (tag_edition(athletes, year) for year, athletes in editions.items())
-    return reduce(DataFrame.unionByName, tagged)
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), tagged)
 
 
 class Games:
@@ -52,6 +53,15 @@ class Games:
         others = self.open_table
         return Games(lambda name: medals if name == "medals" else others(name), self.points)
 
+    def trimmed(self) -> "Games":
+        """The same data without outer spaces in any text."""
+        return Games(lambda name: trim_strings(self.open_table(name)), self.points)
+
+    @cached_property
+    def traced(self) -> "Games":
+        """The same data with each row's origin, for joins that may have to spread a hot key."""
+        return Games(lambda name: with_origin(self.open_table(name)), self.points)
+
     @property
     def years(self) -> list[int]:
         return sorted(self.points)

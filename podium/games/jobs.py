@@ -8,12 +8,28 @@ from pyspark.sql import functions as F
 from podium.concurrency import side_by_side
 from podium.functions.text import upper_strings
 from podium.games import rankings
-from podium.games.awards import COMPETITOR, TOTALS, athlete_totals, awards_with_coach, summed
-from podium.games.data import Games
+from podium.games.awards import (
+    COMPETITOR,
+    TOTALS,
+    athlete_totals,
+    awarded_entries,
+    awards_with_coach,
+    summed,
+)
+from podium.games.data import Games, union_editions
 from podium.operators.nesting import ordered_list
+from podium.operators.profiling import profile
 from podium.rules import MEDAL_POINTS, MedalPoints
 from podium.sources import schemas
-from podium.sources.csv_files import HEADER_SPELLINGS, UNREADABLE, read_csv, write_csv
+from podium.sources.csv_files import (
+    HEADER_SPELLINGS,
+    UNREADABLE,
+    apply_types,
+    column_types,
+    read_csv,
+    read_csv_text,
+    write_csv,
+)
 from podium.sources.scratch import materialize
 from podium.sources.stored import PartitionedTable, StoredTable
 from podium.sources.tables import read_table
@@ -56,10 +72,12 @@ def games_from_csv(
 
 def ranking_lists(games: Games) -> DataFrame:
     """The best athletes and the top coaches as two numbered lists in one table."""
-    athletes = rankings.best_athlete_per_sport(games).selectExpr(
+    shared = awarded_entries(games).select(*COMPETITOR, "country", "coach_id", *TOTALS)
+    awarded = materialize(shared)
+    athletes = rankings.best_athletes(awarded).selectExpr(
         "'athletes' AS list_name", "position", "sport AS scope", "name", "total_score"
     )
-    coaches = rankings.top_coaches_per_country(games).selectExpr(
+    coaches = rankings.top_coaches(awarded, games.coaches).selectExpr(
         "'coaches' AS list_name", "position", "country", "coach_name", "total_score"
     )
     return athletes.union(coaches)
@@ -114,6 +132,36 @@ def load_editions(
     return athletes.read()
 
 
+def load_inferred(
+    spark: SparkSession,
+    athletes_2012: str,
+    athletes_2016: str,
+    athletes_2020: str,
+    coaches: str,
+    medals: str,
+    output: str,
+    multiline: bool = False,
+) -> DataFrame:
+    """Load five CSV files without schemas into `<output>/athletes`, `coaches` and `medals`.
+
+    A column gets the narrowest type that fits it in all its files, and text is upper-cased. A
+    column that some yearly file lacks is null for that year. Returns the stored tables' profile.
+    """
+    files = (athletes_2012, athletes_2016, athletes_2020, coaches, medals)
+    *editions, staff, prizes = side_by_side(
+        spark, lambda path: read_csv_text(spark, path, multiline), files
+    )
+    athletes = union_editions(dict(zip(schemas.ATHLETE_TABLES, editions)))
+    texts = {"athletes": athletes, "coaches": staff, "medals": prizes}
+    types = column_types({**texts, "athletes": athletes.drop("year")})
+
+    def store(name: str) -> DataFrame:
+        typed = upper_strings(apply_types(texts[name], types[name]))
+        return StoredTable(spark, f"{output}/{name}").replace(typed)
+
+    return profile(dict(zip(texts, side_by_side(spark, store, texts))))
+
+
 def store_awards(games: Games, output: str) -> DataFrame:
     """Replace the fact table of awards, divided by year, and return it."""
     facts = awards_with_coach(games)

@@ -15,12 +15,14 @@ from podium.games.awards import (
     awarded_entries,
     coach_totals,
     coached_athletes,
+    competitor_totals,
     credit_coaches,
     medal_order,
     summed,
 )
 from podium.games.data import Games
 from podium.operators.ranking import number_rows, top_k
+from podium.operators.slices import sort_keys
 from podium.rules import REPORTED_COUNTRIES, MedalPoints
 from podium.sources.scratch import materialize
 
@@ -39,22 +41,38 @@ def leading_coaches(totals: DataFrame, k: int) -> DataFrame:
     return leaders.select("country", "rank", "coach_id", "coach_name", *TOTALS)
 
 
-def best_athlete_per_sport(games: Games) -> DataFrame:
-    """The most successful competitor of each sport; `position` numbers the sports."""
-    winners = leading_athletes(athlete_totals(games), 1)
+def best_athletes(awarded: DataFrame) -> DataFrame:
+    """Each sport's most successful competitor by some awarded entries, numbered as `position`."""
+    winners = leading_athletes(competitor_totals(awarded), 1)
     position = F.row_number().over(Window.orderBy("sport"))
     return winners.select("sport", position.alias("position"), "id", "name", *TOTALS)
 
 
+def best_athlete_per_sport(games: Games) -> DataFrame:
+    """The most successful competitor of each sport; `position` numbers the sports."""
+    return best_athletes(awarded_entries(games))
+
+
+def top_coaches(
+    awarded: DataFrame,
+    coaches: DataFrame,
+    countries: Sequence[str] = REPORTED_COUNTRIES,
+    k: int = 5,
+) -> DataFrame:
+    """Each upper-cased country's k best coaches by some awarded entries, numbered as `position`."""
+    totals = coach_totals(awarded.where(F.col("country").isin(*countries)), coaches)
+    listing = Window.orderBy(F.array_position(F.lit(list(countries)), F.col("country")), "rank")
+    position = F.row_number().over(listing).alias("position")
+    leaders = leading_coaches(totals, k)
+    return leaders.select("country", "rank", position, "coach_id", "coach_name", *TOTALS)
+
+
 def top_coaches_per_country(
     games: Games, countries: Sequence[str] = REPORTED_COUNTRIES, k: int = 5
 ) -> DataFrame:
     """The k best coaches of each country's athletes; `position` runs on from list to list."""
     countries = [country.upper() for country in countries]
-    leaders = leading_coaches(coach_totals(awarded_entries(games, countries), games.coaches), k)
-    listing = Window.orderBy(F.array_position(F.lit(countries), F.col("country")), "rank")
-    position = F.row_number().over(listing).alias("position")
-    return leaders.select("country", "rank", position, "coach_id", "coach_name", *TOTALS)
+    return top_coaches(awarded_entries(games, countries), games.coaches, countries, k)
 
 
 def rank_within_sport(totals: DataFrame) -> DataFrame:
@@ -90,12 +108,13 @@ def coach_rankings(games: Games) -> DataFrame:
 def country_medal_table(games: Games) -> DataFrame:
     """The medal table of each Games by the athletes' countries; full ties share a rank."""
     medallist = F.expr("CASE WHEN gold + silver + bronze > 0 THEN id END")
+    best_first = Window.partitionBy("year").orderBy(*sort_keys(medal_order()))
     return (
         awarded_entries(games)
         .dropna(subset=["country"])
         .groupBy("year", "country")
         .agg(*summed(), F.count_distinct(medallist).alias("medallists"))
-        .withColumn("rank", F.rank().over(Window.partitionBy("year").orderBy(*medal_order())))
+        .withColumn("rank", F.rank().over(best_first))
     )
 
 

@@ -8,8 +8,8 @@ from podium.games.awards import (
     COACH_KEY,
     RESULT_KEY,
     TOTALS,
+    award_tables,
     awarded_entries,
-    awards,
     counted_medals,
     medal_tallies,
     podium_results,
@@ -56,8 +56,7 @@ def register_views(games: Games) -> None:
         "athletes": games.entries,
         "coaches": games.coaches.withColumnsRenamed({"coach_id": "id", "coach_name": "name"}),
         "medals": games.medals.withColumnRenamed("host", "country"),
-        "awards": awards(games),
-        "awarded_entries": awarded_entries(games),
+        **award_tables(games),
     }
     for name, table in views.items():
         table.createOrReplaceTempView(name)

@@ -29,14 +29,14 @@ MEDAL_MODEL = Predictor(
 )
 
 
-def _examples(games: Games) -> DataFrame:
+def _examples(games: Games, absurd_from: float) -> DataFrame:
     """One row per start, described against the other starters of its event."""
-    event = ["sport", "event", "year"]
+    event, best = ["sport", "event", "year"], F.col("personal_best")
     starts = materialize(
         games.entries.dropna(subset=list(RESULT_KEY))
         .groupBy(*RESULT_KEY)
         .agg(
-            F.expr("max(if(abs(personal_best) < 1e9, personal_best, NULL))").alias("best"),
+            F.max(F.when(F.abs(best) < absurd_from, best)).alias("best"),
             F.max("num_followers").alias("followers"),
             F.max("num_articles").alias("articles"),
             F.min("coach_id").alias("coach_id"),
@@ -53,9 +53,12 @@ def _examples(games: Games) -> DataFrame:
     return described.selectExpr(*RESULT_KEY, "coach_id", "coalesce(won, 0) AS won", *features)
 
 
-def predict_medal(games: Games, output: str) -> DataFrame:
-    """Learn from the earlier Games and give each start of the latest one a `probability`."""
-    examples = _examples(games)
+def predict_medal(games: Games, output: str, absurd_from: float = 1e9) -> DataFrame:
+    """Learn from the earlier Games and give each start of the latest one a `probability`.
+
+    A personal best whose magnitude reaches `absurd_from` is taken for missing.
+    """
+    examples = _examples(games, absurd_from)
     is_past = F.col("year") < games.years[-1]
     MEDAL_MODEL.train(examples.where(is_past), ["id", "year"], output)
 

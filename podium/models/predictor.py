@@ -26,7 +26,6 @@ FOLDS = 5
 
 _SHRINKAGE = 5
 _HASHED_LABELS = 1024
-_LARGEST_NUMBER = 1e12
 _SMALLEST_PROBABILITY = 1e-6
 
 
@@ -35,8 +34,9 @@ class Predictor:
     """What to learn, and from which columns.
 
     `effects` names the key columns of each effect. `numbers` are used as they are, with 0 for
-    missing and absurd values. `labels` are text columns with few values. A `binary` target is 0 or
-    1, and its prediction is a probability.
+    missing values and for those whose magnitude reaches `absurd_from`, which would swamp the fit.
+    `labels` are text columns with few values. A `binary` target is 0 or 1, and its prediction is a
+    probability.
     """
 
     target: str
@@ -44,6 +44,7 @@ class Predictor:
     effects: Mapping[str, Sequence[str]]
     numbers: Sequence[str] = ()
     labels: Sequence[str] = ()
+    absurd_from: float = 1e12
 
     def train(self, rows: DataFrame, fold_by: Sequence[str], output: str) -> None:
         """Train a model and make it the current one in the output folder.
@@ -112,7 +113,7 @@ class Predictor:
     def _cleaned(self, rows: DataFrame) -> DataFrame:
         return rows.withColumns(
             {
-                name: F.expr(f"if(abs({name}) < {_LARGEST_NUMBER}D, double({name}), 0)")
+                name: F.when(F.abs(name) < self.absurd_from, F.col(name)).otherwise(0.0)
                 for name in (*self.effects, *self.numbers)
             }
         )

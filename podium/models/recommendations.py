@@ -14,6 +14,7 @@ from podium.functions.times import instant
 from podium.models.evaluation import HOLD_OUT_FROM, report_metrics
 from podium.operators.joins import skew_join
 from podium.operators.ranking import most_frequent, top_k
+from podium.operators.slices import Descending
 from podium.operators.windows import running, sliced_window, whole
 from podium.sources.scratch import materialize, materialize_and_measure
 from podium.sources.stored import StoredTable
@@ -37,7 +38,7 @@ def _shelves(past: DataFrame, tried: DataFrame) -> DataFrame:
     )
     return sliced_window(
         problems,
-        ["shelf", F.desc("users"), "problem_id"],
+        ["shelf", Descending("users"), "problem_id"],
         place=running(F.sum, F.lit(1), ["shelf"]),
         demand=whole(F.sum, F.col("users"), ["shelf"]),
     )
@@ -81,7 +82,7 @@ def recommend_problems(
     candidates = materialize(_candidates(tried, shelves, k, smoothing / max(all_demand, 1)))
 
     def best_by(column: str) -> DataFrame:
-        return top_k(candidates, ["user_id"], [F.desc(column), "problem_id"], k)
+        return top_k(candidates, ["user_id"], [Descending(column), "problem_id"], k)
 
     table = StoredTable(practice.sparkSession, f"{output}/recommendations")
     ranked = best_by("score").select("user_id", "rank", "problem_id", "score")

@@ -11,6 +11,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from podium.operators.joins import PairJoin, skew_join
+from podium.sources.scratch import materialize
+
 MAX_EDITS = 2
 
 
@@ -62,17 +65,20 @@ def close_texts(rows: DataFrame, block: Sequence[str], text: str, segments: int
     alignments = list(_alignments(segments))
     unedited = [alignment for alignment in alignments if alignment[2:] == (0, 0)]
     originals = _signatures(hashed, segments, unedited).toDF("original", "signature")
-    candidates = (
-        _signatures(hashed, segments, alignments)
+    edited = _signatures(hashed, segments, alignments)
+    candidates = materialize(
+        PairJoin(edited, originals, ["signature"])
         # Spark's size estimate overlooks how many signatures a text has and might broadcast them.
-        .join(originals.hint("merge"), "signature")
+        .join(edited, originals.hint("merge"))
         .where("key != original")
         .selectExpr("least(key, original) AS key_a", "greatest(key, original) AS key_b")
         .distinct()
     )
+    with_first = skew_join(candidates, keyed.toDF(*block, "text_a", "key_a"), ["key_a"])
+    second = keyed.selectExpr(f"struct({', '.join(block)}) AS block", "text AS text_b", "key key_b")
     pairs = (
-        candidates.join(keyed.toDF(*block, "text_a", "key_a"), "key_a")
-        .join(keyed.toDF(*block, "text_b", "key_b"), [*block, "key_b"])
+        skew_join(with_first, second, ["key_b"], like=candidates)
+        .where(F.struct(*block) == F.col("block"))
         .select(*block, "text_a", "text_b")
         .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
         .where("distance > 0")

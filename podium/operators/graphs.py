@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators.joins import RepeatedJoin, skew_join
-from podium.sources.scratch import iterate, materialize, materialize_and_measure
+from podium.sources.scratch import iterate, materialize, materialize_and_measure, release
 
 # A merged node keeps its low hash while the seed lasts, and so draws in its neighbours quickly.
 _STEPS_PER_SEED = 4
@@ -38,14 +38,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, steps, remaining = materialize(edges.select("a", "b")), [], True
     while remaining:
         steps.append(materialize(_choose_labels(edges, seed=len(steps) // _STEPS_PER_SEED)))
-        edges, remaining = materialize_and_measure(_contract(edges, steps[-1]), F.count("*"))
+        contracted, remaining = materialize_and_measure(_contract(edges, steps[-1]), F.count("*"))
+        release(edges)
+        edges = contracted
+    *earlier, last = steps
 
     def expand(labels: DataFrame) -> DataFrame:
-        relabelled = skew_join(steps.pop(), labels.toDF("label", "final"), ["label"], "left")
+        relabelled = skew_join(earlier.pop(), labels.toDF("label", "final"), ["label"], "left")
         return relabelled.selectExpr("node", "coalesce(final, label) AS label")
 
-    last = steps.pop()
-    return iterate(last, expand, len(steps))
+    components = iterate(last, expand, len(earlier))
+    release(edges, *(labels for labels in steps if labels is not components))
+    return components
 
 
 def pagerank(

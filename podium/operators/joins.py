@@ -5,16 +5,60 @@ which is the usual case here. These joins salt the hot keys themselves.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.session import fits_broadcast, shuffle_tasks
 
+ORIGIN = "_origin"
+
 _SALT = "_salt"
+_STRIPES = ("_left_stripe", "_right_stripe")
 _BUCKETS_PER_TASK = 16
 _SALTS_PER_TASK = 4
+_FEW_PAIRS = 1_000_000
+
+
+def _spread(rows: DataFrame) -> Column:
+    """A number that tells the rows of one key apart and, unlike rand(), is the same on a retry."""
+    return F.col(ORIGIN) if ORIGIN in rows.columns else F.hash("*", F.spark_partition_id())
+
+
+def with_origin(table: DataFrame) -> DataFrame:
+    """Add `ORIGIN`, by which the joins here then spread the rows: their place in the files.
+
+    That needs none of the table's columns and is deterministic, so pruning and filters still reach
+    the scan through a salted join. Rows that do not come from files get a hash of themselves.
+    """
+    try:
+        metadata = table.metadataColumn("_metadata")
+    except AnalysisException:
+        return table.withColumn(ORIGIN, _spread(table))
+    known = table.select(metadata).schema[0].dataType.names
+    place = "row_index" if "row_index" in known else "file_block_start"
+    return table.withColumn(ORIGIN, F.hash(metadata["file_path"], metadata[place]))
+
+
+def _bucket(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a key's hash bucket, of which there are a fixed number per task."""
+    # Equal numbers of different widths hash differently, so both sides use these rows' types.
+    typed = ", ".join(f"cast({k} AS {rows.schema[k].dataType.simpleString()})" for k in keys)
+    return f"pmod(xxhash64({typed}), {shuffle_tasks(rows.sparkSession) * _BUCKETS_PER_TASK})"
+
+
+def _hot_buckets(work: Mapping[int, float], tasks: int) -> dict[int, int]:
+    """The buckets with over half a task's fair share, and the pieces that each should become."""
+    fair_share = sum(work.values()) / tasks
+    hot = {number: size for number, size in work.items() if size > fair_share / 2}
+    return {number: math.ceil(_SALTS_PER_TASK * size / fair_share) for number, size in hot.items()}
+
+
+def _pieces(bucket: str, pieces: Mapping[int, int]) -> Column:
+    listed = ", ".join(f"{number}L, {count}" for number, count in pieces.items())
+    return F.expr(f"coalesce(try_element_at(map({listed}), {bucket}), 1)")
 
 
 class _Salting:
@@ -25,29 +69,18 @@ class _Salting:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        tasks = shuffle_tasks(rows.sparkSession)
-        # Equal numbers of different widths hash differently, so both sides use the rows' types.
-        typed = ", ".join(f"cast({k} AS {rows.schema[k].dataType.simpleString()})" for k in keys)
-        bucket = f"pmod(xxhash64({typed}), {tasks * _BUCKETS_PER_TASK})"
+        bucket = _bucket(rows, keys)
         sizes = dict(rows.groupBy(F.expr(bucket)).count().collect())
-        fair_share = sum(sizes.values()) / tasks
-        hot = ", ".join(
-            f"{number}L, {math.ceil(_SALTS_PER_TASK * size / fair_share)}"
-            for number, size in sizes.items()
-            if size > fair_share / 2
-        )
         self._pieces: Column | None = None
         self.keys = list(keys)
-        if hot:
-            self._pieces = F.expr(f"coalesce(try_element_at(map({hot}), {bucket}), 1)")
+        if hot := _hot_buckets(sizes, shuffle_tasks(rows.sparkSession)):
+            self._pieces = _pieces(bucket, hot)
             self.keys.append(_SALT)
 
     def split(self, rows: DataFrame) -> DataFrame:
         if self._pieces is None:
             return rows
-        # The partition number spreads exact copies too and, unlike rand(), is the same on a retry.
-        salt = F.pmod(F.hash("*", F.spark_partition_id()), self._pieces)
-        return rows.withColumn(_SALT, salt)
+        return rows.withColumn(_SALT, F.pmod(_spread(rows), self._pieces))
 
     def join(self, split_rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
         if self._pieces is not None:
@@ -66,7 +99,7 @@ def skew_join(
 
     If a side is within the broadcast threshold, a plain join is safe. Otherwise one extra pass
     finds the hot keys; `like` may name cheaper rows with the same keys, or more, for that pass.
-    The salt is a hash of the whole row, so select the needed columns first.
+    Unless the rows come `with_origin`, the salt hashes all their columns, so select first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
@@ -77,6 +110,61 @@ def skew_join(
     return salting.join(salting.split(rows), table, how)
 
 
+class PairJoin:
+    """An inner join in which a key may have many rows on both sides.
+
+    Its work is the pairs that it makes, which Spark cannot tell from the size of the input. One
+    pass counts them. Both sides of a hot key are then cut into stripes, and each pair of stripes is
+    joined by itself.
+    """
+
+    def __init__(self, left: DataFrame, right: DataFrame, keys: Sequence[str]):
+        self._keys, self._tasks = list(keys), shuffle_tasks(left.sparkSession)
+        bucket = _bucket(left, keys)
+        counts = (
+            left.selectExpr(*keys, "1D AS _left", "0D AS _right")
+            .union(right.selectExpr(*keys, "0D", "1D"))
+            .dropna(subset=self._keys)
+            .groupBy(*keys)
+            .agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
+            .groupBy(F.expr(bucket))
+            .agg(F.sum("_left"), F.sum("_right"), F.expr("sum(_left * _right + _left + _right)"))
+            .collect()
+        )
+        sides = {number: (lefts, rights) for number, lefts, rights, _ in counts}
+        work = {number: size for number, _, _, size in counts}
+        is_small = sum(work.values()) < _FEW_PAIRS and all(map(fits_broadcast, (left, right)))
+        cells = {} if is_small else _hot_buckets(work, self._tasks)
+        # Square cells copy the fewest rows.
+        across = {
+            number: min(math.ceil(math.sqrt(n * (sides[number][0] + 1) / (sides[number][1] + 1))), n)
+            for number, n in cells.items()
+        }
+        down = {number: math.ceil(n / across[number]) for number, n in cells.items()}
+        self._stripes = dict(zip(_STRIPES, (_pieces(bucket, n) for n in (across, down) if cells)))
+        self._swells = not is_small and sum(work.values()) > 4 * sum(map(sum, sides.values()))
+
+    def join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Join the tables that were counted, or others with no more rows per key."""
+        keys = [*self._keys, *self._stripes]
+
+        def deal(rows: DataFrame, own: str) -> DataFrame:
+            spread = _spread(rows)
+            for name, count in sorted(self._stripes.items(), key=lambda item: item[0] != own):
+                everywhere = F.explode(F.sequence(F.lit(0), count - 1))
+                rows = rows.withColumn(name, F.pmod(spread, count) if name == own else everywhere)
+            rows = rows.drop(ORIGIN)
+            # Left to itself, Spark would merge these partitions for their small input.
+            return rows.repartition(self._tasks, *keys) if self._stripes or self._swells else rows
+
+        return deal(left, _STRIPES[0]).join(deal(right, _STRIPES[1]), keys).drop(*_STRIPES)
+
+
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All pairs of rows with equal keys, made by many tasks. Both tables are read twice."""
+    return PairJoin(left, right, keys).join(left, right)
+
+
 def flag_matches(rows: DataFrame, table: DataFrame, **keys_by_flag: Sequence[str]) -> DataFrame:
     """Add a boolean column per keyword: whether any row of the table agrees on those keys."""
     flagged = rows

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from podium.operators.windows import Order, running, sliced_window
+from podium.operators.slices import Descending, Order, sort_keys
+from podium.operators.windows import running, sliced_window
 
 
 def number_rows(
@@ -24,7 +25,7 @@ def rank_rows(
     """
     counted = sliced_window(
         rows,
-        [*group, F.desc(score), *identity],
+        [*group, Descending(score), *identity],
         _in_group=running(F.sum, F.lit(1), group),
         _in_tie=running(F.sum, F.lit(1), [*group, score]),
     )
@@ -37,7 +38,7 @@ def top_k(
     """The first k rows of each group, numbered from 1; ties at the cut are dropped."""
     # Up to this k, Spark lets every task keep only its own first k rows before the shuffle.
     if k <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        window = Window.partitionBy(*group).orderBy(*order)
+        window = Window.partitionBy(*group).orderBy(*sort_keys(order))
         return rows.withColumn(name, F.row_number().over(window)).where(F.col(name) <= k)
     first = number_rows(rows, group, order, name).where(F.col(name) <= k)
     return first.withColumn(name, F.col(name).cast("int"))
@@ -54,4 +55,4 @@ def most_frequent(
     """Each group's most frequent non-null value of a column; ties go to the lowest value."""
     values = rows.where(F.isnotnull(column)).groupBy(*group, column)
     counts = values.agg(F.sum(F.lit(weight)).alias("count"))
-    return top_k(counts, group, [F.desc("count"), column], 1).select(*group, column)
+    return top_k(counts, group, [Descending("count"), column], 1).select(*group, column)

@@ -1,20 +1,22 @@
 """An exact self-join on the Jaccard similarity of sets.
 
 Equal sets are collapsed first. The rest meet only if they have two of their rarest items in common,
-so no item pairs up everyone who holds it. This combines the prefix, length and position filters of
-Xiao, Wang, Lin and Yu (2008) with the partitioned signatures of Wang et al. (2016).
+or more where two would still bring many sets together. This combines the prefix, length and position
+filters of Xiao, Wang, Lin and Yu (2008) with the partitioned signatures of Wang et al. (2016).
 """
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from podium.operators.joins import skew_join
+from podium.operators.joins import pair_join, skew_join
 from podium.operators.ranking import number_rows
-from podium.sources.scratch import materialize
+from podium.sources.scratch import materialize, materialize_and_measure, release
 
 _SHARED_PER_PART = 10
+_SMALLEST_CROWD = 16
 
 
 def _fingerprints(members: DataFrame, min_size: int) -> DataFrame:
@@ -32,7 +34,8 @@ def _rarest_first(members: DataFrame, owners: DataFrame) -> DataFrame:
     one_owner = owners.groupBy("set_id", "size").agg(F.min("owner").alias("owner"))
     items = skew_join(members, one_owner, ["owner"])
     items = skew_join(items, members.groupBy("item").count(), ["item"], like=members)
-    return number_rows(items.drop("owner"), ["set_id"], ["count", "item"], "place").drop("count")
+    placed = number_rows(items.drop("owner"), ["set_id"], ["count", "item"], "place")
+    return materialize(placed.drop("count"))
 
 
 def _depth(size: str, part_size: float) -> str:
@@ -52,30 +55,87 @@ def _parts(items: DataFrame, threshold: Fraction, part_size: float) -> GroupedDa
     return cut.groupBy("set_id", "size", "depth", part)
 
 
-def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of sets, the smaller as `a`, that share two rare items early enough to be similar.
+def _signatures(items: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs of rare items that a set could share early enough to be similar to another.
 
     Of the first p + 1 items that two sets share, two fall into the same of p parts. Those two are
-    the signature, and its `reach` is the most that the sets can then share in all.
+    the signature. It ends at `place`, and `reach` is the most that the sets can then share in all.
     """
     above, below = threshold.as_integer_ratio()
     # A set so small that one shared item is enough also pairs each item with itself.
     couples = f"""flatten(transform(early, (later, place) -> transform(
         slice(early, 1, place + int(size * {above} <= {below})),
-        earlier -> struct(xxhash64(depth, earlier.item, later.item), later.reach))))"""
+        earlier -> struct(xxhash64(depth, earlier.item, later.item), later.place, later.reach))))"""
     reach = "size - place + 1 + shiftleft(1, depth)"
     early = f"""sort_array(collect_list(struct(place, item, {reach} AS reach))
         FILTER (WHERE ({reach}) * {below} >= size * {above}))"""
-    signatures = (
+    return (
         _parts(items, threshold, _SHARED_PER_PART / float(threshold))
         .agg(F.expr(early).alias("early"))
-        .selectExpr("set_id", "size", f"inline({couples}) AS (signature, reach)")
+        .selectExpr("set_id", "size", f"inline({couples}) AS (signature, place, reach)")
+    )
+
+
+def _extended(signatures: DataFrame, items: DataFrame, needed: str) -> DataFrame:
+    """Each signature, now the `parent`, followed by each item that could be the next shared one.
+
+    It also goes on unchanged if the items up to its end may be all that has to be shared.
+    """
+    following = signatures.selectExpr(
+        "set_id",
+        "signature AS parent",
+        "reach + place + 1 AS bound",
+        f"explode(sequence(place + 1, place + 1 + reach - {needed})) AS place",
+    )
+    longer = following.join(items, ["set_id", "place"]).selectExpr(
+        "set_id", "size", "xxhash64(parent, item) AS signature", "place", "bound - place", "parent"
     )
+    sufficient = signatures.where(f"reach - (size - place) >= {needed}")
+    return sufficient.selectExpr(
+        "set_id", "size", "xxhash64(signature) AS signature", "place", "reach", "signature parent"
+    ).union(longer)
+
+
+def _thinned_out(signatures: DataFrame, items: DataFrame, threshold: Fraction) -> DataFrame:
+    """Lengthen the signatures that many sets have, for as long as that halves their pairs.
+
+    Where all sets draw on one small catalogue, two items alone would pair up a fixed share of them.
+    """
+    above, below = threshold.as_integer_ratio()
+    needed = f"((size * {above} + {below - 1}) div {below})"
+    settled, key = [], ["signature"]
+    while True:
+        signatures = materialize(signatures)
+        sizes = signatures.groupBy(key).agg(
+            F.pow(F.count("*"), 2).alias("pairs"), F.expr(f"sum(reach - {needed} + 1) AS longer")
+        )
+        crowded = sizes.where(f"pairs > greatest(2 * longer, {_SMALLEST_CROWD**2})")
+        crowded, any_crowded = materialize_and_measure(crowded, F.count("*"))
+        if not any_crowded:
+            return reduce(DataFrame.unionByName, settled, signatures)
+        in_crowd = skew_join(signatures, crowded, key, "left_semi")
+        longer = materialize(_extended(in_crowd, items, needed))
+        after = longer.groupBy("parent", *key).count().groupBy(F.col("parent").alias("signature"))
+        after = after.agg(F.expr("sum(pow(count, 2))").alias("remaining"))
+        thinned = materialize(after.join(crowded, key).where("2 * remaining < pairs").select(key))
+        release(crowded)
+        settled.append(skew_join(signatures, thinned, key, "left_anti"))
+        signatures = skew_join(longer, thinned.toDF("parent"), ["parent"], "left_semi").drop("parent")
+
+
+def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
+    """Pairs of sets, the smaller as `a`, that share a signature early enough to be similar."""
+    above, below = threshold.as_integer_ratio()
+    signatures = _thinned_out(_signatures(items, threshold), items, threshold)
+    signatures = signatures.select("set_id", "size", "signature", "reach")
     # Similar sets share at least above / (above + below) of their summed sizes.
     smaller = signatures.where(f"reach * {above + below} >= 2 * size * {above}")
-    return (
-        signatures.toDF("set_b", "size_b", "signature", "reach_b")
-        .join(smaller.toDF("set_a", "size_a", "signature", "reach_a"), "signature")
+    return materialize(
+        pair_join(
+            signatures.toDF("set_b", "size_b", "signature", "reach_b"),
+            smaller.toDF("set_a", "size_a", "signature", "reach_a"),
+            ["signature"],
+        )
         .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
         .where(f"least(size_a, reach_a, reach_b) * {above + below} >= (size_a + size_b) * {above}")
         .select("set_a", "size_a", "set_b", "size_b")
@@ -88,14 +148,14 @@ def _count_shared(
 ) -> DataFrame:
     """Add `shared`. Sets are compared part by part, so no array holds a whole large set."""
     parts = _parts(items, threshold, part_size).agg(F.collect_list("item")).drop("size")
-    return (
-        pairs.withColumn("depth", F.expr(_depth("size_b", part_size)))
-        .withColumn("part", F.expr("explode(sequence(0, shiftleft(1, depth) - 1))"))
-        .join(parts.toDF("set_a", "depth", "part", "items_a"), ["set_a", "depth", "part"])
-        .join(parts.toDF("set_b", "depth", "part", "items_b"), ["set_b", "depth", "part"])
-        .groupBy(*pairs.columns)
-        .agg(F.sum(F.size(F.array_intersect("items_a", "items_b"))).alias("shared"))
+    paired = cut = pairs.withColumn("depth", F.expr(_depth("size_b", part_size))).withColumn(
+        "part", F.expr("explode(sequence(0, shiftleft(1, depth) - 1))")
     )
+    for side in ("a", "b"):
+        key = [f"set_{side}", "depth", "part"]
+        paired = skew_join(paired, parts.toDF(*key, f"items_{side}"), key, like=cut)
+    shared = F.sum(F.size(F.array_intersect("items_a", "items_b")))
+    return paired.groupBy(*pairs.columns).agg(shared.alias("shared"))
 
 
 def similar_sets(
@@ -128,16 +188,12 @@ def similar_sets(
         .where("count > 1")
         .selectExpr("set_id AS set_a", "set_id AS set_b", "size AS shared", "1D AS similarity")
     )
-    named = owners.select("owner", "set_id")
-    return (
-        different.unionByName(equal)
-        .join(named.toDF("first", "set_a"), "set_a")
-        .join(named.toDF("second", "set_b"), "set_b")
-        .where("set_a != set_b OR first < second")
-        .selectExpr(
-            "least(first, second) AS owner_a",
-            "greatest(first, second) AS owner_b",
-            "shared",
-            "similarity",
-        )
+    pairs, named = different.unionByName(equal), owners.select("owner", "set_id")
+    for name, key in (("first", "set_a"), ("second", "set_b")):
+        pairs = pair_join(materialize(pairs), named.toDF(name, key), [key])
+    return pairs.where("set_a != set_b OR first < second").selectExpr(
+        "least(first, second) AS owner_a",
+        "greatest(first, second) AS owner_b",
+        "shared",
+        "similarity",
     )

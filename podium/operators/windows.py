@@ -1,8 +1,7 @@
 """Window functions for groups that are too large for one task.
 
-A plain window sends a whole group to one task. Here the rows are range-partitioned into slices of
-about equal size, whatever the groups are, and each window runs within a slice. The few groups that
-cross a slice boundary, at most two per slice, are then corrected from per-slice subtotals.
+A plain window sends a whole group to one task. Here each window runs within a slice. The few groups
+that cross a slice boundary, at most two per slice, are then corrected from per-slice subtotals.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,12 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from podium.session import shuffle_tasks
-from podium.sources.scratch import materialize_and_measure
-
-SLICE = "_slice"
-
-Order = Sequence[Column | str]
+from podium.operators.slices import SLICE, Order, Slices, sort_keys
+from podium.sources.scratch import materialize
 
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 _COMBINE = {
@@ -45,18 +40,8 @@ def whole(fold: Callable, value: Column, group: Sequence[str] = ()) -> Measure:
     return Measure(fold, value, tuple(group), running=False)
 
 
-def sliced(rows: DataFrame, order: Order) -> DataFrame:
-    """Add the number of a slice: a run of consecutive rows that is small enough for one task.
-
-    The boundaries come from a sample, so materialize the result before using it twice.
-    """
-    numbered = rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
-    # Spark shuffles before it groups by slice. By hash, some tasks would get several slices.
-    return numbered.repartitionById(shuffle_tasks(rows.sparkSession), SLICE)
-
-
 def _within_slice(group: Sequence[str], order: Order) -> WindowSpec:
-    window = Window.partitionBy(SLICE, *group).orderBy(*order[len(group) :])
+    window = Window.partitionBy(SLICE, *group).orderBy(*sort_keys(order[len(group) :]))
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
@@ -64,78 +49,50 @@ def _earlier_slices(group: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _group_hash(group: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(['0', *group])})"
-
-
-class _Slices:
-    """Rows cut into slices and stored, together with what `within` computes inside each slice.
-
-    A group that spans slices holds the first row of one of them. Noting the groups of those rows
-    while writing leaves at most one group per slice to be corrected.
-    """
-
-    def __init__(
-        self,
-        rows: DataFrame,
-        order: Order,
-        groups: Sequence[tuple[str, ...]],
-        within: Callable[[DataFrame], DataFrame],
-    ):
-        is_first = F.row_number().over(_within_slice((), order)) == 1
-        hashes = f"array({', '.join(map(_group_hash, groups))})"
-        self.rows, openers = materialize_and_measure(
-            within(sliced(rows, order).withColumn("_first", is_first)),
-            F.expr(f"collect_list(if(_first AND {SLICE} > 0, {hashes}, NULL))"),
-        )
-        self._spanning = dict(zip(groups, zip(*openers)))
-
-    def with_corrections(
-        self,
-        rows: DataFrame,
-        group: tuple[str, ...],
-        subtotals: Sequence[Column],
-        *corrections: Mapping[str, Column],
-    ) -> DataFrame:
-        """Add columns computed, in turn, over the per-slice subtotals of the spanning groups."""
-        keys = [SLICE, *group]
-        listed = ", ".join(map(str, set(self._spanning.get(group, ["NULL"]))))
-        spanning = self.rows.where(f"{_group_hash(group)} IN ({listed})")
-        pieces = spanning.groupBy(*keys).agg(*subtotals)
-        for columns in corrections:
-            pieces = pieces.withColumns(columns)
-        added = [name for columns in corrections for name in columns]
-        pieces = pieces.selectExpr(*(f"{key} AS _of_{key}" for key in keys), *added)
-        same_piece = F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in keys))
-        # A slice has a piece of at most two spanning groups, which bounds the broadcast.
-        return rows.join(F.broadcast(pieces), same_piece, "left").select(*rows.columns, *added)
+def _with_corrections(
+    rows: DataFrame,
+    spanning: DataFrame,
+    group: Sequence[str],
+    subtotals: Sequence[Column],
+    *corrections: Mapping[str, Column],
+) -> DataFrame:
+    """Add columns computed, in turn, over the per-slice subtotals of the spanning groups."""
+    keys = [SLICE, *group]
+    pieces = spanning.groupBy(*keys).agg(*subtotals)
+    for columns in corrections:
+        pieces = pieces.withColumns(columns)
+    added = [name for columns in corrections for name in columns]
+    pieces = pieces.selectExpr(*(f"{key} AS _of_{key}" for key in keys), *added)
+    same_piece = F.expr(" AND ".join(f"{key} <=> _of_{key}" for key in keys))
+    # A slice has a piece of at most two spanning groups, which bounds the broadcast.
+    return rows.join(F.broadcast(pieces), same_piece, "left").select(*rows.columns, *added)
 
 
 def sliced_window(rows: DataFrame, order: Order, **measures: Measure) -> DataFrame:
-    """Add a column per measure.
+    """Add a column per measure, with one shuffle of the rows.
 
     `order` must begin with the columns of every measure's group and should leave no ties, because
     tied rows always share a slice.
     """
     groups = sorted({measure.group for measure in measures.values()}, key=len)
     by_group = {g: {n: m for n, m in measures.items() if m.group == g} for g in groups}
+    slices = Slices(rows, order)
+    result = slices.gathered()
+    for group, own in by_group.items():
+        so_far = _within_slice(group, order)
+        frames = {True: so_far, False: so_far.rowsBetween(*_ALL_ROWS)}
+        result = result.withColumns(
+            {name: m.fold(m.value).over(frames[m.running]) for name, m in own.items()}
+        )
+    if not slices.is_cut:
+        return result.select(*rows.columns, *measures)
 
-    def within(part: DataFrame) -> DataFrame:
-        for group, own in by_group.items():
-            so_far = _within_slice(group, order)
-            frames = {True: so_far, False: so_far.rowsBetween(*_ALL_ROWS)}
-            part = part.withColumns(
-                {name: m.fold(m.value).over(frames[m.running]) for name, m in own.items()}
-            )
-        return part
-
-    slices = _Slices(rows, order, groups, within)
-    result = slices.rows
     for group, own in by_group.items():
         frames = {True: _earlier_slices(group), False: Window.partitionBy(*group)}
         subtotals = [m.fold(m.value).alias(name) for name, m in own.items()]
         outside = {f"_{name}": m.fold(name).over(frames[m.running]) for name, m in own.items()}
-        result = slices.with_corrections(result, group, subtotals, outside)
+        spanning = slices.rows.where(slices.may_span(group))
+        result = _with_corrections(result, spanning, group, subtotals, outside)
 
     def corrected(name: str, measure: Measure) -> Column:
         combine = _COMBINE[measure.fold] if measure.running else F.coalesce
@@ -148,17 +105,21 @@ def running_balance(
     rows: DataFrame, group: Sequence[str], order: Order, amount: str, opening: float
 ) -> DataFrame:
     """Add each row's `step` in its group, the `balance` after it and the `peak` balance so far."""
-    group, order = tuple(group), [*group, *order]
+    order = [*group, *order]
+    slices = Slices(rows, order)
     so_far, earlier = _within_slice(group, order), _earlier_slices(group)
+    sums = {"step": F.count("*").over(so_far), "balance": F.sum(amount).over(so_far)}
+    within = slices.gathered().withColumns(sums).withColumn("peak", F.max("balance").over(so_far))
+    if not slices.is_cut:
+        opened = ((opening + F.col(name)).alias(name) for name in ("balance", "peak"))
+        return within.select(*rows.columns, "step", *opened)
+
+    # A slice's peak depends on the order of its rows, so the subtotals need the windows' results.
+    within = materialize(within)
     start = opening + F.expr("coalesce(_balance, 0)")
-
-    def within(part: DataFrame) -> DataFrame:
-        sums = {"step": F.count("*").over(so_far), "balance": F.sum(amount).over(so_far)}
-        return part.withColumns(sums).withColumn("peak", F.max("balance").over(so_far))
-
-    slices = _Slices(rows, order, [group], within)
-    corrected = slices.with_corrections(
-        slices.rows,
+    corrected = _with_corrections(
+        within,
+        within.where(slices.may_span(group)),
         group,
         [F.sum(amount).alias(amount), F.max("step").alias("step"), F.max("peak").alias("peak")],
         {"_step": F.sum("step").over(earlier), "_balance": F.sum(amount).over(earlier)},

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from podium.coding import audits, contests, estimates, merges, practice, ratings, users
+from podium.coding import audits, contests, estimates, merges, moderation, practice, ratings, users
 from podium.coding.data import Archive
+from podium.sources.schemas import SEASON_TABLES
 from podium.sources.scratch import new_folder
 from podium.sources.stored import StoredTable
 from podium.sources.streams import split_by_arrival
+from podium.sources.tables import read_table
 
 
 def most_used_language(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,6 +128,12 @@ def user_profiles(spark: SparkSession, data_dir: str, output: str = "") -> DataF
     return table.replace(users.user_profiles(archive.submissions, archive.posts))
 
 
+def user_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each week's new users come back in each later week."""
+    archive = Archive.load(spark, data_dir)
+    return users.retention_cohorts(archive.submissions, archive.posts)
+
+
 def similar_solvers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of accounts that solved nearly the same practice problems."""
     return users.similar_solvers(Archive.load(spark, data_dir).practice)
@@ -143,6 +151,17 @@ def suspicious_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.suspicious_accounts(archive.submissions, archive.posts)
 
 
+def account_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moderators' standing verdict on each reviewed account, and whether they disagreed."""
+    return moderation.account_verdicts(read_table(spark, data_dir, "account_reviews"))
+
+
+def fair_play_standings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The season's competition ranks, with and without the accounts that were found gaming."""
+    events, reviews = (read_table(spark, data_dir, name) for name in SEASON_TABLES)
+    return moderation.fair_play_standings(events, reviews)
+
+
 def merge_monthly_ratings(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Bring a stored ratings table up to date, one month of submissions at a time."""
     output = output or new_folder(spark, "ratings")

@@ -221,3 +221,41 @@ SELECT submission_id, seq, sent_at, user_id, problem_id, status, runtime,
 FROM practice_submissions WHERE submission_id IS NOT NULL
 WINDOW copies AS (PARTITION BY submission_id)
 QUALIFY row_number() OVER (copies ORDER BY sent_at DESC, seq DESC) = 1"""
+
+USER_RETENTION_COHORTS = f"""
+WITH {ARCHIVE}, weeks AS (
+    SELECT DISTINCT user_id, date_trunc('week', sent_at)::DATE AS week
+    FROM (FROM submissions UNION ALL BY NAME FROM solution_posts) WHERE user_id IS NOT NULL
+), cohorts AS (
+    SELECT user_id, min(week) AS cohort_week, count(*) OVER (PARTITION BY min(week)) AS cohort_users
+    FROM weeks GROUP BY user_id
+)
+SELECT cohort_week, (week - cohort_week) // 7 AS weeks_since, cohort_users,
+    count(*) AS active_users, active_users / cohort_users AS retention
+FROM weeks JOIN cohorts USING (user_id)
+GROUP BY cohort_week, weeks_since, cohort_users"""
+
+ACCOUNT_VERDICTS = """
+WITH conclusive AS (
+    SELECT user_id, lower(outcome) AS verdict, decided_at,
+        count(DISTINCT lower(outcome)) OVER (PARTITION BY user_id) > 1 AS disputed
+    FROM account_reviews WHERE lower(outcome) IN ('gaming', 'cleared')
+    QUALIFY review_id = max(review_id) OVER (PARTITION BY user_id)
+)
+SELECT user_id, verdict, decided_at, reviews, coalesce(disputed, false) AS disputed
+FROM (SELECT user_id, count(*) AS reviews FROM account_reviews GROUP BY user_id)
+LEFT JOIN conclusive USING (user_id)
+WHERE user_id IS NOT NULL"""
+
+FAIR_PLAY_STANDINGS = f"""
+WITH contest_submissions AS (
+    SELECT * EXCLUDE (kind) FROM season_events WHERE kind = 'competition'
+), {ARCHIVE}, judged AS (
+    SELECT competition_id, user_id, points, coalesce(verdict = 'gaming', false) AS disqualified
+    FROM participants LEFT JOIN ({ACCOUNT_VERDICTS}) USING (user_id)
+)
+SELECT competition_id, user_id, points,
+    rank() OVER (PARTITION BY competition_id ORDER BY points DESC) AS rank, disqualified,
+    if(disqualified, NULL,
+        rank() OVER (PARTITION BY competition_id, disqualified ORDER BY points DESC)) AS fair_rank
+FROM judged"""

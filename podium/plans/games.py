@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from podium.concurrency import side_by_side
-from podium.games import audits, jobs, networks, rankings, summaries
+from podium.games import audits, jobs, networks, persons, rankings, summaries
 from podium.games.data import Games
 from podium.sources.csv_files import infer_types, read_csv_text
 from podium.sources.schemas import ATHLETE_TABLES
@@ -32,6 +32,19 @@ def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_types(dict(zip(files, texts)))
 
 
+def load_inferred_csv_job(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Export the five tables as CSV files, load those without schemas and profile the result."""
+    files = jobs.export_csv(spark, data_dir, scratch_folder(spark), spellings={})
+    output = output or new_folder(spark, "inferred-tables")
+    return jobs.load_inferred(spark, **files, output=output, multiline=True)
+
+
+def resolve_athletes_job(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """Store which athlete ids are one person, with each id's and each person's medal points."""
+    output = output or new_folder(spark, "persons")
+    return persons.resolve_athletes(Games.load(spark, data_dir), output)
+
+
 def medal_sql_views(
     spark: SparkSession, data_dir: str, statement: str = summaries.SPORT_SUMMARY
 ) -> DataFrame:

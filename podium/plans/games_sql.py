@@ -44,19 +44,48 @@ _CELLS = " UNION ALL ".join(
     for name in _FILES
 )
 
-INFER_CSV_SCHEMAS = f"""
-WITH cells AS (
-    SELECT *, regexp_full_match(text, '[+-]?[0-9]+') AS digits FROM ({_CELLS})
+_DIGITS = "regexp_full_match(text, '[+-]?[0-9]+')"
+_NARROWEST_TYPE = f"""CASE count(text)
+    WHEN 0 THEN 'string'
+    WHEN count(try_cast(text AS INT)) FILTER ({_DIGITS}) THEN 'int'
+    WHEN count(try_cast(text AS BIGINT)) FILTER ({_DIGITS}) THEN 'bigint'
+    WHEN count(try_cast(text AS DOUBLE)) THEN 'double'
+    WHEN count(try_strptime(text, '%Y-%m-%d')) THEN 'date'
+    ELSE 'string' END"""
+
+LOAD_INFERRED_CSV_JOB = f"""
+WITH files AS (
+    SELECT table_name AS file, column_name, text, one
+    FROM information_schema.columns LEFT JOIN ({_CELLS}) USING (table_name, column_name)
+    WHERE table_name IN {_FILES}
+), cells AS (
+    SELECT split_part(file, '_', 1) AS table_name, column_name, text, one FROM files
+    UNION ALL
+    SELECT 'athletes', 'year', if(one = 1, file[-4:], NULL), one
+    FROM files WHERE file LIKE 'athletes%' AND column_name = 'id'
+), types AS (
+    SELECT table_name, column_name,
+        if((table_name, column_name) = ('athletes', 'year'), 'int', {_NARROWEST_TYPE}) AS stored_type
+    FROM cells GROUP BY table_name, column_name
+), stored AS (
+    SELECT *, if(stored_type = 'string', upper(text), NULL) AS words,
+        if(stored_type = 'date', try_cast(text AS DATE), NULL) AS day,
+        if(stored_type LIKE '%int', try_cast(text AS BIGINT), NULL) AS whole,
+        if(stored_type IN ('string', 'date'), NULL, try_cast(text AS DOUBLE)) AS number
+    FROM cells JOIN types USING (table_name, column_name)
 )
+SELECT table_name, column_name, stored_type, count(one) AS n_rows, n_rows - count(text) AS n_null,
+    count(DISTINCT (words, day, whole, number)) FILTER (text IS NOT NULL) AS n_distinct,
+    min(number) FILTER (isfinite(number)) AS min_number,
+    max(number) FILTER (isfinite(number)) AS max_number,
+    min(day) AS min_date, max(day) AS max_date, min(words) AS min_text, max(words) AS max_text
+FROM stored
+GROUP BY table_name, column_name, stored_type"""
+
+INFER_CSV_SCHEMAS = f"""
+WITH cells AS ({_CELLS})
 SELECT table_name, column_name, ordinal_position AS position, count(one) AS n_rows,
-    count(one) - count(text) AS n_empty,
-    CASE count(text)
-        WHEN 0 THEN 'string'
-        WHEN count(try_cast(text AS INT)) FILTER (digits) THEN 'int'
-        WHEN count(try_cast(text AS BIGINT)) FILTER (digits) THEN 'bigint'
-        WHEN count(try_cast(text AS DOUBLE)) THEN 'double'
-        WHEN count(try_strptime(text, '%Y-%m-%d')) THEN 'date'
-        ELSE 'string' END AS inferred_type
+    count(one) - count(text) AS n_empty, {_NARROWEST_TYPE} AS inferred_type
 FROM information_schema.columns LEFT JOIN cells USING (table_name, column_name)
 WHERE table_name IN {_FILES}
 GROUP BY ALL"""
@@ -223,16 +252,18 @@ SELECT *,
 FROM spellings QUALIFY count(*) OVER (PARTITION BY id) > 1"""
 
 # DuckDB counts edits in bytes, so each letter of a pair is first mapped to a one-byte character.
-ATHLETE_DUPLICATE_CANDIDATES = f"""
-WITH {GAMES}, people AS (
-    SELECT DISTINCT id, dob, sport, trim(name, ' ') AS name FROM entries WHERE name IS NOT NULL
-), pairs AS (
+_PAIRS = """pairs AS (
     SELECT a.id AS id_a, b.id AS id_b,
         array_to_string(list_distinct(string_split(a.name || b.name, '')), '') AS letters,
         array_to_string([chr(code::INT) FOR code IN range(1, 128)], '') AS bytes,
         levenshtein(translate(a.name, letters, bytes), translate(b.name, letters, bytes)) AS edits
     FROM people a JOIN people b ON a.dob = b.dob AND a.sport = b.sport AND a.id < b.id
-)
+)"""
+
+ATHLETE_DUPLICATE_CANDIDATES = f"""
+WITH {GAMES}, people AS (
+    SELECT DISTINCT id, dob, sport, trim(name, ' ') AS name FROM entries WHERE name IS NOT NULL
+), {_PAIRS}
 SELECT id_a, id_b, min(edits) AS distance FROM pairs WHERE edits <= 2 GROUP BY ALL"""
 
 PADDED_LABEL_AUDIT = f"""
@@ -267,3 +298,35 @@ SELECT if(node[1] = 'a', 'athlete', 'coach') AS member_type, node[2:] AS member_
     label[2:] AS group_id, count(*) FILTER (node[1] = 'a') OVER (PARTITION BY label) AS athletes,
     count(*) FILTER (node[1] = 'c') OVER (PARTITION BY label) AS coaches
 FROM lowest"""
+
+_TRIMMED = "trim(id, ' ') AS id, trim(sport, ' ') AS sport, trim(event, ' ') AS event, year"
+
+RESOLVE_ATHLETES_JOB = f"""
+WITH RECURSIVE {GAMES}, clean AS (
+    SELECT {_TRIMMED}, dob, trim(name, ' ') AS name FROM entries WHERE id IS NOT NULL
+), people AS (
+    SELECT DISTINCT id, dob, sport, name FROM clean WHERE name IS NOT NULL
+), {_PAIRS}, links AS (
+    SELECT DISTINCT unnest([id_a, id_b]) AS id, unnest([id_b, id_a]) AS other
+    FROM pairs WHERE edits <= 2
+), reachable(id, other) AS (
+    SELECT id, id FROM clean
+    UNION SELECT r.id, l.other FROM reachable r JOIN links l ON l.id = r.other
+), persons AS (
+    SELECT id, min(other) AS person_id FROM reachable GROUP BY id
+), names AS (
+    SELECT person_id, name FROM clean JOIN persons USING (id) WHERE name IS NOT NULL
+    GROUP BY person_id, name
+    QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY count(*) DESC, name) = 1
+), results AS (
+    SELECT id, max(score) AS score
+    FROM (SELECT {_TRIMMED}, trim(medal, ' ') AS medal FROM prizes)
+    JOIN weights USING (year, medal) JOIN clean USING (id, sport, event, year)
+    GROUP BY id, sport, event, year
+), scores AS (
+    SELECT id, person_id, coalesce(sum(score), 0) AS id_score
+    FROM persons LEFT JOIN results USING (id) GROUP BY id, person_id
+)
+SELECT id, person_id, name AS person_name, id_score,
+    sum(id_score) OVER (PARTITION BY person_id) AS person_score
+FROM scores LEFT JOIN names USING (person_id)"""

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podium.coding.data import Archive
 from podium.games.data import Games
-from podium.models import medals, passes, recommendations, segments, upvotes
+from podium.models import gaming, medals, passes, recommendations, segments, upvotes
+from podium.sources.schemas import SEASON_TABLES
 from podium.sources.scratch import new_folder
+from podium.sources.tables import read_table
 
 
 def predict_pass(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
@@ -26,6 +28,12 @@ def predict_upvotes(spark: SparkSession, data_dir: str, output: str = "") -> Dat
     return upvotes.predict_upvotes(archive.practice, archive.posts, output)
 
 
+def predict_gaming(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
+    """The chance of each account of the season that moderators would find it gaming."""
+    events, reviews = (read_table(spark, data_dir, name) for name in SEASON_TABLES)
+    return gaming.predict_gaming(events, reviews, output or new_folder(spark, "gaming-model"))
+
+
 def recommend_problems(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Ten new practice problems for each user."""
     output = output or new_folder(spark, "recommendations")

@@ -1,4 +1,4 @@
-"""Headed CSV files: write them, read them with a schema, or work their types out."""
+"""Headed CSV files: write them, and read them with a schema or with types worked out from the text."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -34,14 +34,19 @@ def read_csv_text(spark: SparkSession, path: str, multiline: bool = False) -> Da
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, multiline: bool = False
+    spark: SparkSession, path: str, schema: StructType | None = None, multiline: bool = False
 ) -> DataFrame:
-    """Read a CSV file or folder with a schema; fail if it is missing or has another header.
+    """Read a CSV file or folder. Empty text is null.
 
-    Empty text is null. A field that does not fit its type is null too, and the row's text is then
-    kept in the extra column `unreadable_row`. `multiline` allows line breaks inside quotes, at the
-    price that a file can no longer be split between tasks.
+    Without a schema, the names come from the header and each column gets the narrowest type that
+    fits all its fields, which takes an extra pass. With one, another header is an error; a field
+    that does not fit its type is null, and the row's text is then kept in the extra column
+    `unreadable_row`. `multiline` allows line breaks inside quotes, at the price that a file can no
+    longer be split between tasks.
     """
+    if schema is None:
+        text = read_csv_text(spark, path, multiline)
+        return apply_types(text, column_types({path: text})[path])
     fields = [StructField(HEADER_SPELLINGS.get(c.name, c.name), c.dataType) for c in schema]
     expected = [field.name for field in fields]
     found = read_csv_text(spark, path).columns
@@ -110,3 +115,23 @@ def infer_types(files: Mapping[str, DataFrame]) -> DataFrame:
         "n_empty",
         F.expr(widest).alias("inferred_type"),
     )
+
+
+def column_types(files: Mapping[str, DataFrame]) -> dict[str, dict[str, str]]:
+    """The result of `infer_types` by table and column."""
+    types = {name: {} for name in files}
+    for column in infer_types(files).collect():
+        types[column.table_name][column.column_name] = column.inferred_type
+    return types
+
+
+def apply_types(text: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Give text columns the types that were inferred for them."""
+
+    def typed(name: str) -> Column:
+        value = F.nullif(F.col(quoted(name)), F.lit(""))
+        if types[name] == "double":
+            value = F.regexp_replace(value, r"(?i)\A[+-](?=nan)", "")
+        return value.cast(types[name])
+
+    return text.withColumns({name: typed(name) for name in types})

@@ -1,5 +1,7 @@
 """The declared schemas of the input tables. Declaring them saves a pass over the files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     BinaryType,
     DataType,
@@ -13,7 +15,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from podium.functions.records import COMPETITION, LAYOUTS, NUMBERS, PROBLEM, SOLUTION
+from podium.functions.records import COMPETITION, FIELDS, LAYOUTS, NUMBERS, PROBLEM, SOLUTION
 from podium.rules import YEARS
 
 
@@ -21,8 +23,8 @@ def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
-def _archive_schema(kind: str) -> StructType:
-    fields = {name: LongType() if name in NUMBERS else StringType() for name in LAYOUTS[kind]}
+def _archive_schema(names: Sequence[str]) -> StructType:
+    fields = {name: LongType() if name in NUMBERS else StringType() for name in names}
     return _schema(seq=LongType(), sent_at=TimestampNTZType(), **fields)
 
 
@@ -62,18 +64,24 @@ LOG = _schema(seq=LongType(), line=StringType())
 MESSAGES = _schema(
     seq=LongType(), topic=StringType(), sent_at=TimestampNTZType(), payload=BinaryType()
 )
+REVIEWS = _schema(
+    review_id=LongType(), decided_at=TimestampNTZType(), user_id=StringType(), outcome=StringType()
+)
 
 ATHLETE_TABLES = {year: f"athletes_{year}" for year in YEARS}
 GAMES_TABLES = (*ATHLETE_TABLES.values(), "coaches", "medals")
+SEASON_TABLES = ("season_events", "account_reviews")
 
 _BY_NAME = {
     "coaches": COACHES,
     "medals": MEDALS,
     "platform_log": LOG,
     "topic_messages": MESSAGES,
-    "practice_submissions": _archive_schema(PROBLEM),
-    "contest_submissions": _archive_schema(COMPETITION),
-    "solution_posts": _archive_schema(SOLUTION),
+    "practice_submissions": _archive_schema(LAYOUTS[PROBLEM]),
+    "contest_submissions": _archive_schema(LAYOUTS[COMPETITION]),
+    "solution_posts": _archive_schema(LAYOUTS[SOLUTION]),
+    "season_events": _archive_schema(["kind", *FIELDS]),
+    "account_reviews": REVIEWS,
 }
 
 

@@ -3,7 +3,10 @@
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -12,6 +15,8 @@ from podium.sources import filesystem
 
 _log = logging.getLogger(__name__)
 _scratch_roots: dict[tuple[str, str], str] = {}
+_copies: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,14 +54,37 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute rows once and continue from a written copy, which lasts as long as the application.
+    """Compute rows once and continue from a written copy.
 
-    The copy outlives any executor, cuts the lineage and tells the planner the true size.
+    The copy outlives any executor, cuts the lineage and tells the planner the true size. It lasts
+    until it is released or the application ends.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark)
     rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    copy = spark.read.schema(rows.schema).parquet(path)
+    _copies[copy] = path
+    _temporary.get([]).append(copy)
+    return copy
+
+
+def release(*copies: DataFrame) -> None:
+    """Remove the files of materialized copies that nothing will read again; ignore other tables."""
+    for copy in copies:
+        if path := _copies.pop(copy, None):
+            filesystem.remove(copy.sparkSession, path)
+
+
+@contextmanager
+def temporary_copies() -> Iterator[None]:
+    """Release, at the end of the block, whatever this thread materializes in it."""
+    copies = []
+    outer = _temporary.set(copies)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        release(*copies)
 
 
 def materialize_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
@@ -70,8 +98,11 @@ def iterate(
     rows: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, per_plan: int = 4
 ) -> DataFrame:
     """Apply a step, which must use its input only once, materializing after every few and last."""
+    copies = []
     for done in range(1, times + 1):
         rows = step(rows)
         if done % per_plan == 0 or done == times:
             rows = materialize(rows)
+            release(*copies)
+            copies = [rows]
     return rows

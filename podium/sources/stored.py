@@ -144,7 +144,7 @@ class KeyedTable(StoredTable):
     `folds` gives each other column as a SQL aggregate, such as `sum(points)`, whose result does
     not depend on how the rows were split into loads. Up to `max_deltas` loads in a row store only
     their own keys and are merged on reading; the next one rewrites the table. Files are
-    `sorted_by` a column so that reads narrowed to a range of it skip most of them.
+    `sorted_by` some columns so that reads narrowed by those skip most of their contents.
     """
 
     def __init__(
@@ -153,7 +153,7 @@ class KeyedTable(StoredTable):
         path: str,
         keys: Sequence[str],
         folds: Mapping[str, str],
-        sorted_by: str | None = None,
+        sorted_by: Sequence[str] = (),
         max_deltas: int = 0,
         keep_history: bool = True,
     ):
@@ -172,10 +172,14 @@ class KeyedTable(StoredTable):
         else:
             kind, rows = "full", self.preview(rows)
         if self._sorted_by:
-            rows = rows.sortWithinPartitions(self._sorted_by)
+            rows = rows.sortWithinPartitions(*self._sorted_by)
         self._write(rows, kind, load)
         return True
 
+    def clear(self, load: str) -> None:
+        """Continue a table that has been written before without any of its rows."""
+        self._write(self._scan(self._current()).limit(0), "full", load)
+
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The current contents; before the first load, no rows of the kind that `like` gives."""
         return self.read() if self.loads() else self._folded(like.limit(0))

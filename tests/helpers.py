@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -33,6 +33,11 @@ def physical_plan(table: DataFrame) -> str:
     return table._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_share(rows: DataFrame, by: Column | str) -> float:
+    sizes = [row["count"] for row in rows.groupBy(by).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def stored_json(folder: str | Path) -> list[dict]:
     """The records of a stored report's newest version, read without Spark."""
     newest = max(Path(folder).glob("*/_SUCCESS")).parent
@@ -113,3 +118,10 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.session.timeZone": "America/New_York",
 }
+
+# Adaptive execution is free to merge partitions, as it would those of a join with a small input.
+SIXTEEN_TASKS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.shuffle.partitions": "16",
+}

@@ -12,14 +12,14 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from podium.functions.records import LAYOUTS
-from podium.sources.schemas import GAMES_TABLES, schema_of
+from podium.sources.schemas import GAMES_TABLES, SEASON_TABLES, schema_of
 
 ARCHIVE_TABLES = {
     "problem": "practice_submissions",
     "competition": "contest_submissions",
     "solution": "solution_posts",
 }
-TABLES = (*GAMES_TABLES, "platform_log", "topic_messages", *ARCHIVE_TABLES.values())
+TABLES = (*GAMES_TABLES, "platform_log", "topic_messages", *ARCHIVE_TABLES.values(), *SEASON_TABLES)
 START = datetime(2024, 3, 9, 23)
 
 # These sort one way by code point and the other way in UTF-16.
@@ -173,6 +173,20 @@ def _feeds(dice: _Dice) -> dict[str, list[dict]]:
     }
 
 
+def _season(dice: _Dice) -> dict[str, list[dict]]:
+    events = [{**_record(dice), "kind": dice.choice(list(LAYOUTS))} for _ in range(600)]
+    reviews = [
+        {
+            "review_id": 3 * number,
+            "decided_at": datetime(2024, 10, 14) + timedelta(days=number),
+            "user_id": dice.pick("nobody", *(event["user_id"] for event in events[:40])),
+            "outcome": dice.pick("cleared", "gaming", "GAMING", "Cleared", "inconclusive", ""),
+        }
+        for number in range(50)
+    ]
+    return dict(zip(SEASON_TABLES, (dice.in_arrival_order(dice.with_repeats(events)), reviews)))
+
+
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     """Small tables full of ties, repeats, nulls, hot keys, odd text and boundary times."""
     dice = _Dice(seed)
@@ -180,4 +194,4 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         table: dice.in_arrival_order(dice.with_repeats([_record(dice) for _ in range(count)]))
         for table, count in zip(ARCHIVE_TABLES.values(), (900, 400, 120))
     }
-    return {**_games(dice), **_feeds(dice), **archive}
+    return {**_games(dice), **_feeds(dice), **archive, **_season(dice)}

@@ -1,5 +1,7 @@
 """The jobs that start from CSV files. The people and the damaged rows are made up."""
 
+import math
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -7,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from podium.cli import main
 from podium.games.jobs import load_editions, run_medal_rankings
-from podium.sources.csv_files import infer_types, read_csv_text
+from podium.sources.csv_files import infer_types, read_csv, read_csv_text
 from podium.sources.stored import PartitionedTable
 from tests.helpers import assert_same_rows, rows_of, stored_json
 
@@ -105,3 +107,15 @@ def test_types_are_the_narrowest_that_fit_every_field(spark, tmp_path):
             for place, (name, texts) in enumerate(columns.items(), 1)
         ],
     )
+
+
+def test_a_csv_file_without_a_schema_comes_back_typed(spark, tmp_path):
+    (tmp_path / "made_up.csv").write_text(
+        'a.b,big,height(m),day,text,none\n+007,3000000000,1e3,2020-02-29, x ,\n,1,-inf,,"1,""2",""\n'
+    )
+    typed = read_csv(spark, str(tmp_path))
+    assert [kind for _, kind in typed.dtypes] == "int bigint double date string string".split()
+    assert [tuple(row) for row in typed.collect()] == [
+        (7, 3_000_000_000, 1000.0, date(2020, 2, 29), " x ", None),
+        (None, 1, -math.inf, None, '1,"2', None),
+    ]

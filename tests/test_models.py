@@ -180,3 +180,14 @@ def test_a_single_profile_makes_a_single_segment(spark, tables, users):
     rows = [{"user_id": str(user), "category": "a"} for user in range(users)]
     result = models.user_segments(spark, tables(practice_submissions=rows))
     assert sorted(rows_of(result)) == [(str(user), 1, 0, 0.0) for user in range(users)]
+
+
+def test_gaming_is_learnt_from_early_verdicts_and_found_in_later_ones(spark, medium_dir, tmp_path):
+    accounts = models.predict_gaming(spark, medium_dir, str(tmp_path)).collect()
+    [(active,)] = fetch(medium_dir, "SELECT count(DISTINCT user_id) FROM season_events")
+    assert len(accounts) == active
+    gaming, cleared = (
+        [row.probability for row in accounts if row.held_out and row.verdict == verdict]
+        for verdict in ("gaming", "cleared")
+    )
+    assert sum(a > b for a in gaming for b in cleared) > 0.75 * len(gaming) * len(cleared) > 0

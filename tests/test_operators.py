@@ -1,21 +1,31 @@
 """The skew-proof operators against plain Spark or brute force, on rows with a hot key."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from podium.operators import set_similarity
 from podium.operators.edit_distance import close_texts
 from podium.operators.graphs import connected_components
-from podium.operators.joins import RepeatedJoin, skew_join
+from podium.operators.joins import RepeatedJoin, pair_join, skew_join
 from podium.operators.nesting import concatenate, paginate
-from podium.operators.ranking import rank_rows, top_k
+from podium.operators.ranking import number_rows, rank_rows, top_k
 from podium.operators.set_similarity import similar_sets
-from podium.operators.windows import SLICE, running, running_balance, sliced, sliced_window, whole
+from podium.operators.slices import SLICE, Descending, Slices, sort_keys
+from podium.operators.windows import running, running_balance, sliced_window, whole
 from podium.sources.scratch import materialize
-from tests.helpers import assert_same_rows, physical_plan, rows_of, settings
+from tests.helpers import (
+    SIXTEEN_TASKS,
+    assert_same_rows,
+    largest_share,
+    physical_plan,
+    rows_of,
+    settings,
+)
 from tests.made_up import ASTRAL
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -33,13 +43,8 @@ def skewed(spark):
     )
 
 
-def largest_share(rows, by) -> float:
-    sizes = [row["count"] for row in rows.groupBy(by).count().collect()]
-    return max(sizes) / sum(sizes)
-
-
 def test_slices_split_a_hot_group(skewed):
-    assert largest_share(sliced(skewed, ["key", "id"]), SLICE) < 0.35
+    assert largest_share(Slices(skewed, ["key", "id"]).gathered(), F.spark_partition_id()) < 0.35
 
 
 def test_sliced_window_equals_plain_windows(skewed):
@@ -47,7 +52,7 @@ def test_sliced_window_equals_plain_windows(skewed):
     group = Window.partitionBy("key")
     actual = sliced_window(
         skewed,
-        order,
+        ["key", Descending("id")],
         a=running(F.sum, value, ["key"]),
         b=running(F.max, value, ["key"]),
         c=whole(F.min, F.col("id"), ["key"]),
@@ -65,6 +70,27 @@ def test_sliced_window_equals_plain_windows(skewed):
     assert_same_rows(actual, expected)
 
 
+def test_numbering_shuffles_the_rows_once(skewed):
+    plan = physical_plan(number_rows(skewed, ["key"], ["id"]))
+    of_the_rows = plan.partition("BroadcastExchange")[0]
+    assert of_the_rows.count("Exchange") == 1 and "from_json" not in plan
+
+
+def test_slices_follow_the_order_of_every_type_in_both_directions(spark):
+    rows = spark.range(600).selectExpr(
+        "elt(int(id % 4) + 1, '', string(X'FF'), '\\\\\"', NULL) AS text",
+        "double(elt(int(id % 5) + 1, 'nan', '-inf', '-0.0', '0.1', NULL)) AS number",
+        "timestamp_ntz'2024-03-10 02:30:00' + make_dt_interval(0, 0, 0, id % 7 / 1e6) AS moment",
+        "struct(id % 3 = 0 AS flag, decimal(id) AS amount) AS nested",
+    )
+    order = [Descending("number"), "moment", Descending("nested")]
+    position = F.row_number().over(Window.partitionBy("text").orderBy(*sort_keys(order)))
+    with settings(spark, {"spark.sql.shuffle.partitions": 13}):
+        numbered = number_rows(rows, ["text"], order)
+        assert largest_share(Slices(rows, order).rows, SLICE) < 0.1
+    assert_same_rows(numbered, rows.withColumn("position", position))
+
+
 def test_running_balance_carries_its_peak_across_slices(skewed):
     rows, window = skewed.dropna(subset=["value"]), Window.partitionBy("key").orderBy("id")
     expected = (
@@ -91,8 +117,8 @@ def test_ties_share_a_rank_across_slices(spark, skewed, group, slices):
 
 @pytest.mark.parametrize("k", [3, 1200])
 def test_top_k_with_small_and_large_k(skewed, k):
-    order = [F.desc("value"), "id"]
-    numbered = skewed.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy(order)))
+    order, window = [Descending("value"), "id"], Window.partitionBy("key")
+    numbered = skewed.withColumn("n", F.row_number().over(window.orderBy(F.desc("value"), "id")))
     assert_same_rows(top_k(skewed, ["key"], order, k), numbered.where(F.col("n") <= k))
 
 
@@ -108,8 +134,9 @@ def test_concatenate_keeps_the_order_across_slices(skewed):
 
 
 def test_pages_are_full_and_in_order(skewed):
-    pages = paginate(skewed, [], ["id"], 1300).groupBy("page").agg(F.min("id"), F.max("id"))
-    assert_same_rows(pages, [(0, 0, 1299), (1, 1300, 2599), (2, 2600, 2999)])
+    pages = paginate(skewed, [], ["id"], 1300).groupBy("page", "pages")
+    extents = pages.agg(F.min("id"), F.max("id"))
+    assert_same_rows(extents, [(1, 3, 0, 1299), (2, 3, 1300, 2599), (3, 3, 2600, 2999)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -126,6 +153,14 @@ def test_skew_join_spreads_exact_copies_and_matches_other_number_types(spark):
     assert largest_share(joined, F.spark_partition_id()) < 0.6
 
 
+def test_pair_join_equals_a_plain_join_and_spreads_the_pairs(spark, skewed):
+    left, right = skewed.where("id < 300"), skewed.where("id < 60").toDF("key", "other", "partner")
+    with settings(spark, SIXTEEN_TASKS):
+        pairs = pair_join(left, right, ["key"])
+        assert_same_rows(pairs, left.join(right, "key"))
+        assert largest_share(pairs, F.spark_partition_id()) < 0.25
+
+
 def test_repeated_join_shuffles_its_rows_only_once(skewed):
     table = materialize(skewed.groupBy("key").count())
     with RepeatedJoin(skewed, ["key"]) as prepared:
@@ -190,3 +225,17 @@ def test_similar_sets_finds_every_pair(spark, threshold, part_size):
     table = spark.createDataFrame([*rows, *rows[:50], (0, None), (None, 1)], "who int, what int")
     found = similar_sets(table, "who", "what", threshold, part_size=part_size)
     assert_same_rows(found, expected)
+
+
+def test_candidates_grow_slower_than_all_pairs_on_a_small_catalogue(spark):
+    def candidates(owners: int) -> int:
+        dice = random.Random(owners)
+        rows = [
+            (str(owner), 15, item, place)
+            for owner in range(owners)
+            for place, item in enumerate(sorted(dice.sample(range(120), 15)), 1)
+        ]
+        items = spark.createDataFrame(rows, "set_id string, size long, item int, place long")
+        return set_similarity._candidates(materialize(items), Fraction(3, 5)).count()
+
+    assert candidates(4000) < 8 * candidates(1000)

@@ -1,23 +1,40 @@
 """Every query against its DuckDB SQL: on the sample tables, on awkward ones and on empty ones."""
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from podium.plans import catalog, equivalent_sql
-from tests.helpers import AS_IF_LARGE, assert_matches_sql, checked_together, physical_plan, settings
+from podium.sources.scratch import materialize
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, checked_together, settings
 
 QUERIES, STATEMENTS = catalog(), equivalent_sql()
 NEVER_PLANNED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+@pytest.fixture(scope="module")
+def every_plan_checked():
+    """Check the plan of whatever is collected or written, intermediate tables included."""
+
+    def checked(action):
+        def run(table: DataFrame):
+            plan = table._jdf.queryExecution().sparkPlan().toString()
+            assert not [name for name in NEVER_PLANNED if name in plan], f"bad plan:\n{plan}"
+            return action(table)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "collect", checked(DataFrame.collect))
+        patch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+        yield
+
+
 @pytest.fixture(scope="module", params=["small_dir", "awkward_dir", "empty_dir"])
-def comparisons(request, spark):
+def comparisons(request, spark, every_plan_checked):
     data_dir = request.getfixturevalue(request.param)
 
     def check(name: str) -> None:
-        result = QUERIES[name](spark, data_dir)
-        plan = physical_plan(result)
-        assert not [operator for operator in NEVER_PLANNED if operator in plan]
-        assert_matches_sql(result, STATEMENTS[name], data_dir)
+        assert_matches_sql(QUERIES[name](spark, data_dir), STATEMENTS[name], data_dir)
 
     with settings(spark, AS_IF_LARGE if request.param == "awkward_dir" else {}):
         with checked_together(request, check) as checks:
@@ -27,3 +44,8 @@ def comparisons(request, spark):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(comparisons, name):
     comparisons[name].result()
+
+
+def test_a_cross_join_cannot_hide_behind_a_stored_copy(spark, every_plan_checked):
+    with pytest.raises(AssertionError, match="bad plan"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
