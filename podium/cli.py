@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from podium.coding.reports import REPORTS
 from podium.games.data import Games
-from podium.games.jobs import load_editions, run_medal_rankings
+from podium.games.jobs import load_editions, load_inferred, run_medal_rankings
 from podium.games.summaries import run_sql
 from podium.plans import catalog
 from podium.session import build_session
@@ -18,9 +18,10 @@ from podium.sources.brokers import TOPICS, Broker, FolderBroker, KafkaBroker, To
 from podium.sources.schemas import GAMES_TABLES
 from podium.sources.stored import StoredTable, read_output
 from podium.streaming.consumers import log_to_reports, report_on_topic
-from podium.streaming.router import route_log, stream_log
+from podium.streaming.router import Log, route_log
 
 _KAFKA_PREFIX = "kafka://"
+_LOG_FORMATS = {"text": Log.of_text, "parquet": Log.of_parquet}
 _SHOWN_ROWS = 20
 
 
@@ -62,9 +63,15 @@ def _load_athletes(spark: SparkSession, args: Namespace) -> None:
     load_editions(spark, {args.year: args.file}, args.output, args.multiline)
 
 
+def _load_csv(spark: SparkSession, args: Namespace) -> None:
+    """Load five CSV files with types inferred from their text, and print their profile."""
+    files = [getattr(args, name) for name in GAMES_TABLES]
+    load_inferred(spark, *files, args.output, args.multiline).show(1000)
+
+
 def _route(spark: SparkSession, args: Namespace) -> None:
     """Publish the new lines of a log on three topics."""
-    log = stream_log(spark, args.log, args.output, args.format)
+    log = _LOG_FORMATS[args.format](spark, args.log, args.output)
     route_log(log, _broker(spark, args.broker), args.output, Topics(*args.topics), args.interval)
 
 
@@ -76,9 +83,9 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
 
 def _reports(spark: SparkSession, args: Namespace) -> None:
     """Take a log through the topics to all three reports."""
-    log = stream_log(spark, args.log, args.output, args.format)
+    log = _LOG_FORMATS[args.format](spark, args.log, args.output)
     broker = _broker(spark, args.broker) if args.broker else None
-    log_to_reports(log, args.output, Topics(*args.topics), broker)
+    log_to_reports(log, args.output, Topics(*args.topics), broker, args.interval)
 
 
 def _show(spark: SparkSession, args: Namespace) -> None:
@@ -111,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, "data_dir", "statement")
     rankings = command("medal-rankings", _medal_rankings, *GAMES_TABLES, "output")
     athletes = command("load-athletes", _load_athletes, "year", "file", "output")
+    inferred = command("load-csv", _load_csv, *GAMES_TABLES, "output")
     route = command("route", _route, "log", "broker", "output")
     consume = command("consume", _consume, "report", "broker", "topic", "output")
     reports = command("reports", _reports, "log", "output")
@@ -118,12 +126,12 @@ def _parser() -> argparse.ArgumentParser:
 
     for sub in (query, sql):
         sub.add_argument("--output", help="store the result in this folder")
-    for sub in (rankings, athletes):
+    for sub in (rankings, athletes, inferred):
         sub.add_argument("--multiline", action="store_true", help="allow quoted line breaks")
     for sub in (route, reports):
-        sub.add_argument("--format", choices=("text", "parquet"), default="text")
+        sub.add_argument("--format", choices=_LOG_FORMATS, default="text")
         sub.add_argument("--topics", nargs=3, default=TOPICS, metavar=Topics._fields)
-    for sub in (route, consume):
+    for sub in (route, consume, reports):
         sub.add_argument("--interval", help='keep running, with a batch every "30 seconds", say')
     reports.add_argument("--broker", help=broker_help)
     show.add_argument("--rows", type=int, default=_SHOWN_ROWS)
@@ -132,14 +140,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    parser = _parser()
-    args = parser.parse_args(arguments)
+    args = _parser().parse_args(arguments)
     if args.command == "list":
         for name, query in catalog().items():
             print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
         return
-    if args.command == "route" and args.interval and args.format == "text":
-        parser.error("text logs are picked up once per run; schedule the command instead")
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("podium").setLevel(logging.INFO)
     args.run(SparkSession.getActiveSession() or build_session(f"podium {args.command}"), args)

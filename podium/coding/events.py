@@ -65,10 +65,16 @@ def end_of_log(log: DataFrame) -> int | None:
     return _tagged(log, records.END_MARKER).agg(F.min("seq")).first()[0]
 
 
+def ends_feed(payload: Column) -> Column:
+    """Whether a message is an end marker. Only those that spell it, or escape it, are decoded."""
+    text = payload.cast("string")
+    may_end = text.contains(records.END_MARKER) | text.contains(r"\u004")
+    return F.when(may_end, F.get(records.decode(payload), 0)).eqNullSafe(records.END_MARKER)
+
+
 def end_of_topic(messages: DataFrame) -> int | None:
-    """The `seq` of the first end marker among messages that the router has encoded."""
-    candidates = messages.where(F.col("payload").cast("string").contains(records.END_MARKER))
-    return decode_messages(candidates).where(records.is_end_marker()).agg(F.min("seq")).first()[0]
+    """The `seq` of the first end marker among some messages, if there is one."""
+    return messages.where(ends_feed(F.col("payload"))).agg(F.min("seq")).first()[0]
 
 
 def after(end: int | None) -> Column:

@@ -7,9 +7,18 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Apply an action to all items at once, under the caller's job group; keep their order."""
+def side_by_side(
+    spark: SparkSession, action: Callable, items: Iterable, on_interrupt: Callable = lambda: None
+) -> list:
+    """Apply an action to all items at once, under the caller's job group; keep their order.
+
+    All actions are waited for, so those that never end by themselves need `on_interrupt`.
+    """
     items = list(items)
     with ThreadPoolExecutor(max(len(items), 1)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in started]
+        try:
+            return [future.result() for future in started]
+        except KeyboardInterrupt:
+            on_interrupt()
+            raise

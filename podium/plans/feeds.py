@@ -7,50 +7,52 @@ from podium.coding import audits, events
 from podium.coding.reports import CompetitionReport, PracticeReport, Report, UserReport, backfill
 from podium.sources.brokers import TOPICS, FolderBroker
 from podium.sources.scratch import new_folder
-from podium.sources.streams import replay_in_order, stream_folder, stream_table
+from podium.sources.streams import follow_table, stream_table
 from podium.sources.tables import read_table
 from podium.streaming import consumers, router
 
 
+def _streamed_log(spark: SparkSession, data_dir: str, output: str) -> router.Log:
+    return router.Log(stream_table(spark, data_dir, "platform_log", output))
+
+
 def route_log_job(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Stream the log into three topics and return what they hold."""
     output = output or new_folder(spark, "routing")
     broker = FolderBroker(spark, f"{output}/topics")
-    router.route_log(stream_table(spark, data_dir, "platform_log", output), broker, output)
+    router.route_log(_streamed_log(spark, data_dir, output), broker, output)
     return router.topic_contents(broker)
 
 
-def _replayed_report(
+def _report(
     spark: SparkSession, data_dir: str, report: Report, topic: str, output: str
 ) -> DataFrame:
     output = output or new_folder(spark, f"{topic}-report")
-    messages = read_table(spark, data_dir, "topic_messages").where(F.col("topic") == topic)
-    broker = FolderBroker(spark, *replay_in_order(messages, f"{output}/replay/{topic}"))
-    return consumers.report_on_topic(report, broker, topic, output)
+    own = F.col("topic") == topic
+    broker = FolderBroker(spark, *follow_table(spark, data_dir, "topic_messages", output, own))
+    end = events.end_of_topic(broker.read(topic))
+    return consumers.report_on_topic(report, broker, topic, output, end=end)
 
 
 def practice_report_job(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Stream the practice topic; report the most used languages and the hardest categories."""
-    return _replayed_report(spark, data_dir, PracticeReport(), TOPICS.problems, output)
+    return _report(spark, data_dir, PracticeReport(), TOPICS.problems, output)
 
 
 def competition_report_job(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Stream the contest topic; report every participant's points."""
-    return _replayed_report(spark, data_dir, CompetitionReport(), TOPICS.competitions, output)
+    return _report(spark, data_dir, CompetitionReport(), TOPICS.competitions, output)
 
 
 def user_report_job(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Stream the mixed topic; report the best contributors and every submitter's rating."""
-    return _replayed_report(spark, data_dir, UserReport(), TOPICS.users, output)
+    return _report(spark, data_dir, UserReport(), TOPICS.users, output)
 
 
 def log_to_reports_job(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
     """Stream the log through three topics and three consumers to all three reports."""
     output = output or new_folder(spark, "reports")
-    log = read_table(spark, data_dir, "platform_log")
-    replay = replay_in_order(log, f"{output}/replay/platform_log")
-    stream = stream_folder(spark, replay.path, log.schema, replay.files_per_batch)
-    return consumers.log_to_reports(stream, output)
+    return consumers.log_to_reports(_streamed_log(spark, data_dir, output), output)
 
 
 def backfill_reports(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:

@@ -151,7 +151,7 @@ def solution_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _report_lines(log: DataFrame, report: reports.Report) -> DataFrame:
     totals = materialize(report.totals(events.tokenize_log(events.until_end(log))))
-    return report.documents(report.results(totals)).select(F.to_json("document").alias("document"))
+    return report.documents(report.results(totals))
 
 
 def json_report(spark: SparkSession, data_dir: str) -> DataFrame:

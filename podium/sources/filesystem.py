@@ -14,6 +14,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_version(spark: SparkSession, path: str) -> str | None:
+    """A name that changes when the file at the path does; None if the path is not a file's."""
+    system, location = _locate(spark, path)
+    if not system.exists(location) or (status := system.getFileStatus(location)).isDirectory():
+        return None
+    return f"{status.getLen()}_{status.getModificationTime()}"
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, sorted."""
     system, location = _locate(spark, pattern)

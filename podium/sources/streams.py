@@ -1,11 +1,11 @@
-"""Parquet folders as streams, and archived tables replayed as if they were arriving now."""
+"""Parquet tables as streams that take in whatever has been added since the last run."""
 
 import math
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -15,13 +15,14 @@ from podium.sources import filesystem
 from podium.sources.schemas import schema_of
 from podium.sources.tables import table_path
 
-REPLAY_BATCHES = 3
+# What has piled up is worked off in at least this many batches, so that results appear early.
+FEWEST_BATCHES = 3
 
 _SMALLEST_PIECE, _LARGEST_PIECE = 128 * 2**10, 128 * 2**20
 
 
-class Replay(NamedTuple):
-    """A folder of files, and how many of them make one batch."""
+class Feed(NamedTuple):
+    """A folder to follow, and how many of its files make one batch."""
 
     path: str
     files_per_batch: int
@@ -43,50 +44,66 @@ def stream_folder(
     """The Parquet files of a folder as a stream, oldest first, later arrivals included."""
     limit = files_per_batch or default_files_per_batch(spark)
     reader = file_stream_reader(spark).option("maxFilesPerTrigger", limit)
-    return reader.schema(schema).parquet(path)
+    return reader.schema(schema).parquet(path).select(*schema.names)
 
 
-def _pieces_per_batch(table: DataFrame, batches: int) -> int:
+def _pieces_per_batch(table: DataFrame) -> int:
     """One file per task, unless that would make the files tiny or huge."""
-    size = estimated_bytes(table) / batches
+    size = estimated_bytes(table) / FEWEST_BATCHES
     pieces = min(shuffle_tasks(table.sparkSession), int(size / _SMALLEST_PIECE))
     return max(pieces, math.ceil(size / _LARGEST_PIECE), 1)
 
 
-def _lay_out_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
-    """The path of a finished layout. A resumed stream must find the very files that it knows."""
-    finished = filesystem.glob(spark, f"{folder}/*/_FINISHED")
-    if finished:
-        return finished[0].removesuffix("/_FINISHED")
-    path = f"{folder}/{uuid.uuid4().hex}"
-    write(path)
-    filesystem.make_folder(spark, f"{path}/_FINISHED")
-    return path
-
-
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, pieces: str, batches: int = 1
-) -> DataFrame:
-    """A Parquet file or folder as a stream of at least that many batches, in no special order.
-
-    A folder with enough files is followed in place. Anything else is first cut up, once, into the
-    folder `pieces`, and every stream that is given that folder stays on those.
+def _cut_up(table: DataFrame, version: str, pieces: str) -> None:
+    """Add to the pieces those rows of this version of the table that they do not hold yet."""
+    spark, new = table.sparkSession, table
+    cuts = filesystem.glob(spark, f"{pieces}/cut=*")
+    if cuts and cuts[-1].endswith(f"_{version}"):
+        return
+    if cuts:
+        taken = spark.read.schema(table.schema).parquet(*cuts)
+        if not taken.exceptAll(table).isEmpty():
+            raise ValueError(f"the input no longer has all rows that were streamed through {pieces}")
+        new = table.exceptAll(taken)
+    draft = f"{pieces}/_drafts/{uuid.uuid4().hex}"
+    new.repartition(FEWEST_BATCHES * _pieces_per_batch(table)).write.parquet(draft)
+    filesystem.rename(spark, draft, f"{pieces}/cut={len(cuts):08d}_{version}")
+
+
+def follow(
+    spark: SparkSession, path: str, schema: StructType, pieces: str, where: Column | str = "true"
+) -> Feed:
+    """Where a stream finds a Parquet table, including all that has been added since its last run.
+
+    A folder is followed in place, however few files it has. Spark can neither split a lone file
+    between batches nor notice that it was rewritten, so its rows that meet `where` are cut up into
+    the job's own folder `pieces`. If the file has grown, the new rows are added there; if rows have
+    gone from it, that is an error.
     """
-    files = filesystem.count(spark, f"{path}/[^._]*")
-    if files < batches or filesystem.exists(spark, pieces):
-        table = spark.read.schema(schema).parquet(path)
-        files = batches * _pieces_per_batch(table, batches)
-        path = _lay_out_once(spark, pieces, table.repartition(files).write.parquet)
-    files_per_batch = default_files_per_batch(spark)
-    if batches > 1:
-        files_per_batch = min(files // batches, files_per_batch)
-    return stream_folder(spark, path, schema, files_per_batch)
+    table = spark.read.schema(schema).parquet(path)
+    in_place, version = f"{pieces}/_IN_PLACE", filesystem.file_version(spark, path)
+    if version and filesystem.exists(spark, in_place):
+        raise ValueError(f"{path} was followed as a folder and cannot be resumed as a file")
+    if version or filesystem.count(spark, f"{pieces}/cut=*"):
+        _cut_up(table.where(where).select(*schema.names), version or uuid.uuid4().hex, pieces)
+        path, table = pieces, spark.read.schema(schema).parquet(pieces)
+    else:
+        filesystem.make_folder(spark, in_place)
+    files = max(len(table.inputFiles()) // FEWEST_BATCHES, 1)
+    return Feed(path, min(files, default_files_per_batch(spark)))
+
+
+def follow_table(
+    spark: SparkSession, data_dir: str, name: str, output: str, where: Column | str = "true"
+) -> Feed:
+    """Follow an input table for the job with this output folder."""
+    return follow(spark, table_path(data_dir, name), schema_of(name), f"{output}/input/{name}", where)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, output: str) -> DataFrame:
     """An input table as a stream of several batches, for the job with this output folder."""
-    path, pieces = table_path(data_dir, name), f"{output}/replay/{name}"
-    return stream_parquet(spark, path, schema_of(name), pieces, REPLAY_BATCHES)
+    feed = follow_table(spark, data_dir, name, output)
+    return stream_folder(spark, feed.path, schema_of(name), feed.files_per_batch)
 
 
 def split_by_arrival(rows: DataFrame, loads: int) -> Iterator[DataFrame]:
@@ -98,16 +115,3 @@ def split_by_arrival(rows: DataFrame, loads: int) -> Iterator[DataFrame]:
         yield remaining.where(F.col("seq") <= end)
         remaining = rows.where(F.col("seq") > end)
     yield remaining
-
-
-def replay_in_order(rows: DataFrame, folder: str, batches: int = REPLAY_BATCHES) -> Replay:
-    """Lay a table out in a folder, once, so that a stream meets it in batches of rising `seq`."""
-    largest_batch = default_files_per_batch(rows.sparkSession) * _LARGEST_PIECE
-    batches = max(batches, math.ceil(estimated_bytes(rows) / largest_batch))
-    files_per_batch = _pieces_per_batch(rows, batches)
-
-    def write(path: str) -> None:
-        for load in split_by_arrival(rows, batches):
-            load.repartition(files_per_batch, "seq").write.mode("append").parquet(path)
-
-    return Replay(_lay_out_once(rows.sparkSession, folder, write), files_per_batch)

@@ -9,15 +9,22 @@ from podium.coding.contests import (
     scored_submissions,
     skipped_submissions,
 )
-from podium.games.awards import COMPETITOR, TOTALS, athlete_totals
+from podium.games.awards import COMPETITOR, RESULT_KEY, TOTALS, competitor_totals, medal_tallies
 from podium.games.data import Games
 from podium.games.rankings import leading_athletes
 from podium.operators.joins import skew_join
 from podium.rules import CONTEST_RULES, ContestRules
+from podium.sources.scratch import materialize, release
 from podium.sources.stored import StoredTable, last_by, sums
-from podium.streaming.runner import cached, keep_current, live_table, newest, run_batches
-
-_LISTED_COMPETITIONS = 100
+from podium.streaming.runner import (
+    buckets_of,
+    cached,
+    keep_current,
+    live_table,
+    newest,
+    run_batches,
+    touched_by,
+)
 
 
 def live_leaderboard(
@@ -33,17 +40,6 @@ def live_leaderboard(
     return keep_current(totals, PARTICIPANT, output, "leaderboard", interval, beside)
 
 
-def _of_participants(verdicts: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored verdicts of the participants in a batch.
-
-    Few competitions run at a time; if so, naming them lets the scan skip all finished ones.
-    """
-    running = batch.select("competition_id").distinct().take(_LISTED_COMPETITIONS + 1)
-    if len(running) <= _LISTED_COMPETITIONS:
-        verdicts = verdicts.where(F.col("competition_id").isin([row[0] for row in running]))
-    return skew_join(verdicts, batch.select(*PARTICIPANT).distinct(), PARTICIPANT, "left_semi")
-
-
 def rejudged_leaderboard(
     contests: DataFrame,
     output: str,
@@ -58,14 +54,14 @@ def rejudged_leaderboard(
     spark = contests.sparkSession
     submission = [*PARTICIPANT, "submission_id"]
     latest = last_by(["sent_at", "seq"], "earned")
-    verdicts = live_table(spark, f"{output}/verdicts", submission, latest, "competition_id")
+    verdicts = live_table(spark, f"{output}/verdicts", submission, latest, found_by=PARTICIPANT)
     scores = newest("submissions", "total", "points")
     leaderboard = live_table(spark, f"{output}/leaderboard", PARTICIPANT, scores)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             verdicts.upsert(str(batch_id), batch)
-            current = verdicts.read(lambda rows: _of_participants(rows, batch))
+            current = verdicts.read(touched_by(batch, PARTICIPANT))
             totals = participant_totals(current, F.lit(batch_id).alias("batch_id"))
             leaderboard.upsert(str(batch_id), totals)
 
@@ -79,15 +75,28 @@ def medal_standings(
 ) -> DataFrame:
     """Keep each sport's top k in `<output>/standings` while a stream of raw medals arrives.
 
-    Each batch is tallied before it meets the Games' entries and is added to `<output>/totals`.
+    The entries are prepared once per run. A batch is tallied, meets only its own athletes' entries
+    and is added to `<output>/totals`. As scores only rise, the new leaders are found among the
+    previous ones and those athletes.
     """
-    spark = medals.sparkSession
-    totals = live_table(spark, f"{output}/totals", COMPETITOR, sums(*TOTALS))
+    spark, athlete = medals.sparkSession, ["id"]
+    totals = live_table(spark, f"{output}/totals", COMPETITOR, sums(*TOTALS), found_by=athlete)
     standings = StoredTable(spark, f"{output}/standings", keep_history=False)
+    [(bucket, of_id)] = buckets_of(athlete).items()
+    entries = games.entries.selectExpr(*RESULT_KEY, "name", f"{of_id} AS {bucket}")
+    entries = materialize(entries.sortWithinPartitions(bucket))
+    only_rise = all(weight >= 0 for weights in games.points.values() for weight in weights)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        totals.upsert(str(batch_id), athlete_totals(games.with_medals(batch)))
-        standings.replace(leading_athletes(totals.read(), k), load=str(batch_id))
+        with cached(medal_tallies(games.with_medals(batch))) as tallies:
+            awarded = skew_join(touched_by(tallies, athlete)(entries), tallies, RESULT_KEY)
+            totals.upsert(str(batch_id), competitor_totals(awarded))
+            contenders, earlier = None, standings.loads()
+            if only_rise and earlier and earlier[-1].endswith(f".top{k}"):
+                ids = standings.read().select(athlete).union(tallies.select(athlete))
+                contenders = touched_by(ids, athlete)
+            standings.replace(leading_athletes(totals.read(contenders), k), f"{batch_id}.top{k}")
 
     run_batches(medals, update, output, interval)
+    release(entries)
     return standings.read()

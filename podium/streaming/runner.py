@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from podium.operators.joins import skew_join
 from podium.session import is_local
-from podium.sources.stored import KeyedTable
+from podium.sources.stored import KeyedTable, Narrow
 from podium.sources.tables import empty_table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -28,7 +29,8 @@ _STATE_DEFAULTS = {
 }
 _STARTING = Lock()
 _BATCHES_BETWEEN_REWRITES = 16
-_POLL_SECONDS = 0.5
+_BUCKETS = 4096
+_POLL_SECONDS = 0.2
 
 
 @contextmanager
@@ -75,6 +77,13 @@ def run_streams(
             query.stop()
 
 
+def batch_writer(stream: DataFrame, handler: BatchHandler) -> DataStreamWriter:
+    """A writer that gives the new or changed rows of each batch to a handler."""
+    # The first such writer sets up calls from the JVM to Python, which two threads must not both do.
+    with _STARTING:
+        return stream.writeStream.outputMode("update").foreachBatch(handler)
+
+
 def run_batches(
     stream: DataFrame,
     handler: BatchHandler,
@@ -82,6 +91,7 @@ def run_batches(
     interval: str | None = None,
     until: Callable[[], bool] | None = None,
     beside: Mapping[str, DataStreamWriter] | None = None,
+    name: str = "main",
 ) -> None:
     """Give the new or changed rows of each batch to a handler, which must tolerate a replay.
 
@@ -95,8 +105,8 @@ def run_batches(
         handled = True
 
     spark = stream.sparkSession
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle)
-    run_streams(spark, {"main": writer, **(beside or {})}, output, interval, until)
+    writers = {name: batch_writer(stream, handle), **(beside or {})}
+    run_streams(spark, writers, output, interval, until)
     if not handled:
         handler(empty_table(spark, stream.schema), -1)
 
@@ -115,17 +125,38 @@ def finish_replay(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
+def buckets_of(keys: Sequence[str]) -> dict[str, str]:
+    """For each key column, the name and SQL of its hash bucket, by which its rows are found."""
+    return {f"{key}_bucket": f"int(pmod(xxhash64({key}), {_BUCKETS}))" for key in keys}
+
+
 def live_table(
     spark: SparkSession,
     path: str,
     keys: Sequence[str],
     folds: Mapping[str, str],
-    sorted_by: str | None = None,
+    sorted_by: Sequence[str] = (),
+    found_by: Sequence[str] = (),
 ) -> KeyedTable:
-    """A keyed table to which most batches write only the keys that they change."""
-    return KeyedTable(
-        spark, path, keys, folds, sorted_by, _BATCHES_BETWEEN_REWRITES, keep_history=False
+    """A keyed table to which most batches write only the keys that they change.
+
+    It is also sorted by the buckets of the keys `found_by`, for reads through `touched_by`.
+    """
+    buckets = buckets_of(found_by)
+    folds, order = {**folds, **buckets}, [*sorted_by, *buckets]
+    return KeyedTable(spark, path, keys, folds, order, _BATCHES_BETWEEN_REWRITES, keep_history=False)
+
+
+def touched_by(batch: DataFrame, keys: Sequence[str]) -> Narrow:
+    """Picks the stored rows that have a batch's keys. The scan skips the buckets that it has not."""
+    buckets = buckets_of(keys)
+    touched = batch.selectExpr(*(f"collect_set({bucket})" for bucket in buckets.values())).first()
+    listed = " AND ".join(
+        f"{name} IN ({', '.join(map(str, numbers or [-1]))})" if len(numbers) < _BUCKETS else "true"
+        for name, numbers in zip(buckets, touched)
     )
+    present = batch.select(*keys).distinct()
+    return lambda rows: skew_join(rows.where(listed), present, keys, "left_semi")
 
 
 def newest(*columns: str) -> dict[str, str]:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from podium.functions.scoring import is_passed
 from podium.functions.times import day_of, time_slot
 from podium.sources.stored import DELETED
-from podium.streaming.runner import cached, live_table, run_batches
+from podium.streaming.runner import cached, live_table, run_batches, touched_by
 
 _KEY = ["user_id", "started_at"]
 _SESSION = [*_KEY, "ended_at", "submissions", "passed"]
@@ -60,20 +60,24 @@ def practice_sessions(
 ) -> DataFrame:
     """Keep `<output>/sessions`; a pause of more than the gap starts a new session.
 
-    A late row can join two sessions, which are then replaced by one.
+    A late row can join two sessions, which are then replaced by one. A batch reads only its own
+    users' sessions, from its first day on.
     """
     # A session that starts at a given time can only grow or be absorbed, so the maximum is current.
     folds = {name: f"max({name})" for name in ("ended_at", "submissions", "passed", DELETED)}
     # Parquet files can be skipped by a date, but not by a zoneless timestamp.
     folds["open_until"] = f"date(max(ended_at) + INTERVAL {gap_minutes:d} MINUTES)"
-    table = live_table(practice.sparkSession, f"{output}/sessions", _KEY, folds, "open_until")
+    table = live_table(
+        practice.sparkSession, f"{output}/sessions", _KEY, folds, ["open_until"], ["user_id"]
+    )
 
     def update(batch: DataFrame, batch_id: int) -> None:
         with cached(_slot_pieces(batch, gap_minutes)) as new:
             stored = new.limit(0)
             if table.loads():
                 first_day = new.agg(F.min(day_of("started_at"))).first()[0]
-                stored = table.read(lambda rows: rows.where(F.col("open_until") >= first_day))
+                is_open, of_users = F.col("open_until") >= first_day, touched_by(new, ["user_id"])
+                stored = table.read(lambda rows: of_users(rows.where(is_open)))
             table.upsert(str(batch_id), _changes(stored, new, gap_minutes))
 
     rows = practice.where("user_id IS NOT NULL").select("user_id", "sent_at", "status")

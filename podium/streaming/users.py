@@ -5,14 +5,22 @@ from pyspark.sql import functions as F
 
 from podium.coding.ratings import rated_submissions, rating_folds
 from podium.coding.users import counted_posts
-from podium.functions.scoring import is_passed
+from podium.functions.scoring import is_passed, reported, summed_upvotes
 from podium.functions.times import day_of
 from podium.operators.joins import skew_join
 from podium.rules import RATING_RULES, RatingRules
-from podium.sources.stored import DELETED, PartitionedTable
-from podium.streaming.runner import cached, finish_replay, keep_current, live_table, run_batches
-
-_SUBMISSION_DAY = ["user_id", "submission_id", "day"]
+from podium.sources.stored import DELETED
+from podium.streaming.runner import (
+    cached,
+    finish_replay,
+    keep_current,
+    live_table,
+    run_batches,
+    touched_by,
+)
+
+_SUBMISSION = ["user_id", "submission_id"]
+_SUBMISSION_DAY = [*_SUBMISSION, "day"]
 _POST = ["seq", *_SUBMISSION_DAY, "sent_at", "upvotes"]
 
 
@@ -32,7 +40,7 @@ def user_stats(
         .agg(
             F.count("delta").alias("submissions"),
             F.count("upvotes").alias("posts"),
-            F.sum("upvotes").alias("upvotes"),
+            reported(summed_upvotes()).alias("upvotes"),
             (rules.initial + F.sum("delta")).alias("total"),
         )
         .withColumn("rating", F.floor("total"))
@@ -94,14 +102,15 @@ def verified_upvotes(
     """Credit upvotes only for posts of the author's own submission, passed within the last day.
 
     Each verified post is appended once to `<output>/verified`. Either side may come first, however
-    late: both wait in `<output>/passes` and `<output>/waiting`, where a batch reads only its days.
-    A stream-stream join would instead pair every copy of a post with every copy of its pass.
+    late: both wait in `<output>/passes` and `<output>/waiting`, where a batch reads only its own
+    submissions and days. A stream-stream join would pair every copy of a post with every pass.
     """
     spark = practice.sparkSession
     bounds = {"first_at": "min(first_at)", "last_at": "max(last_at)"}
-    seen_passes = live_table(spark, f"{output}/passes", _SUBMISSION_DAY, bounds, "day")
-    waiting = live_table(spark, f"{output}/waiting", _POST, {DELETED: f"max({DELETED})"}, "day")
-    verified = PartitionedTable(spark, f"{output}/verified", "batch")
+    layout = {"sorted_by": ["day"], "found_by": _SUBMISSION}
+    seen_passes = live_table(spark, f"{output}/passes", _SUBMISSION_DAY, bounds, **layout)
+    waiting = live_table(spark, f"{output}/waiting", _POST, {DELETED: f"max({DELETED})"}, **layout)
+    verified = live_table(spark, f"{output}/verified", _POST, {"batch_id": "min(batch_id)"})
 
     def update(batch: DataFrame, batch_id: int) -> None:
         load = str(batch_id)
@@ -109,15 +118,19 @@ def verified_upvotes(
             return
         with cached(batch):
             first, last = batch.selectExpr("min(day) - 1", "max(day) + 1").first()
+            of_submissions = touched_by(batch, _SUBMISSION)
 
             def nearby(rows: DataFrame) -> DataFrame:
-                return rows.where(F.col("day").between(F.lit(first), F.lit(last)))
+                return of_submissions(rows.where(F.col("day").between(F.lit(first), F.lit(last))))
 
             seen_passes.upsert(load, batch.where("seq IS NULL"))
             new_posts = batch.where("seq IS NOT NULL").selectExpr(*_POST, f"false AS {DELETED}")
             matches = _verified(waiting.preview(new_posts, nearby), seen_passes.read(nearby))
-            done = verified.replace(batch_id, matches).withColumn(DELETED, F.lit(True))
-            waiting.upsert(load, new_posts.unionByName(done))
+            with cached(matches):
+                if not matches.isEmpty() or not verified.loads():
+                    verified.upsert(load, matches.withColumn("batch_id", F.lit(batch_id)))
+                done = matches.withColumn(DELETED, F.lit(True))
+                waiting.upsert(load, new_posts.unionByName(done))
 
     passes = (
         practice.where(is_passed())
@@ -132,6 +145,6 @@ def verified_upvotes(
         .groupBy("user_id")
         .agg(
             F.count("*").alias("verified_posts"),
-            F.expr("coalesce(sum(upvotes), 0)").alias("verified_upvotes"),
+            reported(F.zeroifnull(summed_upvotes())).alias("verified_upvotes"),
         )
     )

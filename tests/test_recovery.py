@@ -19,29 +19,32 @@ STREAMED_TABLES = ("medals", "platform_log", "topic_messages", *made_up.ARCHIVE_
 
 # For each job, the runs that die, as the number of the write after which they do. The two
 # appending jobs write only through Spark's own file sink, so they are stopped but not killed.
-STREAMS = {
-    **{name: [3] for name in QUERIES if name.startswith("stream_")},
-    "stream_verified_upvotes": [2, 2, 3],
+KILLS = {
+    **{name: [2] for name in QUERIES if name.startswith("stream_")},
+    "stream_rejudged_leaderboard": [3],
+    "stream_medal_standings": [3],
+    "stream_verified_upvotes": [2, 2, 1],
     "route_log_job": [],
     "decode_topic_messages": [],
-}
-OTHER_JOBS = {
-    "merge_new_games": [1, 1],
-    "merge_monthly_ratings": [1, 2],
-    "upsert_latest_verdicts": [1, 3],
+    "practice_report_job": [3],
     "competition_report_job": [4, 2],
+    "user_report_job": [1],
     "log_to_reports_job": [4],
+    "merge_new_games": [1, 1],
+    "merge_monthly_ratings": [1, 2],
+    "upsert_latest_verdicts": [2, 4],
 }
+FILES = 6
 
 
-def deliver(data: Path, half: int) -> str:
-    """Put one half of the awkward rows, in no order of time or `seq`, into a data folder."""
+def deliver(data: Path, files: int) -> str:
+    """Give each growing table that many sixths of the awkward rows, in no order of time or `seq`."""
     for table, rows in made_up.awkward_tables().items():
-        if table not in STREAMED_TABLES:
-            made_up.write_rows(data / f"{table}.parquet", table, rows)
-            continue
-        for part in range(3 * half, 3 * half + 3):
-            made_up.write_rows(data / f"{table}.parquet/{part}.parquet", table, rows[part::6])
+        folder, parts = data / f"{table}.parquet", FILES if table in STREAMED_TABLES else 1
+        folder.mkdir(parents=True, exist_ok=True)
+        for part in range(files if table in STREAMED_TABLES else 1):
+            if not (file := folder / f"{part}.parquet").exists():
+                made_up.write_rows(file, table, rows[part::parts])
     return str(data)
 
 
@@ -73,20 +76,23 @@ def recoveries(request, spark, awkward_dir, tmp_path_factory, run_until_killed):
 
     def check(name: str) -> None:
         data, output = root / name / "data", str(root / name / "output")
-        data_dir = deliver(data, half=0) if name in STREAMS else awkward_dir
 
-        def run_to_the_end() -> None:
+        def run_to_the_end(files: int) -> None:
+            data_dir = deliver(data, files)
             assert_matches_sql(QUERIES[name](spark, data_dir, output), STATEMENTS[name], data_dir)
 
-        kills = (STREAMS | OTHER_JOBS)[name]
-        for nth in kills:
-            run_until_killed(name, data_dir, output, nth)
-        if not kills:
-            run_to_the_end()
-        if name in STREAMS:
-            deliver(data, half=1)
-        run_to_the_end()
-        run_to_the_end()
+        # Games are merged whole. All other jobs start without a file and then see their input grow.
+        if name == "merge_new_games":
+            deliver(data, FILES)
+        else:
+            result = QUERIES[name](spark, deliver(data, 0), output)
+            assert result.collect() == []
+        for nth in KILLS[name]:
+            run_until_killed(name, deliver(data, 2), output, nth)
+        if not KILLS[name]:
+            run_to_the_end(1)
+        run_to_the_end(FILES)
+        run_to_the_end(FILES)
 
     with pytest.MonkeyPatch.context() as patch:
         # A few batches then also rewrite the live tables and remove their outdated versions.
@@ -95,7 +101,7 @@ def recoveries(request, spark, awkward_dir, tmp_path_factory, run_until_killed):
             yield checks
 
 
-@pytest.mark.parametrize("name", STREAMS | OTHER_JOBS)
+@pytest.mark.parametrize("name", KILLS)
 def test_job_resumes_and_a_further_run_changes_nothing(recoveries, name):
     recoveries[name].result()
 
@@ -109,9 +115,16 @@ def test_a_month_is_merged_without_the_earlier_ones_rows(spark, awkward_dir, tmp
     assert StoredTable(spark, str(tmp_path)).loads() == ["2024-02", "2024-03", "2024-04"]
 
 
-def test_overlapping_verdict_loads_count_each_row_once(spark, awkward_dir, tmp_path):
+def test_a_month_may_come_in_parts_and_with_late_rows(spark, awkward_dir, tmp_path):
+    submissions = Archive.load(spark, awkward_dir).submissions
+    for load in ("day(sent_at) < 11 AND seq % 5 != 0", "seq % 5 != 0", "seq % 5 = 0"):
+        merged = merge_monthly_ratings(submissions.where(load), str(tmp_path))
+    assert_matches_sql(merged, STATEMENTS["merge_monthly_ratings"], awkward_dir)
+
+
+def test_overlapping_and_out_of_order_verdict_loads_count_each_row_once(spark, awkward_dir, tmp_path):
     practice = Archive.load(spark, awkward_dir).practice
-    for load in ("seq < 0", "seq < 3000", "seq < 0", "seq > 1000"):
+    for load in ("seq > 4000", "seq < 0", "seq < 3000", "seq < 0", "seq > 1000"):
         current = upsert_verdicts(practice.where(load), str(tmp_path))
     assert_matches_sql(current, STATEMENTS["upsert_latest_verdicts"], awkward_dir)
     assert_same_rows(

@@ -10,7 +10,7 @@ from podium.coding.events import tokenize_log
 from podium.coding.reports import CompetitionReport, UserReport
 from podium.plans import feeds, live
 from podium.sources.brokers import FolderBroker, from_kafka_records, to_kafka_records
-from podium.sources.stored import PartitionedTable, StoredTable
+from podium.sources.stored import StoredTable, read_output
 from podium.sources.tables import read_table
 from podium.sources.text_logs import number_lines, text_lines
 from podium.streaming.consumers import report_on_topic
@@ -51,7 +51,7 @@ def test_text_files_arriving_over_two_runs(spark, tmp_path):
         os.utime(tmp_path / "logs" / name, (modified, modified))
         main(["reports", str(tmp_path / "logs"), str(tmp_path / "out"), "--topics", "a", "b", "c"])
     assert_reports(tmp_path / "out")
-    set_aside = PartitionedTable(spark, f"{tmp_path}/out/competitions/set_aside", "batch").read()
+    set_aside = read_output(spark, f"{tmp_path}/out/competitions/set_aside")
     reasons = [row.reason for row in set_aside.orderBy("seq").collect()]
     assert reasons == ["blank", "bad_time_taken", "end_marker"]
 
@@ -92,16 +92,20 @@ def test_reports_on_nothing_keep_their_shape(spark, tmp_path):
     assert_reports(tmp_path, empty)
 
 
-def test_large_reports_are_cut_into_pages(spark, tmp_path):
+def test_large_reports_are_cut_into_labelled_pages(spark, tmp_path):
     records = tokenize_log(spark.createDataFrame(enumerate(LOG[:8]), "seq long, line string"))
-    reports = {"competitions": CompetitionReport(page_size=1), "users": UserReport(page_size=1)}
+    reports = {"competitions": CompetitionReport(page_size=1), "users": UserReport(page_size=2)}
     for name, report in reports.items():
         report.publish(report.totals(records), str(tmp_path / name))
     pages = {
-        "competitions": [{"c_10": {"u_9": 1000}}, {"c_2": {"u_10": 0}}, {"c_2": {"u_9": 1974}}],
+        "competitions": [
+            {"c_10": {"u_9": 1000}},
+            {"competition_id": "c_2", "page": 1, "pages": 2, "points": {"u_10": 0}},
+            {"competition_id": "c_2", "page": 2, "pages": 2, "points": {"u_9": 1974}},
+        ],
         "users": [
-            {"best_contributor": ["u_7"], "user_elo_rating": {"u_10": 1215}},
-            {"best_contributor": [], "user_elo_rating": {"u_9": 1310}},
+            {"page": 1, "pages": 2, "best_contributor": ["u_7"], "user_elo_rating": {"u_10": 1215}},
+            {"page": 2, "pages": 2, "best_contributor": [], "user_elo_rating": {"u_9": 1310}},
         ],
     }
     assert_reports(tmp_path, pages)
@@ -130,11 +134,16 @@ def test_only_messages_before_the_first_end_marker_count(spark, tmp_path, batche
     result = report_on_topic(UserReport(), broker, "users", str(tmp_path), interval)
 
     assert rows_of(result) == [("best_contributor", "u", 110, 110)]
+    assert rows_of(read_output(spark, f"{tmp_path}/totals").select("upvotes")) == [(110,)]
     assert_same_rows(
-        PartitionedTable(spark, f"{tmp_path}/set_aside", "batch").read().select("seq", "reason"),
+        read_output(spark, f"{tmp_path}/set_aside").select("seq", "reason"),
         [(3, "end_marker"), (4, "after_eof"), (5, "end_marker"), (6, "after_eof")],
     )
 
+    made_up.write_rows(tmp_path / "topics/late.parquet", "topic_messages", [message(0), message(7)])
+    resumed = report_on_topic(UserReport(), broker, "users", str(tmp_path))
+    assert rows_of(resumed) == [("best_contributor", "u", 111, 111)]
+
 
 def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path, as_if_large):
     lines = [f"line {number}" for number in range(3000)]
@@ -147,8 +156,10 @@ def test_lines_keep_their_order_when_a_file_is_split(spark, tmp_path, as_if_larg
 
 def test_kafka_records_carry_the_log_order(spark, awkward_dir):
     messages = read_table(spark, awkward_dir, "topic_messages").drop("sent_at")
-    records = to_kafka_records(messages).selectExpr("*", "42L AS offset", "now() AS timestamp")
-    assert_same_rows(from_kafka_records(records).drop("sent_at"), messages)
+    records = to_kafka_records(messages).selectExpr(
+        "*", "0 AS partition", "42L AS offset", "now() AS timestamp"
+    )
+    assert_same_rows(from_kafka_records(records).select(messages.columns), messages)
     foreign = records.selectExpr("* EXCEPT (headers)", "if(false, headers, NULL) AS headers")
     assert rows_of(from_kafka_records(foreign).select("seq").distinct()) == [(42,)]
 
