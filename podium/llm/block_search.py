@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.operators.ranking import top_k
+from podium.operators.slices import Descending
 
 _HIT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 _MAX_BLOCKS_AT_ONCE = 256
@@ -94,11 +95,8 @@ def _search_cell(k: int, block_size: int, skip_own: bool, queries: pa.Table, sha
 
 def _cells(rows: DataFrame, own: str, owned: int, other: str, others: int) -> DataFrame:
     """Deal the rows by id along one axis of the grid, and copy them along the other."""
-    places = {
-        own: F.pmod(F.hash("id", F.spark_partition_id()), F.lit(owned)),
-        other: F.explode(F.sequence(F.lit(0), F.lit(others - 1))),
-    }
-    return rows.withColumn(own, places[own]).withColumn(other, places[other])
+    dealt = rows.withColumn(own, F.pmod(F.hash("id", F.spark_partition_id()), F.lit(owned)))
+    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
 
 
 def search_top_k(
@@ -133,5 +131,5 @@ def search_top_k(
         .cogroup(_cells(usable(corpus), "shard", shards, "group", groups).groupBy("group", "shard"))
         .applyInArrow(lambda a, b: search(a, b), "query_id long, vec_id long, score long")
     )
-    best = top_k(hits, ["query_id"], [F.desc("score"), "vec_id"], k)
+    best = top_k(hits, ["query_id"], [Descending("score"), "vec_id"], k)
     return best.select("query_id", "rank", "vec_id", "score")

@@ -17,7 +17,10 @@ def spare_name(rows: DataFrame) -> str:
 
 def whole_text(text: Column | str) -> Column:
     """The text, empty if it is null."""
-    return F.coalesce(text, F.lit(""))
+    # Used twice, the column is computed in a step of its own. Spark cannot plan a Python function
+    # into whose argument it has folded nested lambdas, such as those of `replace_spans`.
+    column = F.col(text) if isinstance(text, str) else text
+    return F.when(F.octet_length(column) > 0, column).otherwise("")
 
 
 def text_bytes(text: Column | str) -> Column:

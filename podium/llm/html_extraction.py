@@ -35,8 +35,10 @@ def _prior(zone: str, kind: str) -> float:
     """The chance of lying in the content that is assumed before any page has been counted."""
     if zone == "outside" or kind == "furniture word":
         return 1e-6
-    if kind in ("link word", "a"):
-        return 0.1 if kind == "link word" else 0.8
+    if kind == "link word":
+        return 0.1
+    if kind == "a":
+        return 0.97 if zone == "inside" else 0.8
     if zone == "inside" or kind == "word":
         return 0.999
     return 0.2 if kind in LAYOUT or kind == "furniture tag" else 0.95

@@ -66,6 +66,8 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut[spaces] = ~_MAY_BE_SPACE[data[spaces + 1]]
+    # What follows the last byte of a text belongs to the next one.
+    is_cut[offsets - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
