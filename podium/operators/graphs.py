@@ -8,6 +8,7 @@ from podium.sources.scratch import iterate, materialize, materialize_and_measure
 
 # A merged node keeps its low hash while the seed lasts, and so draws in its neighbours quickly.
 _STEPS_PER_SEED = 4
+_EDGES_PER_TASK = 100_000
 
 
 def _choose_labels(edges: DataFrame, seed: int) -> DataFrame:
@@ -35,10 +36,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Boegeholz, Brand and Todor, 2020). Each step removes a constant
     share of the nodes, so even a long chain needs only logarithmically many, on ever less data.
     """
-    edges, steps, remaining = materialize(edges.select("a", "b")), [], True
-    while remaining:
-        steps.append(materialize(_choose_labels(edges, seed=len(steps) // _STEPS_PER_SEED)))
-        contracted, remaining = materialize_and_measure(_contract(edges, steps[-1]), F.count("*"))
+    edges, remaining = materialize_and_measure(edges.select("a", "b"), F.count("*"))
+    steps = []
+    while remaining or not steps:
+        # The late steps are tiny, and should not each write a file per shuffle partition.
+        tasks = remaining // _EDGES_PER_TASK + 1
+        labels = _choose_labels(edges, seed=len(steps) // _STEPS_PER_SEED)
+        steps.append(materialize(labels.coalesce(tasks)))
+        contracted = _contract(edges, steps[-1]).coalesce(tasks)
+        contracted, remaining = materialize_and_measure(contracted, F.count("*"))
         release(edges)
         edges = contracted
     *earlier, last = steps

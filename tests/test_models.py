@@ -89,7 +89,13 @@ def test_rows_are_scored_even_without_training_rows(spark, tables):
 
 @pytest.mark.parametrize(
     "query",
-    [models.predict_upvotes, models.predict_medal, models.recommend_problems, models.user_segments],
+    [
+        models.predict_upvotes,
+        models.predict_medal,
+        models.predict_gaming,
+        models.recommend_problems,
+        models.user_segments,
+    ],
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
