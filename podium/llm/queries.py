@@ -1,6 +1,7 @@
 """The corpus operators as ready-made queries of `(spark, data_dir)`, each over a whole table."""
 
 import hashlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,14 +82,19 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _round_trip_digests(trips: pa.Array) -> pa.Array:
-    ids, decoded = trips.field("ids"), trips.field("decoded")
-    digests = {
-        "n_tokens": ids.value_lengths().cast(pa.int64()),
-        "ids_sha256": [hashlib.sha256(x.values.to_numpy().astype("<u4")).hexdigest() for x in ids],
-        "decoded_sha256": [hashlib.sha256(x.as_buffer()).hexdigest() for x in decoded],
-    }
-    return pa.record_batch(digests).to_struct_array()
+def _sha256(data) -> str:
+    return hashlib.sha256(data).hexdigest()
+
+
+def _round_trip_digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    for trips in batches:
+        ids, decoded = trips.field("ids"), trips.field("decoded")
+        digests = {
+            "n_tokens": ids.value_lengths().cast(pa.int64()),
+            "ids_sha256": [_sha256(own.values.to_numpy().astype("<u4")) for own in ids],
+            "decoded_sha256": [_sha256(own.as_buffer()) for own in decoded],
+        }
+        yield pa.record_batch(digests).to_struct_array()
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:

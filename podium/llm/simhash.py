@@ -141,14 +141,17 @@ def link_fingerprints(fingerprints: DataFrame, likeness: Likeness = Likeness())
 
 def _with_leader(rows: DataFrame, likeness: Likeness) -> DataFrame:
     """To stored rows of `member` and `fingerprint`, add their component's lowest as `leader`."""
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("member").alias("first")))
-    labels = connected_components(link_fingerprints(distinct, likeness).distinct())
-    labelled = distinct.join(labels.toDF("fingerprint", "label"), "fingerprint")
-    leaders = labelled.groupBy("label").agg(F.min("first").alias("leader"))
-    linked = skew_join(labels, leaders, ["label"]).selectExpr("node AS fingerprint", "leader")
-    led = distinct.join(linked, "fingerprint", "left")
-    led = materialize(led.selectExpr("fingerprint", "coalesce(leader, first) AS leader"))
-    return skew_join(rows, led, ["fingerprint"])
+    copies = [F.min("member").alias("leader"), F.count("*").alias("copies")]
+    distinct = materialize(rows.groupBy("fingerprint").agg(*copies))
+    labels = connected_components(link_fingerprints(distinct, likeness)).toDF("fingerprint", "label")
+    lowest = F.min("leader").alias("leader")
+    leaders = distinct.join(labels, "fingerprint").groupBy("label").agg(lowest)
+    linked = skew_join(labels, leaders, ["label"]).select("fingerprint", "leader")
+    # A fingerprint with one row and no link leads itself, and most are of that kind.
+    shared = linked.union(distinct.where("copies > 1").drop("copies"))
+    shared = materialize(shared.groupBy("fingerprint").agg(lowest))
+    led = skew_join(rows, shared, ["fingerprint"], "left")
+    return led.withColumn("leader", F.coalesce("leader", "member"))
 
 
 def near_duplicate_components(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:

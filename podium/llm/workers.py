@@ -44,9 +44,11 @@ def _slices(values: pa.Array) -> Iterator[slice]:
 def batch_function(compute: Callable[..., pa.Array], result: pa.DataType) -> Callable[..., Column]:
     """A column function that gives `compute` Arrow arrays, cut by the size of the first."""
 
-    def run(*columns: pa.Array) -> pa.Array:
-        parts = (compute(*(column[rows] for column in columns)) for rows in _slices(columns[0]))
-        return pa.concat_arrays([part.cast(result) for part in parts])
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in _slices(columns[0]):
+                yield compute(*(column[rows] for column in columns)).cast(result)
 
     # The mark keeps the optimizer from evaluating the function once for every use of its result.
     return F.arrow_udf(run, from_arrow_type(result)).asNondeterministic()
