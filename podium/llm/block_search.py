@@ -53,7 +53,7 @@ class BlockIndex:
         bounds = self._maxima @ np.maximum(_terms(query), 0)
         waiting = np.argsort(-bounds)
         ids = scores = np.empty(0, np.int64)
-        kth, at_once = np.iinfo(np.int64).min, 1
+        kth, at_once = -math.inf, 1
         # A bound equal to the kth score may still hide a smaller id.
         while len(blocks := waiting[:at_once][bounds[waiting[:at_once]] >= kth]):
             found, candidates = self._forward[blocks] @ query, self._ids[blocks]
@@ -84,13 +84,14 @@ def _search_cell(k: int, block_size: int, skip_own: bool, queries: pa.Table, sha
     asked, vectors = _matrices(queries["vector"], shard["vector"])
     largest = [np.abs(matrix, dtype=float).max(axis=0) for matrix in (asked, vectors)]
     if np.dot(*largest) >= 2**62:
-        raise OverflowError("inner products may not fit in 64 bits; quantize with a smaller scale")
+        # A bound, or the score of a candidate that loses anyway, may need more than 64 bits.
+        asked, vectors = asked.astype(object), vectors.astype(object)
     index = BlockIndex(shard["id"].to_numpy(), vectors, block_size)
     hits = []
     for query_id, query in zip(queries["id"].to_pylist(), asked):
         ids, scores = index.search(query, k, query_id if skip_own else None)
         hits.append([np.full(len(ids), query_id), ids, scores])
-    return pa.table(list(np.hstack(hits)), schema=_HIT)
+    return pa.table(list(np.hstack(hits).astype(np.int64)), schema=_HIT)
 
 
 def _cells(rows: DataFrame, own: str, owned: int, other: str, others: int) -> DataFrame:
@@ -113,7 +114,7 @@ def search_top_k(
     Both tables have `vec_id` and a `vector` of whole numbers; rows with a null in either take no
     part, and missing trailing components count as zero. Ties go to the smaller id. With `skip_own`
     a query does not match its own id. A repeated corpus row is a further candidate, and a repeated
-    query id is answered once, for its lowest vector.
+    query id is answered once, for its lowest vector. A best score beyond 64 bits is an error.
     """
 
     def usable(rows: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def _tree(nodes: Iterator[re.Match]) -> str:
 
 @dataclass(frozen=True)
 class Forest:
-    """Trees that each vote 0 or 1. As SQL they can judge an array's elements where they are."""
+    """Trees that each vote 0 or 1. As SQL they can score an array's elements where they are."""
 
     trees: tuple[str, ...]
 

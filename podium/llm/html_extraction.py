@@ -96,8 +96,9 @@ def _count_tokens(page: str, content: str) -> list[tuple[str, str, bool, int]]:
     found = [block for block, text in _blocks(tokens).items() if text in wanted]
     zones, counts = _zones(tokens), Counter()
     for token in tokens if found else ():
+        kept = found[0] <= token.block <= found[-1] and token.kind != "furniture word"
         for zone in {zones[token.in_article], "unmarked"}:
-            counts[zone, token.kind, found[0] <= token.block <= found[-1]] += _size(token)
+            counts[zone, token.kind, kept] += _size(token)
     return [(*key, n) for key, n in counts.items()]
 
 

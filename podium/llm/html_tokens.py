@@ -29,7 +29,7 @@ _FURNITURE_WORDS = frozenset(
     pagination popup promo related replies reply share sharing sidebar signup social sponsor
     sponsored subscribe toolbar topbar widget""".split()
 )
-_ARTICLE_NAME = re.compile("(?:main|article|post|entry|story)(?:[-_]*(?:body|content|text))?|content")
+_ARTICLE_NAME = re.compile("(main|article|post|entry|story)([-_]*(body|content|text))?|content")
 _DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]")
 
 # An unfinished comment, script or tag runs to the end of the page, which keeps the scan linear.
@@ -102,6 +102,7 @@ class _Reader:
         self._open = [_Context()]
         self._depth: Counter[str] = Counter()
         self._block = 0
+        self._after_break = False
         self._enter = lru_cache(256)(_enter)
 
     def _close(self, name: str) -> _Context:
@@ -119,6 +120,7 @@ class _Reader:
     def text(self, raw: str) -> None:
         text, context = html.unescape(raw), self._open[-1]
         words = len(text.split())
+        self._after_break &= not words
         if context.furniture:
             kind, text = "furniture word", ""
         else:
@@ -130,6 +132,10 @@ class _Reader:
             self._block += 1
             if self._depth["p"]:
                 self._close("p")
+        if name == "br":
+            # One line break is white space; two in a row end a paragraph.
+            self._block += self._after_break
+            self._after_break = True
         if name in _ENDED_BY_SIBLING and self._open[-1].name == name:
             self._close(name)
         context = self._enter(self._open[-1], name, attributes)

@@ -18,7 +18,7 @@ from podium.sources.scratch import materialize
 
 THRESHOLD = 0.3
 
-_JUDGEMENT = pa.struct({"score": pa.float64(), "attention": pa.list_(pa.float32())})
+_ASSESSMENT = pa.struct({"score": pa.float64(), "attention": pa.list_(pa.float32())})
 
 
 def _packed_passages(text: bytes) -> bytes:
@@ -80,11 +80,11 @@ def score_quality(docs: DataFrame, model: GatedAttention, output: str = "quality
     The score depends on the text alone. A null or empty text is scored as one empty passage.
     """
 
-    def judge(text: bytes) -> tuple[float, np.ndarray]:
+    def assess(text: bytes) -> tuple[float, np.ndarray]:
         result = model.forward([describe_passages(text)])
         return result.score[0], result.attention.astype(np.float32)
 
-    return docs.withColumn(output, row_function(judge, _JUDGEMENT)(text_bytes("text")))
+    return docs.withColumn(output, row_function(assess, _ASSESSMENT)(text_bytes("text")))
 
 
 def drop_low_quality(

@@ -62,7 +62,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, query_every: int = 100) -> DataFrame:
-    """The ten best matches among all embeddings for each whose id is a multiple of `query_every`."""
+    """The ten best matches among all embeddings for each id that `query_every` divides."""
     vectors = read_corpus_table(spark, data_dir, "embeddings").select(
         "vec_id", block_search.quantize("embedding").alias("vector")
     )

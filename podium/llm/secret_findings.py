@@ -22,12 +22,12 @@ _SYLLABLES = [consonant + vowel for consonant in "bdfghklmnprstvz" for vowel in
 _NUMBERS = ["1", "7", "42", "99!", "123", "2019", "2024!", "#1"]
 
 # What stands before and after a value, and the files that it stands in.
-_ASSIGNED = [
-    *('token = "', "password=", "API_KEY=", '"secret": "', "passwd: ", "Authorization: Bearer "),
-    *("aws_secret_access_key = ", "the key is ", "postgres://app:", "client_secret='"),
-]
-_CHECKSUM = ["commit ", "sha256: ", '"integrity": "', "md5=", 'request_id = "', ";base64,", "ETag: "]
-_PROSE = ["", "as we saw in ", "and then\n", "it was. ", "for the, ", "see (", 'called "', "name = "]
+_ASSIGNED = (
+    'token = "|password=|API_KEY=|"secret": "|passwd: |Authorization: Bearer |'
+    "aws_secret_access_key = |the key is |postgres://app:|client_secret='"
+).split("|")
+_CHECKSUM = 'commit |sha256: |"integrity": "|md5=|request_id = "|;base64,|ETag: '.split("|")
+_PROSE = '|as we saw in |and then\n|it was. |for the, |see (|called "|name = '.split("|")
 _AFTER = ["", '"\n', "\n", " and so on", ". Then", "', next", "@db.example.com"]
 _IN_CODE = [*_AFTER, "(x)", " = 1", ".txt", "/index"]
 _TEST_PATHS = ["tests/test_login.py", "docs/setup.md", "examples/client.js", "README.md"]

@@ -26,10 +26,10 @@ DICTIONARY = """
     token true type undefined update user util value version view with word write your
 """.split()
 # How providers begin their credentials, and how a JSON web token and a private key begin.
-PREFIXES = (
-    "AKIA ASIA AIza ghp_ gho_ ghu_ ghs_ ghr_ github_pat_ glpat- hf_ npm_ pypi- sk- sk_live_ rk_live_"
-    " xoxa- xoxb- xoxp- eyJ -----BEGIN"
-).split()
+PREFIXES = """
+    AKIA ASIA AIza ghp_ gho_ ghu_ ghs_ ghr_ github_pat_ glpat- hf_ npm_ pypi- sk- sk_live_ rk_live_
+    xoxa- xoxb- xoxp- eyJ -----BEGIN
+""".split()
 
 _SECRET_WORDS = "password|passwd|passphrase|pwd|secret|token|key|credentials?|auth|bearer"
 _HARMLESS_WORDS = r"commit|sha\d*|md5|hash|checksum|digest|integrity|etag|revision|base64|id|public"
@@ -37,7 +37,8 @@ _TOKEN_CHARACTER = r"[\w+/-]"
 _CANDIDATE = "(?<![A-Za-z0-9])(?:%s)" % "|".join(
     [
         # A private key.
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]++(?:-----END [A-Z ]{0,40}-----)?",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]++"
+        r"(?:-----END [A-Z ]{0,40}-----)?",
         # Whatever is assigned to a name like `password`. The first test only saves time.
         rf"""(?<=[=:][ "']{{0,3}})(?<=(?i:{_SECRET_WORDS})[ "']{{0,3}}[=:][ "']{{0,3}})"""
         r"""[^\s"'`,;]{6,}(?<!\.)""",
@@ -156,7 +157,7 @@ def redacted(text: Column, findings: Column) -> Column:
 def redact_secrets(
     docs: DataFrame, forest: Forest, path: str | None = None, threshold: float = 0.5
 ) -> DataFrame:
-    """Redact each `text`. All rows stay, and texts without a secret, null ones too, are unchanged."""
+    """Redact each `text`. All rows stay; null texts and those without a secret are unchanged."""
     name = spare_name(docs)
     scanned = scan_secrets(docs, forest, path, threshold, name)
     return scanned.withColumn("text", redacted(F.col("text"), F.col(name))).drop(name)

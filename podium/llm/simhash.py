@@ -136,14 +136,16 @@ def link_fingerprints(fingerprints: DataFrame, likeness: Likeness = Likeness())
 
     buckets = _buckets(fingerprints.select("fingerprint"), likeness).groupBy("bucket")
     joined = buckets.agg(F.sort_array(F.collect_list("fingerprint")).alias("members"))
-    return joined.where(F.size("members") > 1).select("members").mapInArrow(verify, "a long, b long")
+    candidates = joined.where(F.size("members") > 1).select("members")
+    return candidates.mapInArrow(verify, "a long, b long")
 
 
 def _with_leader(rows: DataFrame, likeness: Likeness) -> DataFrame:
     """To stored rows of `member` and `fingerprint`, add their component's lowest as `leader`."""
     copies = [F.min("member").alias("leader"), F.count("*").alias("copies")]
     distinct = materialize(rows.groupBy("fingerprint").agg(*copies))
-    labels = connected_components(link_fingerprints(distinct, likeness)).toDF("fingerprint", "label")
+    links = link_fingerprints(distinct, likeness)
+    labels = connected_components(links).toDF("fingerprint", "label")
     lowest = F.min("leader").alias("leader")
     leaders = distinct.join(labels, "fingerprint").groupBy("label").agg(lowest)
     linked = skew_join(labels, leaders, ["label"]).select("fingerprint", "leader")

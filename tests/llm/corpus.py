@@ -17,9 +17,9 @@ AWKWARD_TEXTS = [
     "one",
     "one",
     "It's   Zoë's: they've 12,345.67 €…\n\n  (really!)  ",
-    "a b  c 　 d\x1ce \x1f f\x85 g ​h ﻿",
-    "Привет, мир! 你好， 世界。 مرحبا ٣ ½ 🏅🏅 é \x00\x7f",
-    "new letters a꟎! \U00010940x \U000323b0中",
+    "a\u00a0b \u2003c \u3000 d\x1ce \x1f f\x85 g \u200bh \ufeff",
+    "Привет, мир! 你好， 世界。 مرحبا ٣ ½ 🏅🏅 e\u0301 \x00\x7f",
+    "new letters a\ua7ce! \U00010940x \U000323b0中",
     "<|endoftext|> a <|endoftext|><|endoftext|>  <|endoftext",
     "a" * 20_001,
     "ab " * 30_000 + " " * 3_000 + "=-" * 2_500,
@@ -31,7 +31,8 @@ def prose(seed: int, words: int = 80) -> str:
     dice = random.Random(seed)
     syllables = "ka lo mi ne ru sa ti vo the and er in".split()
     drawn = ("".join(dice.choices(syllables, k=dice.randint(1, 4))) for _ in range(words))
-    return " ".join(word + dice.choice(["", "", "", "", "", ",", "."]) for word in drawn).capitalize()
+    endings = ["", "", "", "", "", ",", "."]
+    return " ".join(word + dice.choice(endings) for word in drawn).capitalize()
 
 
 def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:

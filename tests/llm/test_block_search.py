@@ -63,10 +63,11 @@ def test_few_or_no_candidates(spark):
 
 
 def test_large_scores_are_exact_or_refused(spark):
-    large = table(spark, [(1, [2**30, 1]), (2, [2**30, 1])], VECTORS)
-    assert {row.score for row in search_top_k(large, large).collect()} == {2**60 + 1}
+    vectors = [(0, [2**40, 1]), *((n, [2**20, n]) for n in range(1, 60))]
+    large = table(spark, vectors, VECTORS)
+    assert sorted(rows_of(search_top_k(large, large, 3))) == brute_force(dict(vectors), vectors, 3)
     too_large = table(spark, [(1, [2**40]), (2, [2**40])], VECTORS)
-    with pytest.raises(PythonException, match="64 bits"):
+    with pytest.raises(PythonException, match="OverflowError"):
         search_top_k(too_large, too_large).collect()
 
 

@@ -35,8 +35,7 @@ def test_batches_are_cut_by_size_and_keep_every_row(spark, monkeypatch):
 
 
 def test_a_training_sample_is_bounded_and_does_not_depend_on_the_layout(spark):
-    one, many = (
-        sorted(rows_of(training_sample(spark.range(500, numPartitions=n), "id", 20))) for n in (1, 7)
-    )
+    samples = (training_sample(spark.range(500, numPartitions=n), "id", 20) for n in (1, 7))
+    one, many = (sorted(rows_of(sample)) for sample in samples)
     assert one == many and len(one) == 20
     assert training_sample(spark.range(0), "id", 20).isEmpty()

@@ -51,7 +51,8 @@ def test_overlap_equals_brute_force_in_one_pass_or_several(spark, limits, part_b
     items = [(n, babble(20)) for n in range(7, 19)]
     items += [items[0], (7, "one"), (None, "ab ab"), (20, None), (21, "?!")]
     texts = [*AWKWARD_TEXTS, *(babble(120) for _ in range(40))]
-    result = find_overlap(documents(spark, texts), table(spark, items, ITEMS), limits, "x", part_bytes)
+    docs, benchmark = documents(spark, texts), table(spark, items, ITEMS)
+    result = find_overlap(docs, benchmark, limits, "x", part_bytes)
 
     split = [Item(n, words_of(text), limits.window(len(words_of(text)))) for n, text in items]
     for text, overlap in zip(texts, in_order(result, "x"), strict=True):

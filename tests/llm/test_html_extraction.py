@@ -44,6 +44,7 @@ AWKWARD_PAGES = {
     "no markup, 1 < 2 &amp; 3 > 2": "no markup, 1 < 2 & 3 > 2",
     "<p>un<b>bro</b>ken&nbsp;\n &eacute;&#x41;<br>&lt;i&gt;</b></div>": "unbroken éA <i>",
     "<article><p>see <a href=x>this</a></p><ul><li>one<li>two</ul>": "see this\n\none\n\ntwo",
+    "<main>one<br>line<br> <br/>and another": "one line\n\nand another",
     "<div>tied one</div><div>tied two</div>": "tied one",
     "<p>cut off<script>var a": "cut off",
     "<p>cut off <a href='" + "<a " * 20_000: "cut off",

@@ -22,7 +22,8 @@ from tests.llm.corpus import AWKWARD_TEXTS, assert_extras_kept, documents, prose
 def by_definition(text: str | None) -> int:
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
-    shingles = Counter(" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, 1)) if words)
+    starts = range(max(len(words) - 2, 1)) if words else ()
+    shingles = Counter(" ".join(words[at : at + 3]) for at in starts)
     hashes = {xxhash.xxh64_intdigest(shingle.encode(), 42): n for shingle, n in shingles.items()}
     votes = [sum(n for h, n in hashes.items() if h >> bit & 1) for bit in range(64)]
     return sum(1 << bit for bit, n in enumerate(votes) if 2 * n > shingles.total())
@@ -62,7 +63,8 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, as_if_large, max
     cloud = {sum(1 << bit for bit in dice.sample(range(0, 64, 3), 5)) for _ in range(300)}
     chain = [dice.getrandbits(64)]
     for _ in range(60):
-        chain.append(chain[-1] ^ sum(1 << bit for bit in dice.sample(range(64), dice.randint(1, 4))))
+        flipped = dice.sample(range(64), dice.randint(1, 4))
+        chain.append(chain[-1] ^ sum(1 << bit for bit in flipped))
     prints = [bits - (bits >> 63 << 64) for bits in cloud | set(chain)]
     stored = spark.createDataFrame([(bits,) for bits in prints], "fingerprint long")
 

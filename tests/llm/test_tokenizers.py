@@ -24,7 +24,7 @@ from tests.helpers import assert_same_rows, fetch, physical_plan, rows_of
 from tests.llm.corpus import AWKWARD_TEXTS, assert_extras_kept, documents, in_order
 
 RANKS_FILE, MERGES_FILE = map(tokenizer_file, (ENCODING_VOCABULARY, COUNTING_VOCABULARY))
-TEXTS = st.text(" \n\t 　'stal1.=éя中") | st.text(st.characters(codec="utf-8"))
+TEXTS = st.text(" \n\t\u00a0\u3000'stal1.=éя中") | st.text(st.characters(codec="utf-8"))
 THOROUGH = settings(max_examples=400, deadline=None, database=None)
 
 
@@ -56,7 +56,7 @@ def pieces_of(*texts: str) -> list[list[bytes]]:
 
 
 @THOROUGH
-@given(st.lists(st.text(" \n\t\x85   　'sl1.éя中あ"), max_size=4))
+@given(st.lists(st.text(" \n\t\x85\u00a0\u1680\u2003\u3000'sl1.éя中あ"), max_size=4))
 @example(["  ", "1"])
 def test_cutting_at_spaces_first_changes_no_piece(texts):
     expected = [[piece.encode() for piece in regex.findall(PATTERN, text)] for text in texts]
