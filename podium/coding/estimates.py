@@ -23,7 +23,7 @@ def _in_long_tasks(rows: DataFrame) -> DataFrame:
 
 
 def _in_two_levels(rows: DataFrame, *keys: Column | str) -> GroupedData:
-    """Groups that merge the sketches of a few hundred tasks each, to be merged again by the keys."""
+    """Groups that merge the sketches of a few hundred tasks each, to be merged again by key."""
     batch = F.expr(f"spark_partition_id() div {_TASKS_PER_MERGE}")
     return _in_long_tasks(rows).withColumn("_tasks", batch).groupBy(*keys, "_tasks")
 

@@ -42,8 +42,10 @@ def fair_play_standings(
     Ties share a rank. A `disqualified` account has no fair rank; one that was never reviewed stays.
     """
     points = competition_totals(events.where(F.col("kind") == COMPETITION), rules)
-    gaming = account_verdicts(reviews).where(F.col("verdict") == GAMING).select("user_id", "verdict")
-    judged = skew_join(points.select(*PARTICIPANT, "points"), gaming, ["user_id"], "left")
+    gaming = account_verdicts(reviews).where(F.col("verdict") == GAMING)
+    judged = skew_join(
+        points.select(*PARTICIPANT, "points"), gaming["user_id", "verdict"], ["user_id"], "left"
+    )
     field, tie = ["competition_id"], ["competition_id", "points"]
     everyone, stays = F.lit(1), F.isnull("verdict").cast("int")
     counted = sliced_window(

@@ -113,7 +113,8 @@ def retention_cohorts(submissions: DataFrame, posts: DataFrame) -> DataFrame:
         .groupBy("cohort_week", F.expr("int(datediff(week, cohort_week) div 7) AS weeks_since"))
         .count()
         .withColumn("cohort_users", F.max("count").over(Window.partitionBy("cohort_week")))
-        .selectExpr("* EXCEPT (count)", "count AS active_users", "count / cohort_users AS retention")
+        .withColumns({"active_users": F.col("count"), "retention": F.expr("count / cohort_users")})
+        .drop("count")
     )
 
 

@@ -20,7 +20,7 @@ _SPELLING = [*_BLOCK, "name"]
 
 
 def _links(entries: DataFrame) -> DataFrame:
-    """Edges that connect alike ids. One id stands for each spelling, so namesakes are not paired."""
+    """Edges that connect alike ids. One id stands for a spelling, so namesakes are not paired."""
     people = materialize(entries.select(*_SPELLING, "id").dropna().distinct())
     spellings = materialize(people.groupBy(*_SPELLING).agg(F.min("id").alias("b")))
     namesakes = skew_join(people, spellings, _SPELLING).selectExpr("id AS a", "b")

@@ -110,6 +110,11 @@ def skew_join(
     return salting.join(salting.split(rows), table, how)
 
 
+def _left_stripes(cells: int, lefts: float, rights: float) -> int:
+    """The number that makes the cells about square, which copies the fewest rows."""
+    return min(math.ceil(math.sqrt(cells * (lefts + 1) / (rights + 1))), cells)
+
+
 class PairJoin:
     """An inner join in which a key may have many rows on both sides.
 
@@ -135,11 +140,7 @@ class PairJoin:
         work = {number: size for number, _, _, size in counts}
         is_small = sum(work.values()) < _FEW_PAIRS and all(map(fits_broadcast, (left, right)))
         cells = {} if is_small else _hot_buckets(work, self._tasks)
-        # Square cells copy the fewest rows.
-        across = {
-            number: min(math.ceil(math.sqrt(n * (sides[number][0] + 1) / (sides[number][1] + 1))), n)
-            for number, n in cells.items()
-        }
+        across = {number: _left_stripes(n, *sides[number]) for number, n in cells.items()}
         down = {number: math.ceil(n / across[number]) for number, n in cells.items()}
         self._stripes = dict(zip(_STRIPES, (_pieces(bucket, n) for n in (across, down) if cells)))
         self._swells = not is_small and sum(work.values()) > 4 * sum(map(sum, sides.values()))

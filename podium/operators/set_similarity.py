@@ -1,7 +1,7 @@
 """An exact self-join on the Jaccard similarity of sets.
 
 Equal sets are collapsed first. The rest meet only if they have two of their rarest items in common,
-or more where two would still bring many sets together. This combines the prefix, length and position
+or more where two would still bring many together. This combines the prefix, length and position
 filters of Xiao, Wang, Lin and Yu (2008) with the partitioned signatures of Wang et al. (2016).
 """
 
@@ -120,7 +120,8 @@ def _thinned_out(signatures: DataFrame, items: DataFrame, threshold: Fraction) -
         thinned = materialize(after.join(crowded, key).where("2 * remaining < pairs").select(key))
         release(crowded)
         settled.append(skew_join(signatures, thinned, key, "left_anti"))
-        signatures = skew_join(longer, thinned.toDF("parent"), ["parent"], "left_semi").drop("parent")
+        longer = skew_join(longer, thinned.toDF("parent"), ["parent"], "left_semi")
+        signatures = longer.drop("parent")
 
 
 def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:

@@ -65,7 +65,8 @@ WITH files AS (
     FROM files WHERE file LIKE 'athletes%' AND column_name = 'id'
 ), types AS (
     SELECT table_name, column_name,
-        if((table_name, column_name) = ('athletes', 'year'), 'int', {_NARROWEST_TYPE}) AS stored_type
+        if((table_name, column_name) = ('athletes', 'year'), 'int', {_NARROWEST_TYPE})
+            AS stored_type
     FROM cells GROUP BY table_name, column_name
 ), stored AS (
     SELECT *, if(stored_type = 'string', upper(text), NULL) AS words,

@@ -1,4 +1,4 @@
-"""Headed CSV files: write them, and read them with a schema or with types worked out from the text."""
+"""Headed CSV files: write them, and read them with a schema or with inferred types."""
 
 from collections.abc import Mapping
 from functools import reduce

@@ -63,7 +63,7 @@ def _cut_up(table: DataFrame, version: str, pieces: str) -> None:
     if cuts:
         taken = spark.read.schema(table.schema).parquet(*cuts)
         if not taken.exceptAll(table).isEmpty():
-            raise ValueError(f"the input no longer has all rows that were streamed through {pieces}")
+            raise ValueError(f"the input no longer has all rows that went into {pieces}")
         new = table.exceptAll(taken)
     draft = f"{pieces}/_drafts/{uuid.uuid4().hex}"
     new.repartition(FEWEST_BATCHES * _pieces_per_batch(table)).write.parquet(draft)
@@ -97,7 +97,8 @@ def follow_table(
     spark: SparkSession, data_dir: str, name: str, output: str, where: Column | str = "true"
 ) -> Feed:
     """Follow an input table for the job with this output folder."""
-    return follow(spark, table_path(data_dir, name), schema_of(name), f"{output}/input/{name}", where)
+    path, pieces = table_path(data_dir, name), f"{output}/input/{name}"
+    return follow(spark, path, schema_of(name), pieces, where)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, output: str) -> DataFrame:

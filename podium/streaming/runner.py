@@ -79,7 +79,7 @@ def run_streams(
 
 def batch_writer(stream: DataFrame, handler: BatchHandler) -> DataStreamWriter:
     """A writer that gives the new or changed rows of each batch to a handler."""
-    # The first such writer sets up calls from the JVM to Python, which two threads must not both do.
+    # The first such writer sets up calls from the JVM to Python, which only one thread may do.
     with _STARTING:
         return stream.writeStream.outputMode("update").foreachBatch(handler)
 
@@ -144,11 +144,13 @@ def live_table(
     """
     buckets = buckets_of(found_by)
     folds, order = {**folds, **buckets}, [*sorted_by, *buckets]
-    return KeyedTable(spark, path, keys, folds, order, _BATCHES_BETWEEN_REWRITES, keep_history=False)
+    return KeyedTable(
+        spark, path, keys, folds, order, _BATCHES_BETWEEN_REWRITES, keep_history=False
+    )
 
 
 def touched_by(batch: DataFrame, keys: Sequence[str]) -> Narrow:
-    """Picks the stored rows that have a batch's keys. The scan skips the buckets that it has not."""
+    """Picks the stored rows that have a batch's keys. The scan skips all other buckets."""
     buckets = buckets_of(keys)
     touched = batch.selectExpr(*(f"collect_set({bucket})" for bucket in buckets.values())).first()
     listed = " AND ".join(

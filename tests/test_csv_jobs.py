@@ -111,7 +111,8 @@ def test_types_are_the_narrowest_that_fit_every_field(spark, tmp_path):
 
 def test_a_csv_file_without_a_schema_comes_back_typed(spark, tmp_path):
     (tmp_path / "made_up.csv").write_text(
-        'a.b,big,height(m),day,text,none\n+007,3000000000,1e3,2020-02-29, x ,\n,1,-inf,,"1,""2",""\n'
+        "a.b,big,height(m),day,text,none\n"
+        '+007,3000000000,1e3,2020-02-29, x ,\n,1,-inf,,"1,""2",""\n'
     )
     typed = read_csv(spark, str(tmp_path))
     assert [kind for _, kind in typed.dtypes] == "int bigint double date string string".split()

@@ -38,7 +38,7 @@ FILES = 6
 
 
 def deliver(data: Path, files: int) -> str:
-    """Give each growing table that many sixths of the awkward rows, in no order of time or `seq`."""
+    """Give each growing table that many sixths of its awkward rows, in no order of `seq`."""
     for table, rows in made_up.awkward_tables().items():
         folder, parts = data / f"{table}.parquet", FILES if table in STREAMED_TABLES else 1
         folder.mkdir(parents=True, exist_ok=True)
@@ -122,7 +122,7 @@ def test_a_month_may_come_in_parts_and_with_late_rows(spark, awkward_dir, tmp_pa
     assert_matches_sql(merged, STATEMENTS["merge_monthly_ratings"], awkward_dir)
 
 
-def test_overlapping_and_out_of_order_verdict_loads_count_each_row_once(spark, awkward_dir, tmp_path):
+def test_overlapping_verdict_loads_in_any_order_count_each_row_once(spark, awkward_dir, tmp_path):
     practice = Archive.load(spark, awkward_dir).practice
     for load in ("seq > 4000", "seq < 0", "seq < 3000", "seq < 0", "seq > 1000"):
         current = upsert_verdicts(practice.where(load), str(tmp_path))

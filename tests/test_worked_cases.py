@@ -20,6 +20,8 @@ def rows(columns: str, *values: tuple, **fixed) -> list[dict]:
 
 # With these, a pass earns 200 points and 10.6 of rating; a failure no points and -1.88.
 EASY = {"difficulty": "Easy", "runtime": 10_000, "time_taken": 0}
+PASS = {"competition_id": "c", "status": "Passed", **EASY}
+JUDO = {"sport": "judo", "event": "e"}
 RESULT = "id sport event"
 EXTREME_POSTS = rows("user_id upvotes", ("u", LARGEST), ("u", 5), ("u", -10), submission_id="s")
 
@@ -29,7 +31,7 @@ CASES = {
         {
             "athletes_2012": rows(RESULT, ("a", "judo", "e"), coach_id="c1"),
             "athletes_2020": rows(RESULT, ("A", "Judo", "e"), ("a", "polo", "e"), coach_id="c2"),
-            "medals": rows("year medal", (2012, "gold"), (2020, "bronze"), id="a", sport="judo", event="e"),
+            "medals": rows("year medal", (2012, "gold"), (2020, "bronze"), id="a", **JUDO),
         },
         [
             ("A", "JUDO", 2012, 20, 20, None, None, None),
@@ -65,7 +67,9 @@ CASES = {
                 *zip("abbcde", [None, "ghost", "ghost", "rider", "twice", "fine"]),
                 sport="judo",
             ),
-            "coaches": rows("id sport", ("rider", "polo"), ("fine", "judo"), *[("twice", "judo")] * 2),
+            "coaches": rows(
+                "id sport", ("rider", "polo"), ("fine", "judo"), *[("twice", "judo")] * 2
+            ),
         },
         [
             (None, "JUDO", 1, 1, 0, "no_coach"),
@@ -88,7 +92,7 @@ CASES = {
                 event="e",
             ),
             "medals": rows(
-                "id medal", ("2", "bronze"), ("2 ", " gold"), ("3", "silver"), sport="judo", event="e", year=2012
+                "id medal", ("2", "bronze"), ("2 ", " gold"), ("3", "silver"), year=2012, **JUDO
             ),
         },
         [
@@ -115,11 +119,7 @@ CASES = {
         [("c", "p", "a", 5, 3, 7), ("c", "p", "b", 5, 3, 7), ("c", "q", "c", 30, 1, None)],
     ),
     "competition_standings": (
-        {
-            "contest_submissions": rows(
-                "user_id", *"aaa", *"bcdefghijk" * 2, "z", competition_id="c", status="Passed", **EASY
-            )
-        },
+        {"contest_submissions": rows("user_id", *"aaa", *"bcdefghijk" * 2, "z", **PASS)},
         [("c", "a", 600, 1, 0, 12), *(("c", user, 400, 2, 200, 12) for user in "bcdefghijk")],
     ),
     "rating_at_contest_entry": (
@@ -128,7 +128,7 @@ CASES = {
                 "sent_at", (START,), (START - HOUR,), user_id="a", status="Passed", **EASY
             ),
             "contest_submissions": rows(
-                "user_id sent_at", ("a", START + HOUR), ("a", START), ("b", START), competition_id="c", **EASY
+                "user_id sent_at", ("a", START + HOUR), ("a", START), ("b", START), **PASS
             ),
         },
         [("c", "a", START, 1, 1210.6, 1205.3), ("c", "b", START, 0, 1200.0, 1205.3)],
@@ -152,7 +152,7 @@ CASES = {
             "practice_submissions": rows(
                 "user_id sent_at", ("a", datetime(2024, 1, 7, 23, 59)), ("b", datetime(2024, 1, 1))
             ),
-            "solution_posts": rows("user_id", "a", "a", "c", (None,), sent_at=datetime(2024, 1, 15)),
+            "solution_posts": rows("user_id", *"aac", (None,), sent_at=datetime(2024, 1, 15)),
         },
         [
             (date(2024, 1, 1), 0, 2, 2, 1.0),
@@ -162,9 +162,7 @@ CASES = {
     ),
     "fair_play_standings": (
         {
-            "season_events": rows(
-                "user_id", *"aaabbccd", kind="competition", competition_id="c", status="Passed", **EASY
-            ),
+            "season_events": rows("user_id", *"aaabbccd", kind="competition", **PASS),
             "account_reviews": rows(
                 "review_id user_id outcome",
                 (1, "a", "Gaming"),
@@ -200,7 +198,7 @@ CASES = {
             "practice_submissions": rows(
                 "status", *[("Passed",)] * 5, *[(None,)] * 4, user_id="u", submission_id="s", **EASY
             ),
-            "contest_submissions": rows("status", ("Passed",), user_id="u", submission_id="s", **EASY),
+            "contest_submissions": rows("user_id submission_id", ("u", "s"), **PASS),
         },
         [("u", 3, 1219.32, 1219)],
     ),
@@ -233,7 +231,8 @@ def worked(request, spark, tmp_path_factory):
 
     def check(name: str) -> None:
         tables, expected = CASES[name]
-        assert_same_rows(QUERIES[name](spark, made_up.write_tables(root / name, **tables)), expected)
+        data_dir = made_up.write_tables(root / name, **tables)
+        assert_same_rows(QUERIES[name](spark, data_dir), expected)
 
     with checked_together(request, check) as checks:
         yield checks
