@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from podium.llm.columns import replace_spans, spare_name, text_bytes
 from podium.llm.suffix_automaton import Item, SuffixAutomaton
 from podium.llm.workers import PerWorker, row_function
-from podium.sources.scratch import materialize
+from podium.operators.windows import running, sliced_window
+from podium.sources.scratch import materialize, release
 
 # The ellipsis counts as a word, so the words on its two sides cannot form a new window.
 OMISSION = "[…]"
@@ -81,14 +82,16 @@ def _scan(automaton: PerWorker, text: bytes, earlier: dict | None = None) -> tup
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
-    """The distinct items, dealt by hash into as many parts as keep each near `part_bytes`."""
+    """The distinct items in parts that exceed `part_bytes` by less than one item."""
     items = benchmark.select(
         F.col("item_id").cast("string").alias("name"), text_bytes("text").alias("text")
     ).distinct()
-    size = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
-    parts = math.ceil(size / part_bytes)
+    size = F.length("text") + 1
+    parts = math.ceil((items.agg(F.sum(size)).first()[0] or 1) / part_bytes)
+    items = items.withColumn("lot", F.xxhash64("name", "text"))
+    items = sliced_window(items, ["lot"], so_far=running(F.sum, size))
     for part in range(parts):
-        own = items.where(F.pmod(F.xxhash64("name", "text"), F.lit(parts)) == part)
+        own = items.where(f"(so_far - 1) div {part_bytes:d} = {part}").select("name", "text")
         yield [(name, bytes(text)) for name, text in own.collect()]
 
 
@@ -108,13 +111,17 @@ def find_overlap(
     An automaton takes about 100 times its items' bytes in each worker. A benchmark larger than
     `part_bytes` is therefore matched in several passes, with the same result.
     """
+    scanned = None
     for number, items in enumerate(_parts(benchmark, part_bytes)):
         automaton = PerWorker(docs.sparkSession, _automaton, items, limits)
         scan = row_function(partial(_scan, automaton), _OVERLAP)
         if number == 0:
             docs = docs.withColumn(output, scan(text_bytes("text")))
         else:
-            docs = materialize(docs).withColumn(output, scan(text_bytes("text"), output))
+            outdated, scanned = scanned, materialize(docs)
+            docs = scanned.withColumn(output, scan(text_bytes("text"), output))
+            if outdated is not None:
+                release(outdated)
     return docs
 
 

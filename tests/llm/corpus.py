@@ -1,10 +1,16 @@
 """Texts made up for the tests, and tables of them."""
 
+import os
 import random
 from collections.abc import Iterable
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+needs_tokenizers = pytest.mark.skipif(
+    "TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR does not name the vocabulary folder"
+)
+
 # Columns that a table might bring along and that operators also use as names.
 CLASHING = """_work0 key row part position origin count label lot member leader fingerprint bucket
     message conversation repeated x a.b""".split()

@@ -7,7 +7,9 @@ from podium.llm.decontamination import OMISSION
 from podium.llm.secret_scan import REDACTION
 from podium.sources.scratch import materialize
 from tests.helpers import fetch
-from tests.llm.corpus import AWKWARD_TEXTS, assert_extras_kept, table
+from tests.llm.corpus import AWKWARD_TEXTS, assert_extras_kept, needs_tokenizers, table
+
+pytestmark = needs_tokenizers
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 STAGES = dict(corpus_pipeline.STAGES)

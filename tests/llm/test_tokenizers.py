@@ -21,21 +21,28 @@ from podium.llm.queries import (
 )
 from podium.llm.token_counts import count_piece, count_tokens, read_merges
 from tests.helpers import assert_same_rows, fetch, physical_plan, rows_of
-from tests.llm.corpus import AWKWARD_TEXTS, assert_extras_kept, documents, in_order
+from tests.llm.corpus import (
+    AWKWARD_TEXTS,
+    assert_extras_kept,
+    documents,
+    in_order,
+    needs_tokenizers,
+)
+
+pytestmark = needs_tokenizers
 
-RANKS_FILE, MERGES_FILE = map(tokenizer_file, (ENCODING_VOCABULARY, COUNTING_VOCABULARY))
 TEXTS = st.text(" \n\t\u00a0\u3000'stal1.=éя中") | st.text(st.characters(codec="utf-8"))
 THOROUGH = settings(max_examples=400, deadline=None, database=None)
 
 
 @pytest.fixture(scope="module")
 def ranks():
-    return read_ranks(RANKS_FILE)
+    return read_ranks(tokenizer_file(ENCODING_VOCABULARY))
 
 
 @pytest.fixture(scope="module")
 def merges():
-    return read_merges(MERGES_FILE)[0]
+    return read_merges(tokenizer_file(COUNTING_VOCABULARY))[0]
 
 
 @pytest.fixture(scope="module")
@@ -46,7 +53,7 @@ def encode(ranks):
 
 @pytest.fixture(scope="module")
 def count():
-    tokenizer = Tokenizer.from_file(MERGES_FILE)
+    tokenizer = Tokenizer.from_file(tokenizer_file(COUNTING_VOCABULARY))
     return lambda text: len(tokenizer.encode(text or "", add_special_tokens=False))
 
 
@@ -77,7 +84,7 @@ def test_equal_ranks_merge_from_the_left():
 
 
 def test_awkward_texts_encode_and_come_back(spark, encode):
-    codec = ByteBpe(spark, RANKS_FILE)
+    codec = ByteBpe(spark, tokenizer_file(ENCODING_VOCABULARY))
     encoded = documents(spark, AWKWARD_TEXTS).withColumn("ids", codec.encode("text"))
     assert in_order(encoded, "ids") == list(map(encode, AWKWARD_TEXTS))
     decoded = in_order(encoded.withColumn("back", codec.decode("ids")), "back")
@@ -90,15 +97,15 @@ def test_awkward_texts_encode_and_come_back(spark, encode):
 def test_unknown_ids_decode_to_null(spark, encode):
     lists = [encode("ok"), None, [], [10**6], [-1], [1, None]]
     ids = spark.createDataFrame([(each,) for each in lists], "ids array<int>").coalesce(1)
-    decoded = ids.select(ByteBpe(spark, RANKS_FILE).decode("ids"))
+    decoded = ids.select(ByteBpe(spark, tokenizer_file(ENCODING_VOCABULARY)).decode("ids"))
     assert rows_of(decoded) == [(b"ok",), (b"",), (b"",), (None,), (None,), (None,)]
 
 
 def test_awkward_texts_are_counted(spark, count):
-    counted = count_tokens(documents(spark, AWKWARD_TEXTS), MERGES_FILE)
+    counted = count_tokens(documents(spark, AWKWARD_TEXTS), tokenizer_file(COUNTING_VOCABULARY))
     assert in_order(counted, "n_tokens") == list(map(count, AWKWARD_TEXTS))
     assert_extras_kept(counted)
-    assert count_tokens(documents(spark, []), MERGES_FILE).collect() == []
+    assert count_tokens(documents(spark, []), tokenizer_file(COUNTING_VOCABULARY)).collect() == []
 
 
 def test_other_kinds_of_tokenizer_are_refused():
