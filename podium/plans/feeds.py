@@ -30,8 +30,7 @@ def _report(
     output = output or new_folder(spark, f"{topic}-report")
     own = F.col("topic") == topic
     broker = FolderBroker(spark, *follow_table(spark, data_dir, "topic_messages", output, own))
-    end = events.end_of_topic(broker.read(topic))
-    return consumers.report_on_topic(report, broker, topic, output, end=end)
+    return consumers.report_on_topic(report, broker, topic, output, look_ahead=True)
 
 
 def practice_report_job(spark: SparkSession, data_dir: str, output: str = "") -> DataFrame:
