@@ -6,7 +6,7 @@ random forest can weigh each habit against the others, which fixed tolerances ca
 
 import uuid
 
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -127,9 +127,10 @@ def predict_gaming(
     prior = spark.range(0, 2, 1, 1).selectExpr("id AS label", *(f"0D AS {n}" for n in HABITS))
     known = accounts.where("verdict IS NOT NULL AND NOT held_out").select(label, *HABITS)
     learner = RandomForestClassifier(numTrees=100, maxDepth=7, minInstancesPerNode=2, seed=0)
-    model = learner.fit(prior.union(known).withColumn("features", features))
     name = uuid.uuid4().hex
-    model.save(f"{output}/models/{name}")
+    learner.fit(prior.union(known).withColumn("features", features)).save(f"{output}/models/{name}")
+    # The stored model leaves its training summary behind, which cannot be sent to executors.
+    model = RandomForestClassificationModel.load(f"{output}/models/{name}")
 
     probability = vector_to_array("probability")[1].alias("probability")
     scored = model.transform(accounts.withColumn("features", features))

@@ -75,7 +75,7 @@ def close_texts(rows: DataFrame, block: Sequence[str], text: str, segments: int
         .distinct()
     )
     with_first = skew_join(candidates, keyed.toDF(*block, "text_a", "key_a"), ["key_a"])
-    second = keyed.selectExpr(f"struct({', '.join(block)}) AS block", "text AS text_b", "key key_b")
+    second = keyed.select(F.struct(*block), "text", "key").toDF("block", "text_b", "key_b")
     pairs = (
         skew_join(with_first, second, ["key_b"], like=candidates)
         .where(F.struct(*block) == F.col("block"))

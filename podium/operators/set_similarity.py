@@ -2,7 +2,8 @@
 
 Equal sets are collapsed first. The rest meet only if they have two of their rarest items in common,
 or more where two would still bring many together. This combines the prefix, length and position
-filters of Xiao, Wang, Lin and Yu (2008) with the partitioned signatures of Wang et al. (2016).
+filters of Xiao, Wang, Lin and Yu (2008) with the partitioned signatures of Wang et al. (2016) and
+the bitmap filter of Sandes, Teodoro and Melo (2020).
 """
 
 from fractions import Fraction
@@ -15,23 +16,31 @@ from podium.operators.joins import pair_join, skew_join
 from podium.operators.ranking import number_rows
 from podium.sources.scratch import materialize, materialize_and_measure, release
 
+_SET = ["set_id", "size", "bitmap"]
 _SHARED_PER_PART = 10
 _SMALLEST_CROWD = 16
 
 
 def _fingerprints(members: DataFrame, min_size: int) -> DataFrame:
-    """Each `owner` with the `size` of their set and a 128-bit `set_id` of its contents."""
+    """Each `owner` with the `size` of their set, a 128-bit `set_id` of it and its `bitmap`.
+
+    Every item flips one bit, so two sets differ in at least as many items as their bitmaps in bits.
+    """
     halves = [F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2)]
     return (
         members.groupBy("owner")
-        .agg(F.concat_ws("-", *map(F.hex, halves)).alias("set_id"), F.count("*").alias("size"))
+        .agg(
+            F.concat_ws("-", *map(F.hex, halves)).alias("set_id"),
+            F.count("*").alias("size"),
+            F.expr("bit_xor(shiftleft(1L, int(xxhash64(item) & 63)))").alias("bitmap"),
+        )
         .where(F.col("size") >= min_size)
     )
 
 
 def _rarest_first(members: DataFrame, owners: DataFrame) -> DataFrame:
     """The items of each distinct set, with their `place` in one order shared by all sets."""
-    one_owner = owners.groupBy("set_id", "size").agg(F.min("owner").alias("owner"))
+    one_owner = owners.groupBy(_SET).agg(F.min("owner").alias("owner"))
     items = skew_join(members, one_owner, ["owner"])
     items = skew_join(items, members.groupBy("item").count(), ["item"], like=members)
     placed = number_rows(items.drop("owner"), ["set_id"], ["count", "item"], "place")
@@ -52,7 +61,7 @@ def _parts(items: DataFrame, threshold: Fraction, part_size: float) -> GroupedDa
     depths = f"sequence({_depth('size', part_size)}, {_depth(largest_partner, part_size)})"
     part = F.expr("pmod(hash(item), shiftleft(1, depth))").alias("part")
     cut = items.withColumn("depth", F.explode(F.expr(depths)))
-    return cut.groupBy("set_id", "size", "depth", part)
+    return cut.groupBy(*_SET, "depth", part)
 
 
 def _signatures(items: DataFrame, threshold: Fraction) -> DataFrame:
@@ -72,7 +81,7 @@ def _signatures(items: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         _parts(items, threshold, _SHARED_PER_PART / float(threshold))
         .agg(F.expr(early).alias("early"))
-        .selectExpr("set_id", "size", f"inline({couples}) AS (signature, place, reach)")
+        .selectExpr(*_SET, f"inline({couples}) AS (signature, place, reach)")
     )
 
 
@@ -88,11 +97,11 @@ def _extended(signatures: DataFrame, items: DataFrame, needed: str) -> DataFrame
         f"explode(sequence(place + 1, place + 1 + reach - {needed})) AS place",
     )
     longer = following.join(items, ["set_id", "place"]).selectExpr(
-        "set_id", "size", "xxhash64(parent, item) AS signature", "place", "bound - place", "parent"
+        *_SET, "xxhash64(parent, item) AS signature", "place", "bound - place", "parent"
     )
     sufficient = signatures.where(f"reach - (size - place) >= {needed}")
     return sufficient.selectExpr(
-        "set_id", "size", "xxhash64(signature) AS signature", "place", "reach", "signature parent"
+        *_SET, "xxhash64(signature) AS signature", "place", "reach", "signature AS parent"
     ).union(longer)
 
 
@@ -128,17 +137,19 @@ def _candidates(items: DataFrame, threshold: Fraction) -> DataFrame:
     """Pairs of sets, the smaller as `a`, that share a signature early enough to be similar."""
     above, below = threshold.as_integer_ratio()
     signatures = _thinned_out(_signatures(items, threshold), items, threshold)
-    signatures = signatures.select("set_id", "size", "signature", "reach")
+    signatures = signatures.select(*_SET, "signature", "reach")
     # Similar sets share at least above / (above + below) of their summed sizes.
     smaller = signatures.where(f"reach * {above + below} >= 2 * size * {above}")
+    by_bitmaps = "(size_a + size_b - bit_count(bitmap_a ^ bitmap_b)) div 2"
+    most_shared = f"least(size_a, reach_a, reach_b, {by_bitmaps})"
     return materialize(
         pair_join(
-            signatures.toDF("set_b", "size_b", "signature", "reach_b"),
-            smaller.toDF("set_a", "size_a", "signature", "reach_a"),
+            signatures.toDF("set_b", "size_b", "bitmap_b", "signature", "reach_b"),
+            smaller.toDF("set_a", "size_a", "bitmap_a", "signature", "reach_a"),
             ["signature"],
         )
         .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
-        .where(f"least(size_a, reach_a, reach_b) * {above + below} >= (size_a + size_b) * {above}")
+        .where(f"{most_shared} * {above + below} >= (size_a + size_b) * {above}")
         .select("set_a", "size_a", "set_b", "size_b")
         .distinct()
     )
@@ -148,7 +159,7 @@ def _count_shared(
     pairs: DataFrame, items: DataFrame, threshold: Fraction, part_size: int
 ) -> DataFrame:
     """Add `shared`. Sets are compared part by part, so no array holds a whole large set."""
-    parts = _parts(items, threshold, part_size).agg(F.collect_list("item")).drop("size")
+    parts = _parts(items, threshold, part_size).agg(F.collect_list("item")).drop("size", "bitmap")
     paired = cut = pairs.withColumn("depth", F.expr(_depth("size_b", part_size))).withColumn(
         "part", F.expr("explode(sequence(0, shiftleft(1, depth) - 1))")
     )

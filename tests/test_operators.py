@@ -229,13 +229,12 @@ def test_similar_sets_finds_every_pair(spark, threshold, part_size):
 
 def test_candidates_grow_slower_than_all_pairs_on_a_small_catalogue(spark):
     def candidates(owners: int) -> int:
+        """A tenth of the owners have a double who copies most of their set."""
         dice = random.Random(owners)
-        rows = [
-            (str(owner), 15, item, place)
-            for owner in range(owners)
-            for place, item in enumerate(sorted(dice.sample(range(120), 15)), 1)
-        ]
-        items = spark.createDataFrame(rows, "set_id string, size long, item int, place long")
-        return set_similarity._candidates(materialize(items), Fraction(3, 5)).count()
+        rows = [(owner, item) for owner in range(owners) for item in dice.sample(range(120), 15)]
+        rows += [(-1 - owner, item) for owner, item in rows[: 15 * owners // 10] if item % 15]
+        members = materialize(spark.createDataFrame(rows, "owner int, item int"))
+        items = set_similarity._rarest_first(members, set_similarity._fingerprints(members, 1))
+        return set_similarity._candidates(items, Fraction(3, 5)).count()
 
     assert candidates(4000) < 8 * candidates(1000)
