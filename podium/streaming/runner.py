@@ -10,7 +10,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from podium.operators.joins import skew_join
 from podium.session import is_local
@@ -51,6 +51,19 @@ def _state_defaults(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(key)
 
 
+def _stop_after_batch(query: StreamingQuery) -> None:
+    """Stop once the running batch, if any, is done. To interrupt it is safe but wastes its work."""
+
+    def last_batch() -> str | None:
+        return (progress := query.lastProgress) and progress.timestamp
+
+    before = last_batch()
+    while query.status["isTriggerActive"] and last_batch() == before:
+        if query.awaitTermination(0.01):
+            break
+    query.stop()
+
+
 def run_streams(
     spark: SparkSession,
     writers: Mapping[str, DataStreamWriter],
@@ -71,6 +84,8 @@ def run_streams(
                 queries.append(writer.trigger(**trigger).start())
         while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
             if interval and until and until():
+                for query in queries:
+                    _stop_after_batch(query)
                 break
     finally:
         for query in queries:
