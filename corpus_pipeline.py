@@ -4,8 +4,12 @@ Each stage takes `(spark, docs, sf_dir)` and works on all that its predecessor k
 data folder, which also holds the `labels` and the `benchmark`. All stages but the last return the
 columns that they were given. A null text is treated as empty but stays null, and no documents in
 give no documents out.
+
+    spark-submit corpus_pipeline.py <data folder> <output folder>
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +22,9 @@ from podium.llm.queries import ENCODING_VOCABULARY, corpus_quality_model, read_c
 from podium.llm.secret_findings import starter_findings
 from podium.llm.secret_scan import fit_secret_forest, redact_secrets
 from podium.llm.simhash import drop_near_duplicates
-from podium.sources.scratch import materialize
+from podium.session import build_session
+from podium.sources.scratch import materialize, release
+from podium.sources.stored import StoredTable
 
 
 def _edit(docs: DataFrame, operator, *arguments) -> DataFrame:
@@ -75,5 +81,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, sf_dir, "documents")
     *cleaning, (_, last) = STAGES
     for _, stage in cleaning:
-        docs = materialize(stage(spark, docs, sf_dir))
+        kept = materialize(stage(spark, docs, sf_dir))
+        release(docs)
+        docs = kept
     return last(spark, docs, sf_dir)
+
+
+def main() -> None:
+    """Run the pipeline from the command line and store its result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the documents, labels and benchmark")
+    parser.add_argument("output", help="a folder for the token ids; a rerun replaces them")
+    arguments = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    StoredTable(spark, arguments.output).replace(run(spark, arguments.data_dir))
+
+
+if __name__ == "__main__":
+    main()
