@@ -14,6 +14,7 @@ from podium.llm.columns import spare_name, text_bytes
 from podium.llm.passages import N_FEATURES, describe_passages
 from podium.llm.sampling import training_sample
 from podium.llm.workers import row_function
+from podium.operators.joins import skew_join
 from podium.sources.scratch import materialize
 
 THRESHOLD = 0.3
@@ -31,7 +32,7 @@ def _training_bags(
     """The `label` and packed `passages` of a sample within both bounds, and its order as `lot`."""
     known = labels.where(F.col(label).cast("double").between(0, 1)).groupBy("doc_id")
     known = known.agg(F.avg(F.col(label).cast("double")).alias("label"))
-    known = known.join(docs.select("doc_id").distinct(), "doc_id")
+    known = materialize(skew_join(docs.select("doc_id"), known, ["doc_id"]).distinct())
     # One row per id, and at most `max_documents` ids.
     chosen = F.broadcast(training_sample(known, "doc_id", max_documents))
     texts = docs.select("doc_id", text_bytes("text").alias("text")).join(chosen, "doc_id")
