@@ -39,6 +39,11 @@ def estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def file_count(table: DataFrame) -> int:
+    """The number of files that a table reads, at any depth, without fetching their names."""
+    return len(table._jdf.inputFiles())
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within the session's broadcast threshold."""
     settings = table.sparkSession._jsparkSession.sessionState().conf()

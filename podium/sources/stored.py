@@ -3,8 +3,9 @@
 Every write goes to a new numbered folder and counts only once Spark has left `_SUCCESS` there.
 Readers see the old contents until then, and nothing from an earlier run is ever deleted.
 
-    ratings/00000001.full.2024-01/     the whole table after the load called 2024-01
-    ratings/00000002.delta.2024-02/    only the keys that the next load changed
+    ratings/00000001.full.2024-01/       the whole table after the load called 2024-01
+    ratings/00000002.delta.2024-02/      only the keys that the next load changed
+    ratings/00000003.delta-2.2024-03/    the changes of all loads from number 2 on, folded together
 """
 
 import re
@@ -22,7 +23,7 @@ Narrow = Callable[[DataFrame], DataFrame]
 # A boolean column of this name in a `KeyedTable` takes its key out of the table.
 DELETED = "_deleted"
 
-_VERSIONS = "[0-9]" * 8 + ".{full,delta}.*"
+_VERSIONS = "[0-9]" * 8 + ".{full,delta*}.*"
 
 
 class _Version(NamedTuple):
@@ -37,6 +38,20 @@ class _Version(NamedTuple):
         number, kind, load = path.rpartition("/")[2].split(".", 2)
         return cls(int(number), kind, load, path)
 
+    @property
+    def first(self) -> int:
+        """The number of the earliest version whose rows this one includes."""
+        return 0 if self.kind == "full" else int(self.kind.partition("-")[2] or self.number)
+
+
+def _in_force(versions: Sequence[_Version]) -> list[_Version]:
+    """The versions that no later one includes."""
+    needed = []
+    for version in reversed(versions):
+        if not needed or version.number < needed[-1].first:
+            needed.append(version)
+    return needed[::-1]
+
 
 def _fold(rows: DataFrame, keys: Sequence[str], folds: Mapping[str, str]) -> DataFrame:
     """One row per key. Columns carry their fold as metadata, so a reader needs only the path."""
@@ -106,9 +121,7 @@ class StoredTable:
         return [_Version.at(marker) for marker in markers]
 
     def _current(self) -> list[_Version]:
-        versions = self._finished()
-        start = max((version.number for version in versions if version.kind == "full"), default=0)
-        return [version for version in versions if version.number >= start]
+        return _in_force(self._finished())
 
     def _scan(self, versions: Sequence[_Version], narrow: Narrow | None = None) -> DataFrame:
         paths = [version.path for version in versions]
@@ -133,9 +146,12 @@ class StoredTable:
 
     def _remove_outdated(self) -> None:
         """Keep the previous contents too, for readers that are still at work on them."""
-        full = [version for version in self._written if version.kind == "full"]
-        while len(full) > 1 and self._written[0] != full[-2]:
-            filesystem.remove(self.spark, self._written.pop(0).path)
+        *earlier, newest = self._written
+        if newest.first < newest.number:
+            previous = _in_force(earlier)
+            for version in sorted(set(earlier) - set(previous)):
+                filesystem.remove(self.spark, version.path)
+            self._written = [*previous, newest]
 
 
 class KeyedTable(StoredTable):
@@ -143,8 +159,9 @@ class KeyedTable(StoredTable):
 
     `folds` gives each other column as a SQL aggregate, such as `sum(points)`, whose result does
     not depend on how the rows were split into loads. Up to `max_deltas` loads in a row store only
-    their own keys and are merged on reading; the next one rewrites the table. Files are
-    `sorted_by` some columns so that reads narrowed by those skip most of their contents.
+    their own keys and are merged on reading. The next one folds them into one, but leaves alone
+    what is much larger than all that came after it, so a row is rewritten only logarithmically
+    often. Files are `sorted_by` some columns so that reads narrowed by those skip most of them.
     """
 
     def __init__(
@@ -167,10 +184,13 @@ class KeyedTable(StoredTable):
         """Merge rows into the table; do nothing and return False if the load is already in it."""
         if load in self.loads():
             return False
-        if 0 < len(self._current()) <= self._max_deltas:
-            kind, rows = "delta", self._folded(rows)
-        else:
+        current = self._current()
+        kept = self._versions_to_keep(current)
+        if not kept:
             kind, rows = "full", self.preview(rows)
+        else:
+            kind = f"delta-{current[kept].number}" if current[kept:] else "delta"
+            rows = self._merged(current[kept:], rows)
         if self._sorted_by:
             rows = rows.sortWithinPartitions(*self._sorted_by)
         self._write(rows, kind, load)
@@ -186,10 +206,21 @@ class KeyedTable(StoredTable):
 
     def preview(self, rows: DataFrame, narrow: Narrow | None = None) -> DataFrame:
         """What the table, or the part that `narrow` picks, would hold with these rows merged in."""
+        return _without_deleted(self._merged(self._current(), rows, narrow))
+
+    def _versions_to_keep(self, current: Sequence[_Version]) -> int:
+        if len(current) <= self._max_deltas:
+            return len(current)
+        sizes, kept = [filesystem.size(self.spark, version.path) for version in current], 0
+        while kept < self._max_deltas // 2 and sizes[kept] > 2 * sum(sizes[kept + 1 :]):
+            kept += 1
+        return kept
+
+    def _merged(
+        self, versions: Sequence[_Version], rows: DataFrame, narrow: Narrow | None = None
+    ) -> DataFrame:
         rows = self._folded(rows)
-        if versions := self._current():
-            rows = self._folded(self._scan(versions, narrow).unionByName(rows))
-        return _without_deleted(rows)
+        return self._folded(self._scan(versions, narrow).unionByName(rows)) if versions else rows
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         return _fold(rows, self._keys, self._folds)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from podium.session import estimated_bytes, shuffle_tasks
+from podium.session import estimated_bytes, file_count, shuffle_tasks
 from podium.sources import filesystem
 from podium.sources.schemas import schema_of
 from podium.sources.tables import table_path
@@ -89,7 +89,7 @@ def follow(
         path, table = pieces, spark.read.schema(schema).parquet(pieces)
     else:
         filesystem.make_folder(spark, in_place)
-    files = max(len(table.inputFiles()) // FEWEST_BATCHES, 1)
+    files = max(file_count(table) // FEWEST_BATCHES, 1)
     return Feed(path, min(files, default_files_per_batch(spark)))
 
 

@@ -60,6 +60,18 @@ def test_deleted_keys_are_hidden_at_once_and_dropped_by_the_next_rewrite(spark,
     assert spark.read.parquet(f"{tmp_path}/*.full.2").count() == 1
 
 
+def test_small_loads_are_folded_together_without_rewriting_a_large_table(spark, tmp_path):
+    folds = {**sums("n"), DELETED: f"max({DELETED})"}
+    table = KeyedTable(spark, str(tmp_path), ["id"], folds, max_deltas=2, keep_history=False)
+    table.upsert("large", spark.range(50_000).selectExpr("id", "1 AS n", f"false AS {DELETED}"))
+    for load in range(7):
+        keys = spark.range(min(load, 1), 2)
+        table.upsert(str(load), keys.selectExpr("id", "1 AS n", f"id = 0 AS {DELETED}"))
+    assert_same_rows(read_output(spark, str(tmp_path)).where("id < 3"), [(1, 8), (2, 1)])
+    assert table.loads() == ["large", "4", "5", "6"]
+    assert len(list(tmp_path.glob("*.full.*"))) == 1
+
+
 def test_every_kind_of_output_opens_by_its_path(spark, tmp_path):
     StoredTable(spark, f"{tmp_path}/report", "json").replace(spark.range(1))
     PartitionedTable(spark, f"{tmp_path}/divided", "year").replace(2012, spark.range(1))
