@@ -24,7 +24,7 @@ Weights = Mapping[tuple[str, str], float]
 TAG_COST = 3.25
 
 _ZONES = ("inside", "outside", "unmarked")
-_WORDS = ("word", "link word", "furniture word")
+_WORDS = ("word", "headline word", "stray word", "link word", "furniture word")
 _TAGS = (*sorted(PROSE | LAYOUT), "a", "inline tag", "furniture tag")
 _COUNTS = pa.list_(
     pa.struct({"zone": pa.string(), "kind": pa.string(), "kept": pa.bool_(), "n": pa.int64()})
@@ -39,14 +39,16 @@ def _prior(zone: str, kind: str) -> float:
         return 0.1
     if kind == "a":
         return 0.97 if zone == "inside" else 0.8
-    if zone == "inside" or kind == "word":
+    if zone == "inside" or kind in ("word", "headline word"):
         return 0.999
+    if kind == "stray word":
+        return 0.3
     return 0.2 if kind in LAYOUT or kind == "furniture tag" else 0.95
 
 
 def _zones(tokens: Sequence[Token]) -> tuple[str, str]:
     """The zones of the tokens outside and inside an element that is marked as the article."""
-    marked = any(token.in_article and token.kind == "word" and token.words for token in tokens)
+    marked = any(t.in_article and t.kind != "link word" and t.text.strip() for t in tokens)
     return ("outside", "inside") if marked else ("unmarked", "unmarked")
 
 

@@ -3,6 +3,7 @@
 import html
 import re
 from collections import Counter
+from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ LAYOUT = frozenset(
     """html head body main article section div center header hgroup footer nav aside menu form
     fieldset legend dialog details summary address""".split()
 )
+_BLOCKS = PROSE | LAYOUT
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ENDED_BY_SIBLING = frozenset("a li dt dd tr th td option".split())
 _RAW_TEXT = "script|style|title|textarea|noscript|iframe"
@@ -62,6 +64,15 @@ class _Context(NamedTuple):
     in_headline: bool = False
 
 
+@dataclass
+class _Container:
+    """A block element: its range of tokens, and the words in the blocks directly under it."""
+
+    start: int
+    end: int | None = None
+    words: int = 0
+
+
 def _role(name: str, attributes: str) -> str:
     """What an element says it is: `article`, a kind of furniture, or nothing."""
     if name in ("html", "body"):
@@ -100,6 +111,8 @@ class _Reader:
     def __init__(self):
         self.tokens: list[Token] = []
         self._open = [_Context()]
+        self._enclosing = [_Container(0)]
+        self.fullest = self._enclosing[0]
         self._depth: Counter[str] = Counter()
         self._block = 0
         self._after_break = False
@@ -109,11 +122,13 @@ class _Reader:
         while True:
             context = self._open.pop()
             self._depth[context.name] -= 1
+            if context.name in _BLOCKS:
+                self._enclosing.pop().end = len(self.tokens)
             if context.name == name:
                 return context
 
     def _add_tag(self, name: str, context: _Context) -> None:
-        known = name in PROSE or name in LAYOUT or name == "a"
+        known = name in _BLOCKS or name == "a"
         kind = "furniture tag" if context.furniture else name if known else "inline tag"
         self.tokens.append(Token(kind, context.in_article, self._block, 0, " " * (name == "br")))
 
@@ -123,12 +138,17 @@ class _Reader:
         self._after_break &= not words
         if context.furniture:
             kind, text = "furniture word", ""
+        elif context.in_headline or context.in_link:
+            kind = "headline word" if context.in_headline else "link word"
         else:
-            kind = "link word" if context.in_link and not context.in_headline else "word"
+            kind, container = "word", self._enclosing[-2:][0]
+            container.words += words
+            if container.words > self.fullest.words:
+                self.fullest = container
         self.tokens.append(Token(kind, context.in_article, self._block, words, text))
 
     def start_tag(self, name: str, attributes: str) -> None:
-        if name in PROSE or name in LAYOUT:
+        if name in _BLOCKS:
             self._block += 1
             if self._depth["p"]:
                 self._close("p")
@@ -143,16 +163,19 @@ class _Reader:
         if name not in _VOID and attributes[-2:].strip("\"' ") != "/":
             self._open.append(context)
             self._depth[name] += 1
+            if name in _BLOCKS:
+                self._enclosing.append(_Container(len(self.tokens)))
 
     def end_tag(self, name: str) -> None:
         self._add_tag(name, self._close(name) if self._depth[name] else self._open[-1])
-        self._block += name in PROSE or name in LAYOUT
+        self._block += name in _BLOCKS
 
 
 def tokenize(page: str) -> list[Token]:
     """The tokens of a page, without comments, scripts and styles.
 
     Words in furniture (menus, adverts, reader comments and the like) are counted but have no text.
+    Plain words are stray if they lie outside the element whose blocks hold the most words.
     """
     reader, done = _Reader(), 0
     for markup in _MARKUP.finditer(page):
@@ -165,4 +188,8 @@ def tokenize(page: str) -> list[Token]:
             reader.start_tag(markup["name"].lower(), markup["attributes"])
     if done < len(page):
         reader.text(page[done:])
-    return reader.tokens
+    core = range(len(reader.tokens))[reader.fullest.start : reader.fullest.end]
+    return [
+        token._replace(kind="stray word") if token.kind == "word" and at not in core else token
+        for at, token in enumerate(reader.tokens)
+    ]

@@ -30,6 +30,9 @@ LAYOUTS = {
     "named": f"""<body class="has-sidebar"><div class="cookie-notice">{CHATTER}</div>
         <div class="post-content">{BODY}</div><div class=sidebar>{CHATTER}</div>""",
     "unnamed": f"<div>{LINKS}</div><div>{BODY}</div><div><div>All rights kept</div>{LINKS}</div>",
+    "unnamed chatter": f"""<div><p>{prose(4, 15)}</div><div>{BODY}</div>
+        <div>{f"<div><div>Someone</div><p>{prose(5, 25)}</div>" * 5}</div><div>{prose(6, 15)}""",
+    "sections": f"<div><h1>A title here</h1><p>{FIRST}</div><div><p>{SECOND}</div>{LINKS}",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{LINKS}</table>",
     "interrupted": f"""<article><header><h1>A title here</h1><span>By someone</span></header>
         <div class="share">{LINKS}</div><p>{FIRST}<div class="ad slot">{CHATTER}</div>
@@ -74,6 +77,11 @@ def test_layouts_that_the_weights_have_not_seen(weights, layout):
     assert main_text(LAYOUTS[layout], weights) == ARTICLE
 
 
+def test_a_long_notice_that_nothing_marks_is_taken_for_content(weights):
+    page = f"<div><p>{prose(4, 18)}</div><div>{BODY}</div>"
+    assert main_text(page, weights) == f"{prose(4, 18)}\n\n{ARTICLE}"
+
+
 def test_awkward_pages(spark, weights):
     rows = [*enumerate(AWKWARD_PAGES), (0, None)]
     result = extract_main_text(table(spark, rows, PAGES), weights)
