@@ -24,6 +24,9 @@ _NEWER_LETTER = re.compile(
     "[%s]" % re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_LETTERS)
 )
 _PIECE = regex.compile(PATTERN)
+_ASCII_PIECE = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.ASCII
+)
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BE_SPACE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 
@@ -48,7 +51,9 @@ class PieceCache(dict):
 
 
 def _split(text: str) -> list[str]:
-    if text.isascii() or not _NEWER_LETTER.search(text):
+    if text.isascii():
+        return _ASCII_PIECE.findall(text)
+    if not _NEWER_LETTER.search(text):
         return _PIECE.findall(text)
     return [text[slice(*piece.span())] for piece in _PIECE.finditer(_NEWER_LETTER.sub("#", text))]
 
@@ -74,6 +79,11 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return chunks, np.searchsorted(cuts, offsets)
 
 
+def _distinct(values: pa.DictionaryArray) -> list:
+    # Ten times as fast as `to_pylist`, which wraps every value in an Arrow scalar first.
+    return values.dictionary.to_numpy(zero_copy_only=False).tolist()
+
+
 def split_pieces(texts: pa.Array) -> tuple[list[bytes], pa.ListArray]:
     """The distinct matches of `PATTERN` in texts without nulls, and each text as their numbers.
 
@@ -81,8 +91,8 @@ def split_pieces(texts: pa.Array) -> tuple[list[bytes], pa.ListArray]:
     """
     chunks, firsts = _chunks(texts)
     chunks = chunks.dictionary_encode()
-    split = pa.array(list(map(_split, chunks.dictionary.to_pylist())), pa.list_(pa.binary()))
+    split = pa.array(list(map(_split, _distinct(chunks))), pa.list_(pa.binary()))
     pieces = split.values.dictionary_encode()
     numbers = pa.ListArray.from_arrays(split.offsets, pieces.indices).take(chunks.indices)
     by_text = pa.ListArray.from_arrays(numbers.offsets.take(firsts), numbers.values)
-    return pieces.dictionary.to_pylist(), by_text
+    return _distinct(pieces), by_text

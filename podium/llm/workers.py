@@ -12,7 +12,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-SLICE_SIZE = 8 << 20
+SLICE_SIZE = 2 << 20
 
 
 class PerWorker:

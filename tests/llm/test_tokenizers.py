@@ -65,6 +65,7 @@ def pieces_of(*texts: str) -> list[list[bytes]]:
 @THOROUGH
 @given(st.lists(st.text(" \n\t\x85\u00a0\u1680\u2003\u3000'sl1.éя中あ"), max_size=4))
 @example(["  ", "1"])
+@example([f"a{chr(code)}{chr(code)}1 {chr(code)}!" for code in range(128)])
 def test_cutting_at_spaces_first_changes_no_piece(texts):
     expected = [[piece.encode() for piece in regex.findall(PATTERN, text)] for text in texts]
     assert pieces_of(*texts) == expected
