@@ -85,8 +85,9 @@ def _buckets(fingerprints: DataFrame, likeness: Likeness) -> DataFrame:
     count = likeness.max_distance + 1
     # Beyond 2^d distinct members, a bucket has a differing bit for each of its d + 1 blocks.
     most = max(likeness.max_bucket, 1 << likeness.max_distance)
-    all_bits = F.lit(-1).cast("long")
-    members = fingerprints.withColumns({"bucket": all_bits, "blocks": _blocks(all_bits, count)})
+    masks = np.array([sum(1 << bit for bit in range(n, 64, count)) for n in range(count)], "u8")
+    blocks = F.lit(masks.view(np.int64).tolist())
+    members = fingerprints.withColumns({"bucket": F.lit(0), "blocks": blocks})
     settled = []
     while True:
         members = members.withColumn("block", F.explode("blocks")).selectExpr(
