@@ -6,6 +6,7 @@ so bounds and ties are exact.
 """
 
 import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,7 +19,11 @@ from podium.operators.ranking import top_k
 from podium.operators.slices import Descending
 
 _HIT = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
-_MAX_BLOCKS_AT_ONCE = 256
+_BOUNDS_AT_ONCE = 1 << 22
+_HITS_AT_ONCE = 1 << 18
+_WAVE_GROWTH = 8
+# Number types, fastest first, and the magnitude below which they are exact for whole numbers.
+_EXACT_BELOW = {np.float32: 2**24, np.float64: 2**52, np.int64: 2**62, object: math.inf}
 
 
 def quantize(vector: Column | str, scale: int = 1024) -> Column:
@@ -32,6 +37,47 @@ def _terms(vectors: np.ndarray) -> np.ndarray:
     return np.concatenate([vectors, -vectors], axis=-1)
 
 
+class _Leaders:
+    """The best k hits so far of each query in a batch. Queries are known by their row there."""
+
+    def __init__(self, query_ids: np.ndarray, k: int, skip_own: bool, dtype: np.dtype):
+        self._query_ids, self._k, self._skip_own = query_ids, k, skip_own
+        lowest = np.iinfo(dtype).min if dtype.kind == "i" else -math.inf
+        self.kth_score = np.full(len(query_ids), lowest, dtype)
+        self._kth_id = np.zeros(len(query_ids), np.int64)
+        self._hits = [(np.empty(0, np.intp), np.empty(0, np.int64), np.empty(0, dtype))]
+        self._unsettled = 0
+
+    def offer(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Take in a matrix of scores, of some queries by some documents."""
+        entering = np.flatnonzero(scores >= self.kth_score[rows, None])
+        if len(entering):
+            query, document = np.divmod(entering, len(ids))
+            self._hits.append((rows[query], ids[document], scores[query, document]))
+            self._unsettled += len(entering)
+        if self._unsettled > _HITS_AT_ONCE:
+            self.settle()
+
+    def settle(self) -> None:
+        """Cut each query's hits to k, which raises its kth score."""
+        rows, ids, scores = map(np.concatenate, zip(*self._hits))
+        matters = (scores > self.kth_score[rows]) | (ids <= self._kth_id[rows])
+        if self._skip_own:
+            matters &= ids != self._query_ids[rows]
+        order = np.flatnonzero(matters)
+        order = order[np.lexsort((ids[order], -scores[order], rows[order]))]
+        ranks = np.arange(1, len(order) + 1) - np.searchsorted(rows[order], rows[order])
+        best, kth = order[ranks <= self._k], order[ranks == self._k]
+        self.kth_score[rows[kth]], self._kth_id[rows[kth]] = scores[kth], ids[kth]
+        self._hits, self._unsettled = [(rows[best], ids[best], scores[best])], 0
+
+    def result(self) -> pa.RecordBatch:
+        """The hits, query by query and best first."""
+        self.settle()
+        [(rows, ids, scores)] = self._hits
+        return pa.record_batch([self._query_ids[rows], ids, scores.astype(np.int64)], _HIT)
+
+
 class BlockIndex:
     """Vectors in blocks of consecutive documents, each with its term maxima and forward index.
 
@@ -40,32 +86,48 @@ class BlockIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_size: int):
         order = np.lexsort((ids, _terms(vectors).argmax(axis=1)))
-        places = np.arange(math.ceil(len(ids) / block_size) * block_size).reshape(-1, block_size)
-        members = order[np.minimum(places, len(ids) - 1)]
-        self._filled = places < len(ids)
-        self._ids = ids[members]
-        self._forward = vectors[members]
-        self._maxima = np.hstack([self._forward.max(axis=1), -self._forward.min(axis=1)])
+        starts = np.arange(0, len(ids), block_size)
+        self._ids = np.split(ids[order], starts[1:])
+        self._forward = np.split(vectors[order], starts[1:])
+        self._maxima = np.maximum.reduceat(_terms(vectors[order]), starts)
         self.blocks_scored = 0
 
-    def search(self, query: np.ndarray, k: int, excluded: int | None) -> tuple[np.ndarray, ...]:
-        """The ids and scores of the best k documents, ties going to the smaller id."""
-        bounds = self._maxima @ np.maximum(_terms(query), 0)
-        waiting = np.argsort(-bounds)
-        ids = scores = np.empty(0, np.int64)
-        kth, at_once = -math.inf, 1
-        # A bound equal to the kth score may still hide a smaller id.
-        while len(blocks := waiting[:at_once][bounds[waiting[:at_once]] >= kth]):
-            found, candidates = self._forward[blocks] @ query, self._ids[blocks]
-            enters = self._filled[blocks] & (found >= kth) & (candidates != excluded)
-            ids, scores = np.append(ids, candidates[enters]), np.append(scores, found[enters])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if len(best) == k:
-                kth = scores[-1]
-            self.blocks_scored += len(blocks)
-            waiting, at_once = waiting[at_once:], min(2 * at_once, _MAX_BLOCKS_AT_ONCE)
-        return ids, scores
+    def search(self, ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool) -> pa.Table:
+        """The `query_id`, `vec_id` and `score` of each query's best k, ties to the smaller id."""
+        size = max(_BOUNDS_AT_ONCE // len(self._ids), 1)
+        batches = (slice(at, at + size) for at in range(0, len(ids), size))
+        hits = [self._search_batch(ids[rows], queries[rows], k, skip_own) for rows in batches]
+        return pa.Table.from_batches(hits, _HIT)
+
+    def _search_batch(self, ids: np.ndarray, queries: np.ndarray, k: int, skip_own: bool):
+        """Every query visits the blocks by falling bound, until the bounds are below its kth score.
+
+        They advance together, in waves, so that a block is scored for all its visitors at once.
+        """
+        bounds = np.maximum(_terms(queries), 0) @ self._maxima.T
+        leaders = _Leaders(ids, k, skip_own, bounds.dtype)
+        for due in _waves(bounds):
+            # A bound equal to the kth score may still hide a smaller id.
+            visitors = np.ascontiguousarray((due & (bounds >= leaders.kth_score[:, None])).T)
+            if not visitors.any():
+                break
+            for block in np.flatnonzero(visitors.any(axis=1)):
+                rows = np.flatnonzero(visitors[block])
+                scores = queries.take(rows, axis=0) @ self._forward[block].T
+                leaders.offer(rows, self._ids[block], scores)
+                self.blocks_scored += len(rows)
+            leaders.settle()
+        return leaders.result()
+
+
+def _waves(bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """Masks over queries by blocks: each query's best block, then ever more of its next best."""
+    waiting, at_once = np.argsort(-bounds, axis=1), 1
+    while waiting.size:
+        due = np.zeros(bounds.shape, bool)
+        np.put_along_axis(due, waiting[:, :at_once], True, axis=1)
+        yield due
+        waiting, at_once = waiting[:, at_once:], at_once * _WAVE_GROWTH
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:
@@ -82,16 +144,11 @@ def _search_cell(k: int, block_size: int, skip_own: bool, queries: pa.Table, sha
     if not queries.num_rows or not shard.num_rows:
         return _HIT.empty_table()
     asked, vectors = _matrices(queries["vector"], shard["vector"])
-    largest = [np.abs(matrix, dtype=float).max(axis=0) for matrix in (asked, vectors)]
-    if np.dot(*largest) >= 2**62:
-        # A bound, or the score of a candidate that loses anyway, may need more than 64 bits.
-        asked, vectors = asked.astype(object), vectors.astype(object)
-    index = BlockIndex(shard["id"].to_numpy(), vectors, block_size)
-    hits = []
-    for query_id, query in zip(queries["id"].to_pylist(), asked):
-        ids, scores = index.search(query, k, query_id if skip_own else None)
-        hits.append([np.full(len(ids), query_id), ids, scores])
-    return pa.table(list(np.hstack(hits).astype(np.int64)), schema=_HIT)
+    # No bound, score or partial sum of either can exceed this.
+    largest = (np.abs(asked, dtype=float) @ np.abs(vectors, dtype=float).max(axis=0)).max()
+    exact = next(dtype for dtype, limit in _EXACT_BELOW.items() if largest < limit)
+    index = BlockIndex(shard["id"].to_numpy(), vectors.astype(exact), block_size)
+    return index.search(queries["id"].to_numpy(), asked.astype(exact), k, skip_own)
 
 
 def _cells(rows: DataFrame, own: str, owned: int, other: str, others: int) -> DataFrame:

@@ -49,12 +49,34 @@ def test_blocks_that_cannot_matter_are_not_scored():
     vectors = random.integers(-20, 20, (4000, 16))
     vectors[np.arange(4000), random.integers(16, size=4000)] = random.choice([-900, 900], 4000)
     index = BlockIndex(np.arange(4000), vectors, block_size=16)
-    ids, scores = index.search(vectors[0], 10, excluded=0)
+    hits = index.search(np.arange(1), vectors[:1], 10, skip_own=True).to_pydict()
     expected = brute_force({0: vectors[0]}, list(enumerate(vectors)), 10)
-    assert list(zip(ids, scores)) == [row[2:] for row in expected]
+    assert list(zip(hits["vec_id"], hits["score"])) == [row[2:] for row in expected]
     assert index.blocks_scored < 0.1 * 4000 / 16
 
 
+@pytest.mark.parametrize("dtype", [np.float32, np.float64, np.int64, object])
+def test_small_batches_give_the_same_hits_in_every_number_type(monkeypatch, dtype):
+    monkeypatch.setattr("podium.llm.block_search._BOUNDS_AT_ONCE", 500)
+    monkeypatch.setattr("podium.llm.block_search._HITS_AT_ONCE", 20)
+    random = np.random.default_rng(3)
+    ids, vectors = random.permutation(300) - 150, random.integers(-3, 4, (300, 5))
+    vectors[::3] = vectors[0]
+    queries = dict(zip(ids[:40], vectors[:40]))
+    index = BlockIndex(ids, vectors.astype(dtype), block_size=7)
+    hits = index.search(ids[:40], vectors[:40].astype(dtype), 10, skip_own=True).to_pydict()
+    expected = brute_force(queries, list(zip(ids, vectors)), 10)
+    assert list(zip(*hits.values())) == [(query, n, score) for query, _, n, score in expected]
+
+
+@pytest.mark.parametrize("bits", [11, 12, 26, 27])
+def test_scores_one_apart_stay_apart_where_floating_point_would_round(spark, bits):
+    vectors = [(n, [2**bits, n]) for n in range(1, 30)]
+    corpus = table(spark, vectors, VECTORS)
+    result = search_top_k(corpus.where("vec_id = 1"), corpus, 5)
+    assert sorted(rows_of(result)) == brute_force(dict(vectors[:1]), vectors, 5)
+
+
 def test_few_or_no_candidates(spark):
     two, none = table(spark, [(1, [1]), (2, [-3])], VECTORS), table(spark, [], VECTORS)
     assert_same_rows(search_top_k(two, two), [(1, 1, 2, -3), (2, 1, 1, -3)])
