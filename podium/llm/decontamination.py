@@ -1,28 +1,30 @@
 """Find and remove passages of benchmark items in training documents.
 
-Documents stream word by word through a suffix automaton of the items and are never shuffled.
+Documents stream word by word through a suffix automaton of the items, right where they are read.
 Words are runs of ASCII letters, digits and non-ASCII characters; A to Z match in either case.
 """
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from podium.llm.columns import replace_spans, spare_name, text_bytes
 from podium.llm.suffix_automaton import Item, SuffixAutomaton
 from podium.llm.workers import PerWorker, row_function
+from podium.operators.joins import ORIGIN, skew_join
 from podium.operators.windows import running, sliced_window
 from podium.sources.scratch import materialize, release
 
 # The ellipsis counts as a word, so the words on its two sides cannot form a new window.
 OMISSION = "[…]"
+PART_BYTES = 4 << 20
 
 _NORMALISED = bytes(
     byte if byte > 127 or chr(byte) in string.ascii_letters + string.digits else ord(" ")
@@ -73,10 +75,12 @@ def _scan(automaton: PerWorker, text: bytes, earlier: dict | None = None) -> tup
     normalised = text.translate(_NORMALISED)
     words = normalised.split()
     hits = [(span["start_word"], span["end_word"]) for span in earlier["spans"]] if earlier else []
-    items = set(earlier["items"] if earlier else ())
+    # Thousands of items may share a window, so its names are read once however often it occurs.
+    windows = {}
     for start, end, names in automaton.get().occurrences(words):
         hits.append((start, end))
-        items |= names
+        windows[id(names)] = names
+    items = set(earlier["items"] if earlier else ()).union(*windows.values())
     spans = _spans(normalised, hits) if hits else []
     return len(words), sum(span[1] - span[0] for span in spans), spans, sorted(items - {None})
 
@@ -95,12 +99,33 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[list[tuple[str, by
         yield [(name, bytes(text)) for name, text in own.collect()]
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(text_bytes("text"), 256)).alias("digest")
+
+
+def _leaks(docs: DataFrame, scan: Callable[..., Column]) -> DataFrame:
+    """The `digest`, `spans` and `items` of each distinct text in which a scan finds anything."""
+    scanned = docs.select(_digest(), scan(text_bytes("text")).alias("overlap"))
+    leaky = scanned.where("overlap.n_hit > 0")
+    return materialize(leaky.select("digest", "overlap.spans", "overlap.items").distinct())
+
+
+def _with_leaks(docs: DataFrame, leaks: list[DataFrame], name: str) -> DataFrame:
+    """Add a struct of all `spans` and `items` that the tables hold for each text; null if none."""
+    lists = (F.flatten(F.collect_list(field)).alias(field) for field in ("spans", "items"))
+    merged = reduce(DataFrame.union, leaks).groupBy("digest").agg(F.struct(*lists).alias(name))
+    merged = materialize(merged)
+    release(*leaks)
+    rows = docs.select(F.struct("*").alias("row"), _digest(), F.spark_partition_id().alias(ORIGIN))
+    return skew_join(rows, merged, ["digest"], "left").select("row.*", name)
+
+
 def find_overlap(
     docs: DataFrame,
     benchmark: DataFrame,
     limits: Limits = Limits(),
     output: str = "overlap",
-    part_bytes: int = 4 << 20,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Add a struct that says where each `text` repeats the benchmark's (`item_id`, `text`).
 
@@ -109,33 +134,36 @@ def find_overlap(
     words match nothing; items without an id match but are not listed.
 
     An automaton takes about 100 times its items' bytes in each worker. A benchmark larger than
-    `part_bytes` is therefore matched in several passes, with the same result.
+    `part_bytes` is therefore matched in several passes, with the same result. Each further pass
+    reads only the texts and writes only the leaks, which are joined to the documents once.
     """
-    scanned = None
-    for number, items in enumerate(_parts(benchmark, part_bytes)):
-        automaton = PerWorker(docs.sparkSession, _automaton, items, limits)
-        scan = row_function(partial(_scan, automaton), _OVERLAP)
-        if number == 0:
-            docs = docs.withColumn(output, scan(text_bytes("text")))
-        else:
-            outdated, scanned = scanned, materialize(docs)
-            docs = scanned.withColumn(output, scan(text_bytes("text"), output))
-            if outdated is not None:
-                release(outdated)
-    return docs
+    spark, text = docs.sparkSession, text_bytes("text")
+    last, *others = (
+        row_function(partial(_scan, PerWorker(spark, _automaton, items, limits)), _OVERLAP)
+        for items in _parts(benchmark, part_bytes)
+    )
+    if not others:
+        return docs.withColumn(output, last(text))
+    earlier = spare_name(docs.withColumn(output, F.lit(None)))
+    marked = _with_leaks(docs, [_leaks(docs, scan) for scan in others], earlier)
+    return marked.withColumn(output, last(text, earlier)).drop(earlier)
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(), max_hit_share: float = 0.5
+    docs: DataFrame,
+    benchmark: DataFrame,
+    limits: Limits = Limits(),
+    max_hit_share: float = 0.5,
+    part_bytes: int = PART_BYTES,
 ) -> DataFrame:
     """Replace each leaked span by `OMISSION`, and drop documents with too many leaked words.
 
     Documents without a leak, null and empty ones among them, pass unchanged.
     """
     name = spare_name(docs)
-    overlap = F.col(name)
+    overlap, unnamed = F.col(name), benchmark.withColumn("item_id", F.lit(None))
     return (
-        find_overlap(docs, benchmark, limits, name)
+        find_overlap(docs, unnamed, limits, name, part_bytes)
         .where(overlap["n_hit"] <= max_hit_share * overlap["n_words"])
         .withColumn("text", replace_spans(F.col("text"), overlap["spans"], OMISSION))
         .drop(name)

@@ -11,6 +11,7 @@ from podium.llm.decontamination import OMISSION, Limits, decontaminate, find_ove
 from podium.llm.queries import benchmark_overlap
 from podium.llm.queries_sql import BENCHMARK_OVERLAP
 from podium.llm.suffix_automaton import Item, SuffixAutomaton
+from podium.sources.scratch import materialize
 from tests.helpers import assert_matches_sql, assert_same_rows, physical_plan
 from tests.llm.corpus import AWKWARD_TEXTS, assert_extras_kept, documents, in_order, prose, table
 
@@ -80,6 +81,28 @@ def test_spans_are_cut_and_mostly_leaked_documents_go(spark):
     assert_extras_kept(clean)
 
 
+def test_a_benchmark_in_parts_cuts_the_same_and_stores_no_text(spark, as_if_large, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(((copy := materialize(rows)).schema.simpleString(), copy.count()))
+        return copy
+
+    monkeypatch.setattr("podium.llm.decontamination.materialize", recorded)
+    items = [(n, prose(n, 12)) for n in range(4)]
+    leaky = " ".join(f"{prose(10 + n)} {text}" for n, text in items)
+    docs = documents(spark, [*[leaky] * 30, *AWKWARD_TEXTS]).selectExpr("*", "map(1, 2) AS digest")
+    benchmark = table(spark, items, ITEMS)
+    in_parts = decontaminate(docs, benchmark, part_bytes=100)
+
+    assert len(stored) > 2 and all("text" not in schema and rows <= 1 for schema, rows in stored)
+    assert in_parts.dtypes == docs.dtypes
+    texts = in_order(in_parts, "text")
+    assert texts == in_order(decontaminate(docs, benchmark), "text")
+    assert texts[0].count(OMISSION) == len(items)
+    assert_extras_kept(in_parts)
+
+
 def test_a_cut_does_not_join_two_halves_of_an_item(spark):
     benchmark = table(spark, [(1, "red green"), (2, "salt pepper")], ITEMS)
     clean = decontaminate(documents(spark, ["some red salt pepper green things"]), benchmark)
@@ -90,6 +113,7 @@ def test_empty_tables(spark):
     docs, benchmark = documents(spark, [QUESTION]), table(spark, [(1, QUESTION)], ITEMS)
     assert_same_rows(decontaminate(docs, table(spark, [], ITEMS)), docs)
     assert decontaminate(documents(spark, []), benchmark).collect() == []
+    assert decontaminate(documents(spark, []), benchmark, part_bytes=50).collect() == []
 
 
 def test_the_query_matches_its_sql(spark, small_dir):
