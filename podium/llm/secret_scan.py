@@ -36,8 +36,9 @@ _HARMLESS_WORDS = r"commit|sha\d*|md5|hash|checksum|digest|integrity|etag|revisi
 _TOKEN_CHARACTER = r"[\w+/-]"
 _CANDIDATE = "(?<![A-Za-z0-9])(?:%s)" % "|".join(
     [
-        # A private key.
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]++"
+        # A private key, after any header lines.
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:\r?\n[A-Z][\w-]{0,20}: [^\r\n]*+(?=\r?\n)){0,8}+[A-Za-z0-9+/=\s\\]++"
         r"(?:-----END [A-Z ]{0,40}-----)?",
         # Whatever is assigned to a name like `password`. The first test only saves time.
         rf"""(?<=[=:][ "']{{0,3}})(?<=(?i:{_SECRET_WORDS})[ "']{{0,3}}[=:][ "']{{0,3}})"""
@@ -133,7 +134,8 @@ def scan_secrets(
     """Add each `text`'s candidates in order: byte offsets `start` and `end`, `score`, `is_secret`.
 
     A candidate is a secret if at least the share `threshold` of the trees say so. `path` may name
-    a column that tells where the text comes from. A null or empty text has no candidates.
+    a column that tells where the text comes from. A null or empty text has no candidates. Offsets
+    count broken UTF-8 as U+FFFD.
     """
     name = spare_name(docs.withColumn(output, F.lit(None)))
     origin = whole_text(F.col(path).cast("string")) if path else F.lit("")
@@ -143,15 +145,23 @@ def scan_secrets(
         return F.struct(start, end, score.alias("score"), (score >= threshold).alias("is_secret"))
 
     return (
-        docs.withColumn(name, _candidates(whole_text("text"), origin))
+        docs.withColumn(name, _candidates(F.make_valid_utf8(whole_text("text")), origin))
         .withColumn(output, F.zip_with(name, forest.votes(f"{name}.features"), finding))
         .drop(name)
     )
 
 
 def redacted(text: Column, findings: Column) -> Column:
-    """The text with `REDACTION` in the place of each finding that is a secret."""
-    return replace_spans(text, F.filter(findings, lambda each: each["is_secret"]), REDACTION)
+    """The text with `REDACTION` in the place of each finding that is a secret.
+
+    If there is any, broken UTF-8 becomes U+FFFD, as it did when the offsets were taken.
+    """
+
+    def redact(secrets: Column) -> Column:
+        cut = replace_spans(F.make_valid_utf8(text), secrets, REDACTION)
+        return F.when(F.size(secrets) > 0, cut).otherwise(text)
+
+    return let(F.filter(findings, lambda each: each["is_secret"]), redact)
 
 
 def redact_secrets(
