@@ -45,6 +45,11 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
+# Python refuses numbers of thousands of digits, and eight already lie beyond Unicode.
+_LONG_CODE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+# Thai, Lao, Japanese and Chinese are written without spaces. Two characters count as a word.
+_UNSPACED_WORD = re.compile(r"[\u0e00-\u0eff\u3040-\u30ff\u3400-\u9fff]{2}")
+
 
 class Token(NamedTuple):
     """One tag, or a run of `words` words. `kind` and `in_article` choose its weight."""
@@ -133,8 +138,8 @@ class _Reader:
         self.tokens.append(Token(kind, context.in_article, self._block, 0, " " * (name == "br")))
 
     def text(self, raw: str) -> None:
-        text, context = html.unescape(raw), self._open[-1]
-        words = len(text.split())
+        text, context = html.unescape(_LONG_CODE.sub(r"&#\1", raw)), self._open[-1]
+        words = len(text.split()) + (0 if text.isascii() else len(_UNSPACED_WORD.findall(text)))
         self._after_break &= not words
         if context.furniture:
             kind, text = "furniture word", ""
@@ -160,7 +165,7 @@ class _Reader:
             self._close(name)
         context = self._enter(self._open[-1], name, attributes)
         self._add_tag(name, context)
-        if name not in _VOID and attributes[-2:].strip("\"' ") != "/":
+        if name not in _VOID and attributes[-2:].lstrip("\"' \t\n") != "/":
             self._open.append(context)
             self._depth[name] += 1
             if name in _BLOCKS:

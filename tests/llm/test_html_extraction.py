@@ -49,6 +49,9 @@ AWKWARD_PAGES = {
     "<article><p>see <a href=x>this</a></p><ul><li>one<li>two</ul>": "see this\n\none\n\ntwo",
     "<main>one<br>line<br> <br/>and another": "one line\n\nand another",
     "<div>tied one</div><div>tied two</div>": "tied one",
+    '<article><p>kept</p><form action="/find/">Find</form><svg x="1"/><p>too': "kept\n\ntoo",
+    f"<p>a &#{'1' * 5_000}; &#{'0' * 5_000}66;": "a \ufffd B",
+    f"<div>{'山川' * 9}</div><div>{'日月' * 9}</div>": f"{'山川' * 9}\n\n{'日月' * 9}",
     "<p>cut off<script>var a": "cut off",
     "<p>cut off <a href='" + "<a " * 20_000: "cut off",
     "<article>" + "<p><b>word" * 20_000: "\n\n".join(["word"] * 20_000),
