@@ -14,18 +14,16 @@ from podium.sources.stored import StoredTable
 
 _BYTES_PER_TASK = 2**30
 _TASKS_PER_MERGE = 256
-
-
-def _in_long_tasks(rows: DataFrame) -> DataFrame:
-    """Every task makes its own sketch of a group, so let each read as much as is cheap to redo."""
-    tasks = min(estimated_bytes(rows) // _BYTES_PER_TASK, 2**31 - 1)
-    return rows.coalesce(max(tasks, shuffle_tasks(rows.sparkSession)))
+_LARGEST_KLL_SKETCH = 65_535
 
 
 def _in_two_levels(rows: DataFrame, *keys: Column | str) -> GroupedData:
     """Groups that merge the sketches of a few hundred tasks each, to be merged again by key."""
+    # Every task makes its own sketch of a group, so let each read as much as is cheap to redo.
+    tasks = min(estimated_bytes(rows) // _BYTES_PER_TASK, 2**31 - 1)
+    rows = rows.coalesce(max(tasks, shuffle_tasks(rows.sparkSession)))
     batch = F.expr(f"spark_partition_id() div {_TASKS_PER_MERGE}")
-    return _in_long_tasks(rows).withColumn("_tasks", batch).groupBy(*keys, "_tasks")
+    return rows.withColumn("_tasks", batch).groupBy(*keys, "_tasks")
 
 
 def weekly_user_sketches(submissions: DataFrame, log2_registers: int = 14) -> DataFrame:
@@ -55,13 +53,20 @@ def active_users(submissions: DataFrame, output: str) -> DataFrame:
 
 
 def runtime_quantiles(submissions: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Median, 90th and 99th percentile of accepted runtimes per language and difficulty."""
+    """Median, 90th and 99th percentile of accepted runtimes per language and difficulty.
+
+    Each is a runtime that occurs. The sketch is randomised, so reruns differ within `rank_error`.
+    """
     accepted = submissions.where(is_passed()).where("runtime > 0 AND language IS NOT NULL")
-    quantiles = F.percentile_approx("runtime", [0.5, 0.9, 0.99], math.ceil(1 / rank_error))
+    # The ranks in a KLL sketch of size k have a standard error of about 1 / k.
+    size = min(math.ceil(8 / rank_error), _LARGEST_KLL_SKETCH)
+    merged = F.kll_merge_agg_bigint("sketch", size)
+    quantiles = F.kll_sketch_get_quantile_bigint(merged, F.lit([0.5, 0.9, 0.99]))
     return (
-        _in_long_tasks(accepted)
-        .groupBy("language", difficulty_level().alias("difficulty"))
-        .agg(F.count("*").alias("submissions"), quantiles.alias("q"))
+        _in_two_levels(accepted, "language", difficulty_level().alias("difficulty"))
+        .agg(F.count("*").alias("n"), F.kll_sketch_agg_bigint("runtime", size).alias("sketch"))
+        .groupBy("language", "difficulty")
+        .agg(F.sum("n").alias("submissions"), quantiles.alias("q"))
         .selectExpr("* EXCEPT (q)", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
     )
 
