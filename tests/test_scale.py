@@ -12,12 +12,20 @@ from podium.games import audits, summaries
 from podium.games.awards import awards
 from podium.games.data import Games
 from podium.operators.joins import pair_join
-from podium.plans import coding, games
+from podium.operators.slices import SLICE, Descending, Slices
+from podium.plans import catalog, coding, equivalent_sql, games
 from podium.sources.scratch import materialize, scratch_folder
 from podium.sources.stored import sums
 from podium.sources.text_logs import number_lines, text_lines
 from podium.streaming.runner import live_table, touched_by
-from tests.helpers import SIXTEEN_TASKS, largest_share, physical_plan, rows_of, settings
+from tests.helpers import (
+    SIXTEEN_TASKS,
+    assert_matches_sql,
+    largest_share,
+    physical_plan,
+    rows_of,
+    settings,
+)
 
 HOT_RESULT = {"id": "a", "sport": "judo", "event": "final", "name": "Ana", "country": "usa"}
 
@@ -70,6 +78,23 @@ def test_a_salted_ranking_reads_only_the_columns_it_needs(spark, hot_games, sixt
         assert read == ["id", "name", "sport", "event"]
 
 
+def test_the_search_for_a_slice_does_not_multiply_the_plan_at_each_level(spark, sixteen_tasks):
+    rows = spark.range(2000).selectExpr("id % 3 AS a", "id % 5 AS b", "id % 7 AS c", "id")
+
+    def plan_size(slices: int) -> int:
+        with settings(spark, {"spark.sql.shuffle.partitions": slices}):
+            sliced = Slices(rows, ["a", Descending("b"), "c", "id"]).rows
+            return len(physical_plan(sliced.where(F.col(SLICE) == 1)))
+
+    assert plan_size(16) < 2 * plan_size(2)
+
+
+@pytest.mark.parametrize("name", ["athlete_rankings"])
+def test_rankings_can_be_planned_for_a_thousand_tasks(spark, awkward_dir, sixteen_tasks, name):
+    with settings(spark, {"spark.sql.shuffle.partitions": 1000}):
+        assert_matches_sql(catalog()[name](spark, awkward_dir), equivalent_sql()[name], awkward_dir)
+
+
 def test_filters_on_the_salted_awards_view_reach_the_scan(spark, hot_games, sixteen_tasks):
     statement = "SELECT id FROM awards WHERE country = 'USA' AND year = 2012"
     plan = physical_plan(summaries.run_sql(Games.load(spark, hot_games), statement))
