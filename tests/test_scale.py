@@ -89,7 +89,9 @@ def test_the_search_for_a_slice_does_not_multiply_the_plan_at_each_level(spark,
     assert plan_size(16) < 2 * plan_size(2)
 
 
-@pytest.mark.parametrize("name", ["athlete_rankings", "coach_rankings", "medal_order"])
+@pytest.mark.parametrize(
+    "name", ["athlete_rankings", "coach_rankings", "medal_order", "rank_in_group"]
+)
 def test_rankings_can_be_planned_for_a_thousand_tasks(spark, awkward_dir, sixteen_tasks, name):
     with settings(spark, {"spark.sql.shuffle.partitions": 1000}):
         assert_matches_sql(catalog()[name](spark, awkward_dir), equivalent_sql()[name], awkward_dir)
