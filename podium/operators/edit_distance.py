@@ -1,10 +1,14 @@
-"""An exact self-join on edit distance that never compares all texts of a block.
+"""An exact self-join on edit distance that never compares all texts of a large block.
 
 Cut a text into segments. Two edits touch at most two of them, so a close text contains all the
 others, slightly shifted. Texts therefore only meet if they agree on such a signature, which covers
 most of their length. This extends the partition filter of Li, Deng, Wang and Feng (2011).
+
+A text has some seventy signatures. In a small block it is cheaper to compare it with all the others
+than to shuffle those.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import combinations
 
@@ -16,6 +20,10 @@ from podium.sources.scratch import materialize
 
 MAX_EDITS = 2
 
+_SIGNATURES_PER_TASK = 1_000_000
+_COMPARISONS_PER_TASK = 2_000_000
+_TEXTS_PER_TASK = 100_000
+
 
 def _alignments(segments: int) -> Iterator[tuple[int, int, int, int]]:
     """Every way for two edits to turn a text into one that is no shorter.
@@ -51,19 +59,26 @@ def _signatures(texts: DataFrame, segments: int, alignments: Sequence[tuple]) ->
     return cut.selectExpr("key", f"{signature} AS signature")
 
 
-def close_texts(rows: DataFrame, block: Sequence[str], text: str, segments: int = 5) -> DataFrame:
-    """All pairs of texts within a block that are at most two edits apart.
+def _all_pairs(texts: DataFrame, block: Sequence[str], count: int, pairs: int) -> DataFrame:
+    """The `pairs` that `count` texts form within their blocks."""
+    tasks = max(count // _TEXTS_PER_TASK, pairs // _COMPARISONS_PER_TASK) + 1
+    dealt = texts.repartition(tasks, *block)
+    second = dealt.toDF(*block, "text_b").hint("merge")
+    return dealt.toDF(*block, "text_a").join(second, list(block)).where("text_a < text_b")
 
-    Returns the block's columns, `text_a`, `text_b` and `distance`. Each unordered pair of distinct
-    texts comes once, and so does each text paired with itself. More `segments` make signatures
-    more selective and more numerous; the result is the same.
-    """
-    distinct = rows.select(*block, F.col(text).alias("text")).dropna().distinct()
-    keyed = distinct.withColumn("key", F.xxhash64(*block, "text"))
-    hashed = keyed.select("key", F.xxhash64(*block).alias("block"), "text")
 
+def _pairs_by_signature(
+    texts: DataFrame, block: Sequence[str], count: int, segments: int
+) -> DataFrame:
+    """The pairs among `count` texts that share a block and a signature."""
     alignments = list(_alignments(segments))
     unedited = [alignment for alignment in alignments if alignment[2:] == (0, 0)]
+    keyed = texts.withColumn("key", F.xxhash64(*block, "text"))
+    # Spark would size these tasks by their texts, but each holds all its signatures to count them.
+    tasks = math.ceil(count * (len(alignments) + len(unedited)) / _SIGNATURES_PER_TASK)
+    hashed = keyed.select("key", F.xxhash64(*block).alias("block"), "text")
+    hashed = hashed.repartition(tasks, "block", "text")
+
     originals = _signatures(hashed, segments, unedited).toDF("original", "signature")
     edited = _signatures(hashed, segments, alignments)
     candidates = materialize(
@@ -76,10 +91,45 @@ def close_texts(rows: DataFrame, block: Sequence[str], text: str, segments: int
     )
     with_first = skew_join(candidates, keyed.toDF(*block, "text_a", "key_a"), ["key_a"])
     second = keyed.select(F.struct(*block), "text", "key").toDF("block", "text_b", "key_b")
-    pairs = (
+    return (
         skew_join(with_first, second, ["key_b"], like=candidates)
         .where(F.struct(*block) == F.col("block"))
         .select(*block, "text_a", "text_b")
+    )
+
+
+def close_texts(
+    rows: DataFrame, block: Sequence[str], text: str, segments: int = 5, small_block: int = 128
+) -> DataFrame:
+    """All pairs of texts within a block that are at most two edits apart.
+
+    Returns the block's columns, `text_a`, `text_b` and `distance`. Each unordered pair of distinct
+    texts comes once, and so does each text paired with itself. More `segments` make signatures
+    more selective and more numerous, and blocks of up to `small_block` texts do without them; the
+    result is the same.
+    """
+    distinct = materialize(rows.select(*block, F.col(text).alias("text")).dropna().distinct())
+    sizes = materialize(distinct.groupBy(*block).agg(F.count("*").alias("_size")))
+    size = F.col("_size")
+    is_large = size > small_block
+    work = sizes.agg(
+        F.sum(F.when(is_large, size)),
+        F.sum(F.when(~is_large, size)),
+        F.sum(F.when(~is_large, F.expr("_size * (_size - 1) div 2"))),
+    )
+    in_large, in_small, comparisons = (total or 0 for total in work.first())
+
+    if in_large:
+        large = materialize(sizes.where(is_large).select(*block))
+        few = skew_join(distinct, large, block, "left_anti")
+        many = materialize(skew_join(distinct, large, block, "left_semi"))
+        candidates = _all_pairs(few, block, in_small, comparisons).unionByName(
+            _pairs_by_signature(many, block, in_large, segments)
+        )
+    else:
+        candidates = _all_pairs(distinct, block, in_small, comparisons)
+    pairs = (
+        candidates.where(f"abs(length(text_a) - length(text_b)) <= {MAX_EDITS}")
         .withColumn("distance", F.levenshtein("text_a", "text_b", MAX_EDITS))
         .where("distance > 0")
     )

@@ -2,7 +2,7 @@
 
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import pytest
 from pyspark.sql import Window
@@ -209,6 +209,25 @@ def test_close_texts_finds_every_pair(spark, segments):
     )
 
 
+@pytest.mark.parametrize("small_block", [0, 20, 1000])
+def test_close_texts_are_the_same_whichever_blocks_count_as_small(spark, small_block):
+    dice = random.Random(7)
+    letters = ["a", "b", "é", ASTRAL]
+    texts = sorted({"".join(dice.choices(letters, k=dice.randint(0, 6))) for _ in range(300)})
+    blocks = {size: sorted(dice.sample(texts, size)) for size in (1, 2, 20, 21, len(texts))}
+    expected = [
+        (block, a, b, edit_distance(a, b))
+        for block, names in blocks.items()
+        for a, b in combinations_with_replacement(names, 2)
+        if edit_distance(a, b) <= 2
+    ]
+
+    rows = [(block, name) for block, names in blocks.items() for name in [*names, None]] * 2
+    table = spark.createDataFrame([*rows, (None, "a"), (None, "b")], "year int, name string")
+    found = close_texts(table, ["year"], "name", small_block=small_block).collect()
+    assert_same_rows([(year, *sorted([a, b]), edits) for year, a, b, edits in found], expected)
+
+
 @pytest.mark.parametrize("threshold, part_size", [(0.6, 4096), (0.35, 3), (1.0, 8)])
 def test_similar_sets_finds_every_pair(spark, threshold, part_size):
     dice = random.Random(1)

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from hashlib import sha256
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,8 @@ from podium.coding.users import similar_solvers
 from podium.games import audits, summaries
 from podium.games.awards import awards
 from podium.games.data import Games
-from podium.operators.joins import pair_join
+from podium.operators import edit_distance
+from podium.operators.joins import PairJoin, pair_join
 from podium.operators.slices import SLICE, Descending, Slices
 from podium.plans import catalog, coding, equivalent_sql, games
 from podium.sources.scratch import materialize, scratch_folder
@@ -42,6 +44,34 @@ def hot_games(tables) -> str:
     return tables(**entries, medals=[{**HOT_RESULT, "year": 2012, "medal": "gold"}] * 300)
 
 
+@pytest.fixture
+def crowded_birthday(tables) -> str:
+    """20,000 unlike names on one day, one of them misspelt again, and two alike on another."""
+    names = [sha256(str(number).encode()).hexdigest()[:14] for number in range(20_000)]
+    people = [(str(number), name, 1) for number, name in enumerate(names)]
+    people += [("again", names[0][2:], 1), ("x", "Ana", 2), ("y", "Anna", 2)]
+    return tables(
+        athletes_2012=[
+            {**HOT_RESULT, "id": athlete, "name": name, "dob": date(1990, 1, day)}
+            for athlete, name, day in people
+        ]
+    )
+
+
+@pytest.fixture
+def signatures_per_task(monkeypatch) -> list[int]:
+    """Fills with the number of signatures that each task of a search for close texts makes."""
+    sizes = []
+
+    def counted(edited, originals, keys) -> PairJoin:
+        by_task = edited.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("signature"))
+        sizes.extend(size for _, size, _ in by_task.collect())
+        return PairJoin(edited, originals, keys)
+
+    monkeypatch.setattr(edit_distance, "PairJoin", counted)
+    return sizes
+
+
 def athlete_scans(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and "/athletes_" in line]
 
@@ -64,6 +94,14 @@ def test_the_pairs_of_namesakes_come_from_many_tasks(spark, tables, sixteen_task
     assert largest_share(joins[-1], F.spark_partition_id()) < 0.25
 
 
+def test_duplicate_candidates_bound_the_signatures_of_a_task(
+    spark, crowded_birthday, signatures_per_task
+):
+    candidates = games.athlete_duplicate_candidates(spark, crowded_birthday)
+    assert sorted(rows_of(candidates)) == [("0", "AGAIN", 2), ("X", "Y", 1)]
+    assert max(signatures_per_task) <= 1_000_000
+
+
 def test_the_awards_of_a_repeated_result_come_from_many_tasks(spark, hot_games, sixteen_tasks):
     paired = awards(Games.load(spark, hot_games))
     assert paired.count() == 300 * 300
