@@ -102,6 +102,14 @@ def test_duplicate_candidates_bound_the_signatures_of_a_task(
     assert max(signatures_per_task) <= 1_000_000
 
 
+def test_resolving_athletes_bounds_the_signatures_of_a_task(
+    spark, crowded_birthday, signatures_per_task
+):
+    merged = games.resolve_athletes_job(spark, crowded_birthday).where("id != person_id")
+    assert sorted(rows_of(merged.select("id", "person_id"))) == [("AGAIN", "0"), ("Y", "X")]
+    assert max(signatures_per_task) <= 1_000_000
+
+
 def test_the_awards_of_a_repeated_result_come_from_many_tasks(spark, hot_games, sixteen_tasks):
     paired = awards(Games.load(spark, hot_games))
     assert paired.count() == 300 * 300
