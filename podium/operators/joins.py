@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.session import fits_broadcast, shuffle_tasks
+from podium.session import fits_broadcast, safe_to_broadcast, shuffle_tasks
 
 ORIGIN = "_origin"
 
@@ -97,14 +97,19 @@ def skew_join(
 ) -> DataFrame:
     """Join rows with hot keys to a table with few rows per key: inner, left, semi or anti.
 
-    If a side is within the broadcast threshold, a plain join is safe. Otherwise one extra pass
-    finds the hot keys; `like` may name cheaper rows with the same keys, or more, for that pass.
+    A side is broadcast only if the driver can easily hold it; otherwise both are shuffled. For rows
+    beyond the broadcast threshold, one extra pass then finds the hot keys; `like` may name cheaper
+    rows with the same keys, or more, for that pass.
     Unless the rows come `with_origin`, the salt hashes all their columns, so select first.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
+    if safe_to_broadcast(table) or (how == "inner" and safe_to_broadcast(rows)):
+        return rows.join(table, list(keys), how)
+    # Left to itself, Spark would gather millions of rows on the driver if they compress well.
+    table = table.hint("merge")
     like = rows if like is None else like
-    if fits_broadcast(table) or fits_broadcast(like):
+    if fits_broadcast(like):
         return rows.join(table, list(keys), how)
     salting = _Salting(like, keys)
     return salting.join(salting.split(rows), table, how)

@@ -2,10 +2,11 @@
 
 import re
 from datetime import date
-from hashlib import sha256
+from hashlib import sha256, sha512
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from podium.coding.users import similar_solvers
@@ -72,6 +73,35 @@ def signatures_per_task(monkeypatch) -> list[int]:
     return sizes
 
 
+@pytest.fixture
+def bulky_games(tables) -> str:
+    """Tables of a few megabytes each, which Spark by itself would broadcast."""
+    ids = [sha512(str(number).encode()).hexdigest() for number in range(30_000)]
+    rows = [{**HOT_RESULT, "id": key} for key in ids]
+    return tables(
+        athletes_2012=[{**row, "coach_id": row["id"]} for row in rows],
+        medals=[{**row, "year": 2012, "medal": "gold"} for row in rows],
+        coaches=rows,
+    )
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Fills with the plan of each table that is written as Parquet, working copies included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *args, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
+def joins_on(column: str, plans: list[str]) -> set[str]:
+    return set(re.findall(rf"(\w+Join) \[.*\b{column}#", "\n".join(plans)))
+
+
 def athlete_scans(plan: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and "/athletes_" in line]
 
@@ -143,6 +173,18 @@ def test_rankings_can_be_planned_for_a_thousand_tasks(spark, awkward_dir, sixtee
         assert_matches_sql(catalog()[name](spark, awkward_dir), equivalent_sql()[name], awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["medal_order"])
+def test_rankings_keep_bulky_medals_off_the_driver(spark, bulky_games, written_plans, name):
+    ranked = catalog()[name](spark, bulky_games)
+    assert joins_on("event", [*written_plans, physical_plan(ranked)]) == {"SortMergeJoin"}
+    assert_matches_sql(ranked, equivalent_sql()[name], bulky_games)
+
+
+def test_rankings_still_broadcast_a_few_medals(spark, hot_games):
+    plan = physical_plan(games.best_athlete_per_sport(spark, hot_games))
+    assert joins_on("event", [plan]) == {"BroadcastHashJoin"}
+
+
 def test_filters_on_the_salted_awards_view_reach_the_scan(spark, hot_games, sixteen_tasks):
     statement = "SELECT id FROM awards WHERE country = 'USA' AND year = 2012"
     plan = physical_plan(summaries.run_sql(Games.load(spark, hot_games), statement))
