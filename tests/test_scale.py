@@ -173,6 +173,12 @@ def test_rankings_can_be_planned_for_a_thousand_tasks(spark, awkward_dir, sixtee
         assert_matches_sql(catalog()[name](spark, awkward_dir), equivalent_sql()[name], awkward_dir)
 
 
+def test_coach_rankings_keep_bulky_coaches_off_the_driver(spark, bulky_games, written_plans):
+    ranked = games.coach_rankings(spark, bulky_games)
+    assert joins_on("coach_id", [*written_plans, physical_plan(ranked)]) == {"SortMergeJoin"}
+    assert_matches_sql(ranked, equivalent_sql()["coach_rankings"], bulky_games)
+
+
 @pytest.mark.parametrize("name", ["medal_order", "rank_in_group"])
 def test_rankings_keep_bulky_medals_off_the_driver(spark, bulky_games, written_plans, name):
     ranked = catalog()[name](spark, bulky_games)
