@@ -6,7 +6,7 @@ Unlike the rankings, this job repairs its input: labels are trimmed and a result
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from podium.games.awards import RESULT_KEY, medal_tallies
+from podium.games.awards import RESULT_KEY, scored_medals
 from podium.games.data import Games
 from podium.operators.edit_distance import close_texts
 from podium.operators.graphs import connected_components
@@ -43,17 +43,28 @@ def person_ids(entries: DataFrame) -> DataFrame:
     return merged.selectExpr("id", "coalesce(person_id, id) AS person_id")
 
 
+def _id_scores(entries: DataFrame, medals: DataFrame) -> DataFrame:
+    """Each id's `id_score`: the best medal of every result that it entered, summed.
+
+    Both sides meet in one grouping. In a join, a task would hold a hash table and a sort for each.
+    """
+    return (
+        entries.select(*RESULT_KEY, F.lit(True).alias("entered"))
+        .unionByName(medals.select(*RESULT_KEY, "score"), allowMissingColumns=True)
+        .dropna(subset=RESULT_KEY)
+        .groupBy(*RESULT_KEY)
+        .agg(F.max("entered").alias("entered"), F.max("score").alias("score"))
+        .where("entered AND score IS NOT NULL")
+        .groupBy("id")
+        .agg(F.sum("score").alias("id_score"))
+    )
+
+
 def resolve_athletes(games: Games, output: str) -> DataFrame:
     """Store and return each id's person, with the person's usual name and both their scores."""
     games = games.trimmed()
     entries = games.entries.where("id IS NOT NULL")
-    scores = (
-        entries.select(*RESULT_KEY)
-        .distinct()
-        .join(medal_tallies(games), list(RESULT_KEY))
-        .groupBy("id")
-        .agg(F.sum("best_score").alias("id_score"))
-    )
+    scores = _id_scores(entries, scored_medals(games))
     ids = materialize(person_ids(entries).join(scores, "id", "left").fillna({"id_score": 0}))
     spellings = skew_join(entries.groupBy("id", "name").count(), ids, ["id"], like=entries)
     names = most_frequent(spellings, ["person_id"], "name", weight=F.col("count"))

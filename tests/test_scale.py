@@ -191,6 +191,15 @@ def test_rankings_still_broadcast_a_few_medals(spark, hot_games):
     assert joins_on("event", [plan]) == {"BroadcastHashJoin"}
 
 
+def test_resolving_athletes_scores_results_without_a_join(spark, tables, written_plans):
+    entries = [HOT_RESULT, HOT_RESULT, *({**HOT_RESULT, "event": e} for e in (None, "heat"))]
+    won = [("final", "silver"), ("final", "gold"), (None, "gold"), ("not entered", "gold")]
+    medals = [{**HOT_RESULT, "year": 2012, "event": event, "medal": medal} for event, medal in won]
+    resolved = games.resolve_athletes_job(spark, tables(athletes_2012=entries, medals=medals))
+    assert rows_of(resolved) == [("A", "A", "ANA", 20, 20)]
+    assert written_plans and not joins_on("event", written_plans)
+
+
 def test_filters_on_the_salted_awards_view_reach_the_scan(spark, hot_games, sixteen_tasks):
     statement = "SELECT id FROM awards WHERE country = 'USA' AND year = 2012"
     plan = physical_plan(summaries.run_sql(Games.load(spark, hot_games), statement))
