@@ -31,6 +31,8 @@ from tests.helpers import (
 )
 
 HOT_RESULT = {"id": "a", "sport": "judo", "event": "final", "name": "Ana", "country": "usa"}
+# A file stores this once, however many rows have it.
+LONG_TEXT = "long " * 400
 
 
 @pytest.fixture
@@ -186,6 +188,15 @@ def test_rankings_keep_bulky_medals_off_the_driver(spark, bulky_games, written_p
     assert_matches_sql(ranked, equivalent_sql()[name], bulky_games)
 
 
+def test_rankings_keep_well_compressed_medals_off_the_driver(spark, tables, written_plans):
+    rows = [{**HOT_RESULT, "id": str(number), "event": LONG_TEXT} for number in range(20_000)]
+    medals = [{**row, "year": 2012, "medal": "gold"} for row in rows]
+    data_dir = tables(athletes_2012=rows, medals=medals)
+    ranked = catalog()["rank_in_group"](spark, data_dir)
+    assert joins_on("event", [*written_plans, physical_plan(ranked)]) == {"SortMergeJoin"}
+    assert_matches_sql(ranked, equivalent_sql()["rank_in_group"], data_dir)
+
+
 def test_rankings_still_broadcast_a_few_medals(spark, hot_games):
     plan = physical_plan(games.best_athlete_per_sport(spark, hot_games))
     assert joins_on("event", [plan]) == {"BroadcastHashJoin"}
