@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from podium.session import fits_broadcast, safe_to_broadcast, shuffle_tasks
+from podium.session import estimated_bytes, fits_broadcast, safe_to_broadcast, shuffle_tasks
 
 ORIGIN = "_origin"
 
@@ -104,9 +104,14 @@ def skew_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join cannot be salted")
-    if safe_to_broadcast(table) or (how == "inner" and safe_to_broadcast(rows)):
-        return rows.join(table, list(keys), how)
-    # Left to itself, Spark would gather millions of rows on the driver if they compress well.
+    # Left to itself, Spark would gather millions of rows on the driver if they compress well, even
+    # in place of a side that is really small.
+    sides = sorted((table, rows), key=estimated_bytes) if how == "inner" else [table]
+    small = next(filter(safe_to_broadcast, sides), None)
+    if small is table:
+        return rows.join(F.broadcast(table), list(keys), how)
+    if small is rows:
+        return F.broadcast(rows).join(table, list(keys), how)
     table = table.hint("merge")
     like = rows if like is None else like
     if fits_broadcast(like):

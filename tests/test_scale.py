@@ -181,6 +181,22 @@ def test_coach_rankings_keep_bulky_coaches_off_the_driver(spark, bulky_games, wr
     assert_matches_sql(ranked, equivalent_sql()["coach_rankings"], bulky_games)
 
 
+def test_coach_rankings_broadcast_few_awards_rather_than_well_compressed_coaches(
+    spark, tables, written_plans
+):
+    coaches = [{**HOT_RESULT, "id": str(number), "name": LONG_TEXT} for number in range(20_000)]
+    unknown = [sha512(str(number).encode()).hexdigest() for number in range(3000)]
+    data_dir = tables(
+        athletes_2012=[{**HOT_RESULT, "coach_id": coach} for coach in ["1", "2", *unknown]],
+        medals=[{**HOT_RESULT, "year": 2012, "medal": "gold"}],
+        coaches=coaches,
+    )
+    ranked = games.coach_rankings(spark, data_dir)
+    plans = "\n".join([*written_plans, physical_plan(ranked)])
+    assert re.findall(r"Join \[coach_id#.*(Build\w+)", plans) == ["BuildRight", "BuildRight"]
+    assert_matches_sql(ranked, equivalent_sql()["coach_rankings"], data_dir)
+
+
 @pytest.mark.parametrize("name", ["medal_order", "rank_in_group"])
 def test_rankings_keep_bulky_medals_off_the_driver(spark, bulky_games, written_plans, name):
     ranked = catalog()[name](spark, bulky_games)
